@@ -61,9 +61,10 @@ def correlate(pairs: DataFrame, by: Sequence[str] = ("station_id",),
         (n * F.covar_pop(xd, yd)).alias("numerator"),
         (n * F.stddev_pop(xd) * F.stddev_pop(yd)).alias("denominator"),
     )
-    r = F.when(F.col("denominator") != 0, F.col("numerator") / F.col("denominator"))
-    # Rounding can push |r| a hair past 1 for perfectly linear pairs.
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Rounding can push |r| a hair past 1 for perfectly linear pairs.  The clamp
+    # sits inside the `when` because least/greatest skip nulls.
+    ratio = F.col("numerator") / F.col("denominator")
+    r = F.when(F.col("denominator") != 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
     return agg.withColumn("r", r)
 
 
