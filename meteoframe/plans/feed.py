@@ -89,34 +89,57 @@ SELECT file_name, received_at, count(*) FILTER (WHERE counted) AS n_lines,
 FROM measured GROUP BY file_name, received_at"""
 
 
-def merge_feed(base: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per (station_id, obs_date, element) present in either input: the winner.
+RANK_FIELDS = ("is_feed", "received_at", "file_name", "line_no", "seq")
 
-    Any feed row beats every base row; among feed rows the latest received_at
-    wins, then the greater file name, then the higher line number; among base
-    rows the highest seq wins.  A base without `seq` (such as an earlier merge
-    result) is accepted, so merging again with the same feed changes nothing.
-    """
-    base_seq = F.col("seq") if "seq" in base.columns else F.lit(0).cast("long")
-    base_rank = F.struct(
+
+def ranked_base(base: DataFrame) -> DataFrame:
+    """Base readings with their merge rank; a base without `seq` (an earlier
+    merge result) ranks all its rows alike, which is safe as it holds one row per key."""
+    seq = F.col("seq") if "seq" in base.columns else F.lit(0).cast("long")
+    rank = F.struct(
         F.lit(0).alias("is_feed"), F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
-        base_seq.alias("seq"))
-    feed_rank = F.struct(
+        seq.cast("long").alias("seq"))
+    return base.select(*READING_COLUMNS, rank.alias("rank"), F.lit("base").alias("origin"))
+
+
+def ranked_feed(feed: DataFrame) -> DataFrame:
+    """Parsed feed readings with their merge rank: any feed row outranks every base row."""
+    rank = F.struct(
         F.lit(1).alias("is_feed"), F.col("received_at"), F.col("file_name"), F.col("line_no"),
         F.lit(0).cast("long").alias("seq"))
+    return feed.select(*READING_COLUMNS, rank.alias("rank"), F.lit("feed").alias("origin"))
+
+
+def merge_ranked(*ranked: DataFrame) -> DataFrame:
+    """The highest-ranked reading per (station_id, obs_date, element), rank kept.
+
+    Merging is a maximum over ranks, so it is associative and idempotent:
+    merging deliveries one batch at a time, in any grouping, or merging one
+    twice, gives the same rows as merging the whole feed at once.
+    """
+    both = ranked[0]
+    for more in ranked[1:]:
+        both = both.unionByName(more)
     payload = [c for c in READING_COLUMNS if c not in ("station_id", "obs_date", "element")]
-    both = (
-        base.select(*READING_COLUMNS, base_rank.alias("rank"), F.lit("base").alias("origin"))
-        .unionByName(feed.select(*READING_COLUMNS, feed_rank.alias("rank"), F.lit("feed").alias("origin")))
-    )
     return (
         both.groupBy("station_id", "obs_date", "element")
-        .agg(F.max_by(F.struct(*payload, "origin"), "rank").alias("w"))
-        .select("station_id", "obs_date", "element", *[f"w.{c}" for c in payload], "w.origin")
+        .agg(F.max_by(F.struct(*payload, "origin", "rank"), "rank").alias("w"))
+        .select("station_id", "obs_date", "element", *[f"w.{c}" for c in payload], "w.origin", "w.rank")
     )
 
 
+def merge_feed(base: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per (station_id, obs_date, element) present in either input: the winner.
+
+    Any feed row beats every base row; among feed rows the latest received_at
+    wins, then the greater file name, then the higher line number; among base
+    rows the highest seq wins.  A base without `seq` (such as an earlier merge
+    result) is accepted, so merging again with the same feed changes nothing.
+    """
+    return merge_ranked(ranked_base(base), ranked_feed(feed)).select(*MERGED_COLUMNS)
+
+
 def upsert_observation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observations table with the whole parsed feed merged in, latest reading per key."""
     return merge_feed(inputs.observations(spark, tables_dir), inputs.feed(spark, tables_dir))

@@ -47,10 +47,16 @@ def check_observation_lines(obs_lines: DataFrame) -> DataFrame:
 
 
 def _check_lines(obs_lines: DataFrame) -> DataFrame:
-    lines = (
-        obs_lines.dropDuplicates(list(DELIVERY_KEY))
-        .select(*DELIVERY_KEY, strip_trailing_cr(F.col("line")).alias("line"))
-    )
+    return classify_lines(obs_lines.dropDuplicates(list(DELIVERY_KEY)))
+
+
+def classify_lines(obs_lines: DataFrame) -> DataFrame:
+    """Parse each delivered line and name the first rule it breaks (null when valid).
+
+    A row-by-row projection with no shuffle, so it serves batch and streaming
+    inputs alike; callers collapse repeated deliveries first.
+    """
+    lines = obs_lines.select(*DELIVERY_KEY, strip_trailing_cr(F.col("line")).alias("line"))
     f = F.col("f")
     parsed = lines.withColumn("f", split_quoted_csv(F.col("line"))).select(
         *DELIVERY_KEY, "line", F.size(f).alias("n_fields"),
