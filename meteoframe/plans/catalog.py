@@ -13,10 +13,7 @@ from meteoframe.operators.sets import reporting_stations as reporting_ids, silen
 from meteoframe.plans import inputs
 from meteoframe.plans.params import CITY_TERMS, FULL_YEAR
 from meteoframe.schemas import STATION_COLUMNS, TMAX
-from meteoframe.sources.station_list import (
-    READ_STATION_LIST_SQL, STATIONS_SQL_CTES, VALIDATE_STATION_LIST_SQL,
-    validate_station_list as station_list_issues,
-)
+from meteoframe.sources.station_list import STATIONS_SQL_CTES, validate_station_list as station_list_issues
 
 # Centre and box of the featured city (decimal degrees), for the spatial search.
 CITY_POINT = (29.53, -98.47)

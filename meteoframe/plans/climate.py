@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoframe.operators.joins import pair_elements
-from meteoframe.operators.readings import DateLike, daily_series, daily_values, date_lit, select_elements
+from meteoframe.operators.readings import DateLike, daily_series, daily_values, select_elements
 from meteoframe.operators.windows import rolling_mean, runs, summarize_runs
 from meteoframe.plans import inputs
 from meteoframe.schemas import PRCP, TMAX, TMIN
+from meteoframe.sources.station_list import STATIONS_SQL_CTES
 
 
 # -- Monthly climate per station ---------------------------------------------
@@ -227,3 +228,109 @@ SELECT t.seq, t.station_id, t.obs_date, t.element, t.value, t.q_flag, s.mean, s.
        (t.value - s.mean) / s.std AS z
 FROM temps t JOIN stats s ON t.station_id = s.station_id AND t.element = s.element AND t.month = s.month
 WHERE abs((t.value - s.mean) / s.std) > 4"""
+
+
+# -- Gaps in each station's series -------------------------------------------
+
+def station_gap_report_of(obs: DataFrame) -> DataFrame:
+    """Runs of missing calendar days inside each station's reporting span, per element.
+
+    The readings are first reduced to the distinct reporting days of each
+    station and element, so the window that pairs each day with the next one
+    holds at most one row per calendar day.
+    """
+    days = obs.select("station_id", "element", "obs_date").distinct()
+    w = Window.partitionBy("station_id", "element").orderBy("obs_date")
+    nxt = days.withColumn("next_date", F.lead("obs_date").over(w))
+    gaps = nxt.where(F.datediff("next_date", "obs_date") > 1)
+    return gaps.select(
+        "station_id", "element",
+        F.date_add("obs_date", 1).alias("gap_start"),
+        F.date_sub("next_date", 1).alias("gap_end"),
+        (F.datediff("next_date", "obs_date") - 1).alias("n_missing_days"),
+    )
+
+
+def station_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run of missing days between a station's first and last reading of an element."""
+    return station_gap_report_of(inputs.observations(spark, tables_dir))
+
+
+STATION_GAP_REPORT_SQL = """
+WITH days AS (SELECT DISTINCT station_id, element, obs_date FROM observations),
+nxt AS (
+    SELECT *, lead(obs_date) OVER (PARTITION BY station_id, element ORDER BY obs_date) AS next_date FROM days
+)
+SELECT station_id, element, obs_date + 1 AS gap_start, next_date - 1 AS gap_end,
+       CAST(next_date - obs_date - 1 AS INTEGER) AS n_missing_days
+FROM nxt WHERE next_date - obs_date > 1"""
+
+
+# -- Monthly anomalies against the state -------------------------------------
+
+def monthly_anomalies_of(obs: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each station's monthly mean high (C) minus the mean of its state's stations that month.
+
+    Built on the monthly climate table (one row per station and month), so the
+    join to the station list and the state means handle no raw readings.
+    """
+    monthly = monthly_station_climate_of(obs).where(F.col("tmax_mean_c").isNotNull()).join(
+        directory.where(F.col("state").isNotNull()).select("station_id", "state"), "station_id")
+    state_means = monthly.groupBy("state", "month").agg(
+        F.avg("tmax_mean_c").alias("state_mean_c"), F.count("*").alias("n_state_stations"))
+    return (
+        monthly.join(state_means, ["state", "month"])
+        .select("station_id", "state", "month", "tmax_mean_c", "state_mean_c",
+                (F.col("tmax_mean_c") - F.col("state_mean_c")).alias("anomaly_c"), "n_state_stations")
+    )
+
+
+def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much warmer or colder each station ran than its state, month by month."""
+    return monthly_anomalies_of(inputs.observations(spark, tables_dir), inputs.directory(spark, tables_dir))
+
+
+MONTHLY_ANOMALIES_SQL = "WITH " + STATIONS_SQL_CTES + "," + _LATEST_DAILY_SQL + """,
+monthly AS (
+    SELECT l.station_id, d.state, CAST(date_trunc('month', l.obs_date) AS DATE) AS month,
+           avg(l.value) / 10.0 AS tmax_mean_c
+    FROM latest l JOIN directory d ON l.station_id = d.station_id
+    WHERE l.element = 'TMAX' AND d.state IS NOT NULL
+    GROUP BY l.station_id, d.state, month
+)
+SELECT station_id, state, month, tmax_mean_c, avg(tmax_mean_c) OVER (PARTITION BY state, month) AS state_mean_c,
+       tmax_mean_c - avg(tmax_mean_c) OVER (PARTITION BY state, month) AS anomaly_c,
+       count(*) OVER (PARTITION BY state, month) AS n_state_stations
+FROM monthly"""
+
+
+# -- Snow season -------------------------------------------------------------
+
+def snow_season_summary_of(obs: DataFrame) -> DataFrame:
+    """Per station: first and last day with snow on the ground, days covered, total snowfall (mm).
+
+    Each day counts its last-delivered SNWD (depth) and SNOW (fall) reading.
+    """
+    daily = daily_values(obs, ["SNWD", "SNOW"])
+    covered = (F.col("element") == "SNWD") & (F.col("value") > 0)
+    return daily.groupBy("station_id").agg(
+        F.min(F.when(covered, F.col("obs_date"))).alias("first_cover"),
+        F.max(F.when(covered, F.col("obs_date"))).alias("last_cover"),
+        F.count_if(covered).alias("n_cover_days"),
+        F.sum(F.when(F.col("element") == "SNOW", F.col("value").cast("long"))).cast("double").alias("snowfall_mm"),
+    )
+
+
+def snow_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snow season of every station reporting snow depth or snowfall."""
+    return snow_season_summary_of(inputs.observations(spark, tables_dir))
+
+
+SNOW_SEASON_SUMMARY_SQL = "WITH " + _LATEST_DAILY_SQL + """
+SELECT station_id,
+       min(obs_date) FILTER (WHERE element = 'SNWD' AND value > 0) AS first_cover,
+       max(obs_date) FILTER (WHERE element = 'SNWD' AND value > 0) AS last_cover,
+       count(*) FILTER (WHERE element = 'SNWD' AND value > 0) AS n_cover_days,
+       CAST(sum(value) FILTER (WHERE element = 'SNOW') AS DOUBLE) AS snowfall_mm
+FROM latest WHERE element IN ('SNWD', 'SNOW')
+GROUP BY station_id"""
