@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -81,19 +82,23 @@ def flag_features(obs: DataFrame) -> DataFrame:
     )
 
 
-def score_quality_flags(obs: DataFrame, cutoff: dt.date = MODEL_CUTOFF, seed: int = 7) -> DataFrame:
+def score_quality_flags(obs: DataFrame, cutoff: dt.date = MODEL_CUTOFF, reg_param: float = 0.1) -> DataFrame:
     """(seq, p_flag) for every TMAX/TMIN reading dated on or after the cut-off.
 
-    A gradient-boosted tree classifier learns from the earlier readings whether
-    a reading carries a quality flag.
+    A regularised logistic regression over standardised features learns from
+    the earlier readings whether a reading carries a quality flag.  Flags are
+    rare, and the penalty keeps the few flagged training rows from being
+    memorised, so the scores rank held-out readings well at any data size.
     """
     examples = flag_features(obs).withColumn("label", F.col("q_flag").isNotNull().cast("double"))
-    assembled = VectorAssembler(inputCols=list(FLAG_FEATURES), outputCol="features").transform(examples)
-    train = assembled.where(F.col("obs_date") < F.lit(cutoff))
-    test = assembled.where(F.col("obs_date") >= F.lit(cutoff)).drop("label", "q_flag")
-    model = GBTClassifier(maxIter=30, maxDepth=4, seed=seed).fit(train)
-    scored = model.transform(test)
-    return scored.select("seq", vector_to_array("probability")[1].alias("p_flag"))
+    train = examples.where(F.col("obs_date") < F.lit(cutoff))
+    test = examples.where(F.col("obs_date") >= F.lit(cutoff)).drop("label", "q_flag")
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=list(FLAG_FEATURES), outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features"),
+        LogisticRegression(regParam=reg_param),
+    ]).fit(train)
+    return model.transform(test).select("seq", vector_to_array("probability")[1].alias("p_flag"))
 
 
 def quality_flag_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,9 +44,11 @@ def test_state_quantiles_within_one_percent_of_rank(spark, small_dir, odd_dir, f
             assert min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
 
 
-def test_quality_flag_scores_rank_flagged_readings_first(spark, medium_dir):
-    scores = models.quality_flag_model(spark, medium_dir)
-    obs = inputs.observations(spark, medium_dir)
+@pytest.mark.parametrize("folder", ["small", "medium"])
+def test_quality_flag_scores_rank_flagged_readings_first(spark, small_dir, medium_dir, folder):
+    tables = small_dir if folder == "small" else medium_dir
+    scores = models.quality_flag_model(spark, tables)
+    obs = inputs.observations(spark, tables)
     labels = obs.select("seq", F.col("q_flag").isNotNull().cast("double").alias("label"))
     test_rows = obs.where(F.col("element").isin("TMAX", "TMIN") & (F.col("obs_date") >= "2017-10-01")).count()
     scored = scores.join(labels, "seq")
@@ -56,9 +58,11 @@ def test_quality_flag_scores_rank_flagged_readings_first(spark, medium_dir):
     assert auc >= 0.80
 
 
-def test_next_day_forecast_beats_persistence(spark, medium_dir):
-    predicted = models.next_day_tmax_model(spark, medium_dir)
-    examples = models.forecast_examples(inputs.observations(spark, medium_dir)).select(
+@pytest.mark.parametrize("folder", ["small", "medium"])
+def test_next_day_forecast_beats_persistence(spark, small_dir, medium_dir, folder):
+    tables = small_dir if folder == "small" else medium_dir
+    predicted = models.next_day_tmax_model(spark, tables)
+    examples = models.forecast_examples(inputs.observations(spark, tables)).select(
         "station_id", "obs_date", "label", "persistence")
     joined = predicted.join(examples, ["station_id", "obs_date"])
     assert joined.count() == predicted.count() == examples.where(F.col("obs_date") >= "2017-10-01").count()
