@@ -33,14 +33,15 @@ def cell_size(radius_km: float) -> float:
 
 
 def with_cells(points: DataFrame, radius_km: float) -> DataFrame:
-    """Adds cx, cy, cz (integer cell coordinates) and cell (packed bigint)."""
+    """Adds x, y, z (unit-sphere position), cx, cy, cz (integer cell coordinates)
+    and cell (packed bigint)."""
     side = cell_size(radius_km)
     x, y, z = unit_xyz(F.col("lat"), F.col("lon"))
-    placed = points.select(
+    placed = points.select("*", x.alias("x"), y.alias("y"), z.alias("z")).select(
         "*",
-        F.floor(x / F.lit(side)).cast("long").alias("cx"),
-        F.floor(y / F.lit(side)).cast("long").alias("cy"),
-        F.floor(z / F.lit(side)).cast("long").alias("cz"),
+        F.floor(F.col("x") / F.lit(side)).cast("long").alias("cx"),
+        F.floor(F.col("y") / F.lit(side)).cast("long").alias("cy"),
+        F.floor(F.col("z") / F.lit(side)).cast("long").alias("cz"),
     )
     return placed.withColumn("cell", pack(F.col("cx"), F.col("cy"), F.col("cz")))
 
@@ -55,24 +56,36 @@ def pack(cx, cy, cz):
 NEIGHBOUR_OFFSETS = [d for d in itertools.product(range(-2, 3), repeat=3) if d > (0, 0, 0)]
 
 
-def linked_cells(points: DataFrame, radius_km: float, id_col: str = "station_id") -> DataFrame:
+def linked_cells(points: DataFrame, radius_km: float) -> DataFrame:
     """(a, b) pairs of distinct cells holding at least one pair of points within radius_km.
 
-    `points` carries lat, lon and the columns added by `with_cells`.  Each point
-    is sent once to each neighbouring cell position; the equi-join on the cell
-    key then only meets points of adjacent cells.
+    `points` carries lat, lon and the columns added by `with_cells`.  Stations
+    at the same position are compared once.  Each position is sent to a
+    neighbouring cell only if that cell's box lies within the radius chord of
+    it (an exact lower bound on the distance to anything inside), and the
+    equi-join on the cell key then meets only points of that cell.
     """
+    side = cell_size(radius_km)
+    # Slightly widened so rounding never prunes a pair exactly at the radius.
+    chord = chord_for_distance(radius_km) * (1.0 + 1e-9)
+    places = points.select("cell", "cx", "cy", "cz", "x", "y", "z", "lat", "lon").distinct()
     offsets = F.explode(F.array(*[
         F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
         for dx, dy, dz in NEIGHBOUR_OFFSETS]))
-    probes = points.select(
+    probes = places.select(
         F.col("cell").alias("from_cell"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
-        "cx", "cy", "cz", offsets.alias("d"),
-    ).select(
-        "from_cell", "lat1", "lon1",
-        pack(F.col("cx") + F.col("d.dx"), F.col("cy") + F.col("d.dy"), F.col("cz") + F.col("d.dz")).alias("cell"),
+        "x", "y", "z", "cx", "cy", "cz", offsets.alias("d"),
     )
-    targets = points.select("cell", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+    target = [F.col(c) + F.col(f"d.d{c[1]}") for c in ("cx", "cy", "cz")]
+
+    def gap(coord, cell_index):
+        low = cell_index.cast("double") * F.lit(side)
+        return F.greatest(F.lit(0.0), low - F.col(coord), F.col(coord) - (low + F.lit(side)))
+
+    reach = sum((gap(c, t) ** 2 for c, t in zip(("x", "y", "z"), target)), F.lit(0.0))
+    probes = probes.where(reach <= F.lit(chord * chord)).select(
+        "from_cell", "lat1", "lon1", pack(*target).alias("cell"))
+    targets = places.select("cell", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
     near = haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")) <= F.lit(float(radius_km))
     return (
         probes.join(targets, "cell")
