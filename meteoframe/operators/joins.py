@@ -10,9 +10,24 @@ from pyspark.sql import functions as F
 from meteoframe.operators.readings import (
     DateLike, as_list, date_lit, select_elements, select_period, select_stations,
 )
-from meteoframe.sources.country_list import codes_named
 from meteoframe.operators.stations import with_station
 from meteoframe.schemas import OBSERVATION_COLUMNS, STATION_DETAIL_COLUMNS
+from meteoframe.session import checkpoint_dir
+
+
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Materialise a per-key table that many raw readings will be joined to.
+
+    The table (station details, per-group statistics) is written once to the
+    session's checkpoint folder and read back as a plain scan.  That gives the
+    planner its true size, so a small table is broadcast and the readings are
+    not shuffled at all; and when it is not small, both sides of the join are
+    plain shuffles, the shape in which adaptive execution can split the
+    partition of a station holding a large share of the readings.  An
+    aggregate feeding the join directly would rule that split out.
+    """
+    checkpoint_dir(table.sparkSession)
+    return table.checkpoint()
 
 
 def station_ids_frame(spark: SparkSession, station_ids: Iterable[str] | DataFrame) -> DataFrame:
@@ -24,8 +39,12 @@ def station_ids_frame(spark: SparkSession, station_ids: Iterable[str] | DataFram
 
 
 def observations_at(obs: DataFrame, stations: DataFrame) -> DataFrame:
-    """Readings made at a set of stations; a semi join, so rows are never multiplied."""
-    return obs.join(stations.select("station_id").distinct(), "station_id", "left_semi")
+    """Readings made at a set of stations; a semi join, so rows are never multiplied.
+
+    The station side needs no de-duplication for a semi join, and leaving it a
+    plain projection keeps the join eligible for adaptive skew splitting.
+    """
+    return obs.join(stations.select("station_id"), "station_id", "left_semi")
 
 
 def observations_in_country(obs: DataFrame, countries: DataFrame, name: str) -> DataFrame:
@@ -35,13 +54,13 @@ def observations_in_country(obs: DataFrame, countries: DataFrame, name: str) ->
     name gives no rows.  The code set of one name is tiny; the semi join is on
     the two-character id prefix.
     """
-    codes = codes_named(countries, name)
+    codes = countries.where(F.col("country_name") == F.lit(name)).select("country_code")
     return obs.join(codes, F.substring(obs["station_id"], 1, 2) == codes["country_code"], "left_semi")
 
 
 def observations_with_station(obs: DataFrame, directory: DataFrame) -> DataFrame:
     """Every reading once, with its station's position, state and name (null if unlisted)."""
-    return with_station(obs, directory).select(
+    return with_station(obs, lookup_table(directory)).select(
         "seq", *[c for c in OBSERVATION_COLUMNS if c != "seq"], *STATION_DETAIL_COLUMNS)
 
 
@@ -83,7 +102,7 @@ def align_to_calendar(obs: DataFrame, station_ids: DataFrame, element: str,
     The value is the reading of `element` with the highest seq that day.
     """
     ids = station_ids.select("station_id").distinct()
-    picked = select_period(select_elements(select_stations(obs, ids), element), start, end)
+    picked = select_period(select_elements(select_stations(obs, station_ids), element), start, end)
     values = picked.groupBy("station_id", "obs_date").agg(F.max_by("value", "seq").alias("value"))
     return (
         calendar(ids, start, end)

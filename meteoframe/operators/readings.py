@@ -45,7 +45,7 @@ def select_stations(df: DataFrame, station_ids: Iterable[str] | DataFrame) -> Da
     """Rows of the listed stations: a list becomes an IN filter that reaches the
     Parquet scan, a DataFrame of ids becomes a semi join."""
     if isinstance(station_ids, DataFrame):
-        return df.join(station_ids.select("station_id").distinct(), "station_id", "left_semi")
+        return df.join(station_ids.select("station_id"), "station_id", "left_semi")
     return df.where(F.col("station_id").isin(as_list(station_ids)))
 
 

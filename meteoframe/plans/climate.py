@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.operators.joins import pair_elements
+from meteoframe.operators.joins import lookup_table, pair_elements
 from meteoframe.operators.readings import DateLike, daily_series, daily_values, select_elements
 from meteoframe.operators.windows import rolling_mean, runs, summarize_runs
 from meteoframe.plans import inputs
@@ -190,9 +190,9 @@ def temperature_outliers_of(obs: DataFrame, z_limit: float = 4.0, min_rows: int
     """Readings more than z_limit population standard deviations from their group mean.
 
     Groups are (station, element, month of the year).  The group statistics are
-    an aggregate with one row per group; the readings are joined back to them.
-    Spark broadcasts the statistics when they are small and splits a skewed
-    station's partition otherwise.
+    an aggregate with one row per group, materialised as a lookup table before
+    the readings are joined back to them: Spark broadcasts it when it is small
+    and can split a busy station's partition when it is not.
     """
     temps = select_elements(obs, [TMAX, TMIN]).withColumn("month", F.month("obs_date"))
     stats = (
@@ -201,6 +201,7 @@ def temperature_outliers_of(obs: DataFrame, z_limit: float = 4.0, min_rows: int
              F.stddev_pop(F.col("value").cast("double")).alias("std"))
         .where((F.col("n") >= min_rows) & (F.col("std") > 0))
     )
+    stats = lookup_table(stats)
     z = (F.col("value") - F.col("mean")) / F.col("std")
     return (
         temps.join(stats, ["station_id", "element", "month"])

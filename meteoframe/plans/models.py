@@ -18,7 +18,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.operators.readings import daily_series, daily_values, select_elements
+from meteoframe.operators.joins import lookup_table
+from meteoframe.operators.readings import daily_series, select_elements
 from meteoframe.plans import inputs
 from meteoframe.plans.params import MODEL_CUTOFF
 from meteoframe.schemas import TMAX, TMIN
@@ -37,6 +38,10 @@ def flag_features(obs: DataFrame) -> DataFrame:
     - range_gap: how far the day's high sits below its low (0 when consistent);
     - n_same_key: readings sharing the station, day and element;
     - is_tmax, abs_value.
+
+    Everything but the reading's own value is gathered into one table keyed by
+    station, element and day (bounded by the calendar, not by the number of
+    readings), which is materialised and joined to the readings once.
     """
     temps = select_elements(obs, [TMAX, TMIN]).withColumn("month", F.month("obs_date"))
     v = F.col("value").cast("double")
@@ -45,29 +50,28 @@ def flag_features(obs: DataFrame) -> DataFrame:
         return temps.groupBy(*keys).agg(
             F.avg(v).alias(f"mean_{suffix}"), F.stddev_pop(v).alias(f"std_{suffix}"))
 
-    by_month = z_stats(["station_id", "element", "month"], "m")
-    by_station = z_stats(["station_id", "element"], "s")
-    daily = daily_values(obs, [TMAX, TMIN])
+    per_day = temps.groupBy("station_id", "element", "obs_date").agg(
+        F.max_by("value", "seq").alias("day_value"), F.count("*").alias("n_same_key"))
     w = Window.partitionBy("station_id", "element").orderBy("obs_date")
-    neighbours = daily.select(
-        "station_id", "element", "obs_date",
-        ((F.coalesce(F.lag("value").over(w), F.lead("value").over(w))
-          + F.coalesce(F.lead("value").over(w), F.lag("value").over(w))) / F.lit(2.0)).alias("around"),
+    prev_v, next_v = F.lag("day_value").over(w), F.lead("day_value").over(w)
+    day_range = Window.partitionBy("station_id", "obs_date")
+    per_key = (
+        per_day.select(
+            "station_id", "element", "obs_date", "n_same_key",
+            ((F.coalesce(prev_v, next_v) + F.coalesce(next_v, prev_v)) / F.lit(2.0)).alias("around"),
+            F.max(F.when(F.col("element") == TMAX, F.col("day_value"))).over(day_range).alias("day_tmax"),
+            F.max(F.when(F.col("element") == TMIN, F.col("day_value"))).over(day_range).alias("day_tmin"),
+        )
+        .withColumn("month", F.month("obs_date"))
+        .join(z_stats(["station_id", "element", "month"], "m"), ["station_id", "element", "month"])
+        .join(z_stats(["station_id", "element"], "s"), ["station_id", "element"])
     )
-    day_range = daily.groupBy("station_id", "obs_date").agg(
-        F.max(F.when(F.col("element") == TMAX, F.col("value"))).alias("day_tmax"),
-        F.max(F.when(F.col("element") == TMIN, F.col("value"))).alias("day_tmin"))
-    key_counts = temps.groupBy("station_id", "obs_date", "element").agg(F.count("*").alias("n_same_key"))
 
     def safe_z(mean, std):
         return F.coalesce(F.abs(v - F.col(mean)) / F.when(F.col(std) > 0, F.col(std)), F.lit(0.0))
 
     return (
-        temps.join(by_month, ["station_id", "element", "month"])
-        .join(by_station, ["station_id", "element"])
-        .join(neighbours, ["station_id", "element", "obs_date"], "left")
-        .join(day_range, ["station_id", "obs_date"], "left")
-        .join(key_counts, ["station_id", "obs_date", "element"])
+        temps.drop("month").join(lookup_table(per_key), ["station_id", "element", "obs_date"])
         .select(
             "seq", "obs_date", "q_flag",
             safe_z("mean_m", "std_m").alias("abs_z_month"),

@@ -19,7 +19,3 @@ def read_country_list(country_lines: DataFrame) -> DataFrame:
         F.trim(F.substr(F.col("line"), F.lit(4))).alias("country_name"),
     )
 
-
-def codes_named(countries: DataFrame, name: str) -> DataFrame:
-    """The distinct codes of the countries whose trimmed name equals `name` exactly."""
-    return countries.where(F.col("country_name") == F.lit(name)).select("country_code").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meteoframe.functions.units import tenths_to_celsius, tenths_to_fahrenheit
 from meteoframe.operators.aggregates import correlate
 from meteoframe.operators.graph import connected_components
-from meteoframe.operators.joins import align_to_calendar, pair_elements
+from meteoframe.operators.joins import align_to_calendar, observations_with_station, pair_elements
 from meteoframe.operators.readings import latest_readings
 from meteoframe.operators.sets import reporting_stations, silent_stations
 from meteoframe.plans import inputs, questions
@@ -147,3 +147,34 @@ def test_proximity_groups_match_brute_force(spark):
     assert got == expected
     assert got["CH000000005"] == ("CH000000000", 6)
     assert got["DL000000002"] == ("DL000000001", 2)
+
+
+def test_busy_station_partition_is_split_when_not_broadcast(spark, medium_dir):
+    """With broadcasting off, the join of readings to station details splits the
+    partition of the station holding a tenth of all readings."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Spread the single stored file over many tasks, as a large table would be.
+        obs = inputs.observations(spark, medium_dir).repartition(16)
+        joined = observations_with_station(obs, inputs.directory(spark, medium_dir))
+        rows = joined.collect()
+        plan = _python_plan(joined)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert len(rows) == inputs.observations(spark, medium_dir).count()
