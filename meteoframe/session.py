@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark delete checkpoint files of lookup tables once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -165,3 +165,13 @@ def test_daily_summaries(spark, tables):
     rows = sorted((r.day, r.doy, r.month, r.year, r.precip, r.tave, r.tmax, r.tmin)
                   for r in read_daily_summaries(spark, tables).collect())
     assert rows == [(1, 1, 1, 1946, 0.0, 43.0, 55.0, 31.0), (2, 2, 1, 1946, 0.05, 46.5, 53.0, 40.0)]
+
+
+def test_question_runner(spark, tables, capsys):
+    from meteoframe.plans import run
+    report = {r.question: r.answer for r in run.run_questions(
+        spark, tables, ["city_station_count", "highest_temperature"], state="TX", terms=TERMS).collect()}
+    assert report["city_station_count"] == '{"n_stations":3}'
+    assert '"station_id":"USC00000005"' in report["highest_temperature"]
+    run.main([tables, "--questions", "state_station_count", "--state", "TX"])
+    assert "== state_station_count" in capsys.readouterr().out
