@@ -39,8 +39,8 @@ def station_proximity_groups(spark: SparkSession, tables_dir: str, radius_km: fl
     return proximity_groups(inputs.directory(spark, tables_dir), radius_km)
 
 
-# Brute-force reference: every pair is compared, and components are the
-# smallest id reachable through a recursive walk.
+# Brute-force check in SQL: every pair is compared, and each station's group is
+# the smallest id reachable through a recursive walk.
 STATION_PROXIMITY_GROUPS_SQL = "WITH RECURSIVE " + STATIONS_SQL_CTES + """,
 placed AS (
     SELECT station_id, lat, lon FROM directory WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
