@@ -1,9 +1,9 @@
 """Default parameters of the stock questions.
 
-The questions were first asked about one state, one city (under two
-spellings), one country and one calendar year.  These defaults name the state,
-city and country of the bundled sample tables; every job takes them as keyword
-arguments, so other places need no code change.
+The stock questions concern one state, one city (under several spellings),
+one country and one calendar year.  These defaults name the state, city and
+country of the sample tables; every job takes them as keyword arguments, so
+other places need no code change.
 """
 
 from __future__ import annotations
