@@ -131,3 +131,23 @@ def latitude_spread_stations(spark: SparkSession, tables_dir: str, min_count: in
         "station_id", F.col("n_min").alias("n_tmax"))
     candidates = inputs.directory(spark, tables_dir).join(complete, "station_id")
     return spread_in_latitude(candidates, min_gap_deg)
+
+
+LATITUDE_SPREAD_STATIONS_SQL = "WITH " + STATIONS_SQL_CTES + """,
+complete AS (
+    SELECT station_id, count(*) AS n_tmax FROM observations WHERE element = 'TMAX'
+    GROUP BY station_id HAVING count(*) >= 365
+),
+candidates AS (
+    SELECT d.*, c.n_tmax, CAST(floor((d.lat + 90.0) / 10.0) AS INTEGER) AS band
+    FROM directory d JOIN complete c ON d.station_id = c.station_id
+),
+per_band AS (
+    SELECT * FROM candidates
+    QUALIFY row_number() OVER (PARTITION BY band ORDER BY n_tmax DESC, station_id) = 1
+),
+parity AS (
+    SELECT band % 2 AS parity, count(*) AS k FROM per_band GROUP BY band % 2 ORDER BY k DESC, parity LIMIT 1
+)
+SELECT station_id, lat, lon, elev, state, name, n_tmax FROM per_band
+WHERE band % 2 = (SELECT parity FROM parity)"""

@@ -100,6 +100,21 @@ def approx_tmax_quantiles_by_state(spark: SparkSession, tables_dir: str) -> Data
     return state_quantiles(inputs.observations(spark, tables_dir), inputs.directory(spark, tables_dir))
 
 
+# The nearest-rank percentile: the value at position ceil(q * n) of the sorted values.
+APPROX_TMAX_QUANTILES_BY_STATE_SQL = "WITH " + STATIONS_SQL_CTES + """,
+sorted_values AS (
+    SELECT d.state, list_sort(list(o.value)) AS v, count(*) AS n
+    FROM observations o JOIN directory d ON o.station_id = d.station_id
+    WHERE o.element = 'TMAX' AND d.state IS NOT NULL
+    GROUP BY d.state
+)
+SELECT state, n,
+       v[CAST(greatest(1, ceil(n * 0.1)) AS BIGINT)] AS p10,
+       v[CAST(greatest(1, ceil(n * 0.5)) AS BIGINT)] AS p50,
+       v[CAST(greatest(1, ceil(n * 0.9)) AS BIGINT)] AS p90
+FROM sorted_values"""
+
+
 # -- Stations listed, reporting and silent per state -------------------------
 
 def per_station_counts(obs: DataFrame) -> DataFrame:
