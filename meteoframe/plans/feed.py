@@ -28,6 +28,16 @@ def validate_observation_lines(spark: SparkSession, tables_dir: str) -> DataFram
     return lines.validate_observation_lines(inputs.obs_lines(spark, tables_dir))
 
 
+def write_quarantine_table(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Write the quarantine report as a table at `path` and return it as read back.
+
+    The report is a pure function of the delivered lines, so rewriting it with
+    the same lines gives the same table.
+    """
+    validate_observation_lines(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def feed_lateness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: lines, valid and invalid lines, and how late its readings arrived."""
     return lines.feed_lateness_summary(inputs.obs_lines(spark, tables_dir))
