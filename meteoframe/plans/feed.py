@@ -99,9 +99,6 @@ SELECT file_name, received_at, count(*) FILTER (WHERE counted) AS n_lines,
 FROM measured GROUP BY file_name, received_at"""
 
 
-RANK_FIELDS = ("is_feed", "received_at", "file_name", "line_no", "seq")
-
-
 def ranked_base(base: DataFrame) -> DataFrame:
     """Base readings with their merge rank; a base without `seq` (an earlier
     merge result) ranks all its rows alike, which is safe as it holds one row per key."""
