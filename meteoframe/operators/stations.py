@@ -80,9 +80,9 @@ def with_station(df: DataFrame, directory: DataFrame) -> DataFrame:
     """Adds lat, lon, elev, state and name of each row's station; nulls when unlisted.
 
     `directory` must hold one row per station id (see `station_directory`), so
-    the left join never multiplies rows.  Spark broadcasts the directory when its
-    measured size is small, and adaptive execution splits a skewed station's
-    partition otherwise.
+    the left join never multiplies rows.  For joins of many raw readings, pass
+    the directory through `operators.joins.lookup_table` first, so that Spark
+    can broadcast it or split a busy station's partition.
     """
     details = directory.select("station_id", *STATION_DETAIL_COLUMNS)
     return df.join(details, "station_id", "left")
