@@ -25,6 +25,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Let Spark delete checkpoint files of lookup tables once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (one entry per delivered line for the running counts)
+    # lives in RocksDB on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
