@@ -4,9 +4,16 @@ Points are placed on the unit sphere in 3-D and binned into cubic cells whose
 diagonal equals the straight-line chord of the search radius.  Two points in
 one cell are therefore always within the radius: a cell is a clique and its
 pairs are never listed.  Two points within the radius lie at most two cells
-apart on every axis, so candidate pairs are only formed between a cell and its
-124 surrounding cells, and each candidate is confirmed with the haversine
-distance.
+apart on every axis, so links are only sought between a cell and its 124
+surrounding cells.
+
+Each cell is further split into 4 x 4 x 4 fine cells, and links between two
+cells are first decided from the occupied fine cells alone (at most 64 per
+cell, however many points it holds): if the farthest points of two fine boxes
+are within the radius, the cells are certainly linked; if their nearest points
+are beyond it, that fine pair can be dropped.  Only the remaining, undecided
+fine pairs of cells not already linked compare actual points, confirmed with
+the haversine distance.
 """
 
 from __future__ import annotations
@@ -14,11 +21,13 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.functions.geo import chord_for_distance, haversine_km, unit_xyz
 
+# Fine cells per cell edge.
+FINE = 4
 # Cell coordinates are packed into one bigint, 21 bits per axis.
 _BITS = 21
 _OFFSET = 1 << (_BITS - 1)
@@ -33,16 +42,14 @@ def cell_size(radius_km: float) -> float:
 
 
 def with_cells(points: DataFrame, radius_km: float) -> DataFrame:
-    """Adds x, y, z (unit-sphere position), cx, cy, cz (integer cell coordinates)
-    and cell (packed bigint)."""
-    side = cell_size(radius_km)
+    """Adds x, y, z (unit-sphere position), fx, fy, fz (fine cell), cx, cy, cz
+    (cell) and cell (packed bigint)."""
+    fine = cell_size(radius_km) / FINE
     x, y, z = unit_xyz(F.col("lat"), F.col("lon"))
     placed = points.select("*", x.alias("x"), y.alias("y"), z.alias("z")).select(
-        "*",
-        F.floor(F.col("x") / F.lit(side)).cast("long").alias("cx"),
-        F.floor(F.col("y") / F.lit(side)).cast("long").alias("cy"),
-        F.floor(F.col("z") / F.lit(side)).cast("long").alias("cz"),
-    )
+        "*", *[F.floor(F.col(a) / F.lit(fine)).cast("long").alias(f"f{a}") for a in ("x", "y", "z")])
+    placed = placed.select("*", *[F.floor(F.col(f"f{a}") / F.lit(FINE)).cast("long").alias(f"c{a}")
+                                  for a in ("x", "y", "z")])
     return placed.withColumn("cell", pack(F.col("cx"), F.col("cy"), F.col("cz")))
 
 
@@ -56,40 +63,59 @@ def pack(cx, cy, cz):
 NEIGHBOUR_OFFSETS = [d for d in itertools.product(range(-2, 3), repeat=3) if d > (0, 0, 0)]
 
 
+def _box_distance_sq(fine: float, span) -> Column:
+    """Squared distance bound between two fine boxes given per-axis index gaps."""
+    return sum(((g * F.lit(fine)) ** 2 for g in span), F.lit(0.0))
+
+
 def linked_cells(points: DataFrame, radius_km: float) -> DataFrame:
     """(a, b) pairs of distinct cells holding at least one pair of points within radius_km.
 
     `points` carries lat, lon and the columns added by `with_cells`.  Stations
-    at the same position are compared once.  Each position is sent to a
-    neighbouring cell only if that cell's box lies within the radius chord of
-    it (an exact lower bound on the distance to anything inside), and the
-    equi-join on the cell key then meets only points of that cell.
+    at the same position are compared once.
     """
-    side = cell_size(radius_km)
-    # Slightly widened so rounding never prunes a pair exactly at the radius.
-    chord = chord_for_distance(radius_km) * (1.0 + 1e-9)
-    places = points.select("cell", "cx", "cy", "cz", "x", "y", "z", "lat", "lon").distinct()
+    fine = cell_size(radius_km) / FINE
+    chord = chord_for_distance(radius_km)
+    # Widened or narrowed slightly so rounding never changes a decision at the radius.
+    reach_sq, sure_sq = (chord * (1.0 + 1e-9)) ** 2, (chord * (1.0 - 1e-9)) ** 2
+    places = points.select("cell", "cx", "cy", "cz", "fx", "fy", "fz", "lat", "lon").distinct()
+    occupied = places.select("cell", "cx", "cy", "cz", "fx", "fy", "fz").distinct()
+
     offsets = F.explode(F.array(*[
         F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
         for dx, dy, dz in NEIGHBOUR_OFFSETS]))
-    probes = places.select(
-        F.col("cell").alias("from_cell"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
-        "x", "y", "z", "cx", "cy", "cz", offsets.alias("d"),
+    probes = occupied.select(
+        F.col("cell").alias("a"), F.col("fx").alias("ax"), F.col("fy").alias("ay"), F.col("fz").alias("az"),
+        pack(*[F.col(f"c{c}") + F.col(f"d.d{c}") for c in ("x", "y", "z")]).alias("b"),
+        *[(F.col(f"c{c}") + F.col(f"d.d{c}")).alias(f"t{c}") for c in ("x", "y", "z")],
+        offsets.alias("d"),
     )
-    target = [F.col(c) + F.col(f"d.d{c[1]}") for c in ("cx", "cy", "cz")]
-
-    def gap(coord, cell_index):
-        low = cell_index.cast("double") * F.lit(side)
-        return F.greatest(F.lit(0.0), low - F.col(coord), F.col(coord) - (low + F.lit(side)))
-
-    reach = sum((gap(c, t) ** 2 for c, t in zip(("x", "y", "z"), target)), F.lit(0.0))
-    probes = probes.where(reach <= F.lit(chord * chord)).select(
-        "from_cell", "lat1", "lon1", pack(*target).alias("cell"))
-    targets = places.select("cell", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+    # Keep a probe only if some point of the target cell could be within reach.
+    to_cell = [F.greatest(F.lit(0), F.col(f"t{c}") * FINE - F.col(f"a{c}") - 1,
+                          F.col(f"a{c}") - (F.col(f"t{c}") * FINE + FINE - 1) - 1) for c in ("x", "y", "z")]
+    probes = probes.where(_box_distance_sq(fine, to_cell) <= F.lit(reach_sq)).select("a", "ax", "ay", "az", "b")
+    targets = occupied.select(F.col("cell").alias("b"), F.col("fx").alias("bx"), F.col("fy").alias("by"),
+                              F.col("fz").alias("bz"))
+    gaps = [F.abs(F.col(f"b{c}") - F.col(f"a{c}")) for c in ("x", "y", "z")]
+    fine_pairs = (
+        probes.join(targets, "b")
+        .withColumn("far_sq", _box_distance_sq(fine, [g + 1 for g in gaps]))
+        .withColumn("near_sq", _box_distance_sq(fine, [F.greatest(F.lit(0), g - 1) for g in gaps]))
+        .where(F.col("near_sq") <= F.lit(reach_sq))
+    )
+    certain = fine_pairs.where(F.col("far_sq") <= F.lit(sure_sq)).select("a", "b").distinct()
+    undecided = (
+        fine_pairs.where(F.col("far_sq") > F.lit(sure_sq))
+        .join(certain, ["a", "b"], "left_anti")
+        .select("a", "ax", "ay", "az", "b", "bx", "by", "bz")
+    )
+    left = places.select(F.col("cell").alias("a"), F.col("fx").alias("ax"), F.col("fy").alias("ay"),
+                         F.col("fz").alias("az"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
+    right = places.select(F.col("cell").alias("b"), F.col("fx").alias("bx"), F.col("fy").alias("by"),
+                          F.col("fz").alias("bz"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
     near = haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")) <= F.lit(float(radius_km))
-    return (
-        probes.join(targets, "cell")
-        .where(near)
-        .select(F.col("from_cell").alias("a"), F.col("cell").alias("b"))
-        .distinct()
+    checked = (
+        undecided.join(left, ["a", "ax", "ay", "az"]).join(right, ["b", "bx", "by", "bz"])
+        .where(near).select("a", "b")
     )
+    return certain.unionByName(checked).distinct()

@@ -178,3 +178,26 @@ def test_busy_station_partition_is_split_when_not_broadcast(spark, medium_dir):
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
     assert len(rows) == inputs.observations(spark, medium_dir).count()
+
+
+def test_dense_area_groups_match_brute_force(spark):
+    # Made-up positions: 300 stations packed into a few tens of kilometres, and
+    # a sparse ring around them, so both certain and point-checked links occur.
+    rng = random.Random(5)
+    rows = [(f"DN{i:09d}", 45.0 + rng.uniform(0, 0.3), 7.0 + rng.uniform(0, 0.4)) for i in range(300)]
+    rows += [(f"RG{i:09d}", 45.15 + 0.6 * math.sin(i / 3.0), 7.2 + 0.8 * math.cos(i / 3.0)) for i in range(20)]
+    directory = spark.createDataFrame(rows, "station_id string, lat double, lon double")
+    got = {r.station_id: (r.group_id, r.group_size) for r in proximity_groups(directory, 10.0).collect()}
+
+    def km(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        h = (math.sin((p2 - p1) / 2) ** 2
+             + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[2] - a[2]) / 2) ** 2)
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+
+    pairs = [(i, j) for i, j in itertools.combinations(range(len(rows)), 2) if km(rows[i], rows[j]) <= 10.0]
+    labels = _brute_components(len(rows), pairs)
+    members = {}
+    for i, r in enumerate(rows):
+        members.setdefault(labels[i], []).append(r[0])
+    assert got == {sid: (min(m), len(m)) for m in members.values() for sid in m}
