@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -31,22 +31,35 @@ def climate_profiles(obs: DataFrame, min_months: int = 6) -> DataFrame:
     return profile.join(complete.where(F.col("n_months") >= min_months), "station_id")
 
 
-def cluster_climates(obs: DataFrame, k: int = 6, seed: int = 11, min_months: int = 6) -> DataFrame:
-    """(station_id, zone, n_months): k-means zones over standardised monthly profiles.
+def fit_climate_zones(profiles: DataFrame, k: int = 6, seed: int = 11) -> PipelineModel:
+    """Fit the zone model: fill missing months, standardise, k-means.
 
     Missing months are filled with the mean of that month over all stations;
     the distributed k-means|| initialisation and Lloyd iterations run in MLlib.
+    The fitted model adds `features` and `zone` to a profiles DataFrame.
     """
-    profiles = climate_profiles(obs, min_months)
     columns = [f"{m}_{measure}" for m in MONTHS for measure in PROFILE_MEASURES]
     filled = [f"{c}_f" for c in columns]
-    pipeline = Pipeline(stages=[
+    return Pipeline(stages=[
         Imputer(inputCols=columns, outputCols=filled, strategy="mean"),
         VectorAssembler(inputCols=filled, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="zone"),
-    ])
-    model = pipeline.fit(profiles)
+    ]).fit(profiles)
+
+
+def cluster_climates(obs: DataFrame, k: int = 6, seed: int = 11, min_months: int = 6) -> DataFrame:
+    """(station_id, zone, n_months): k-means zones over standardised monthly profiles.
+
+    With fewer profiled stations than k, each station gets a zone of its own
+    kind: k is lowered to the number of stations (counted on the one-row-per-
+    station profile table, never on the readings).
+    """
+    profiles = climate_profiles(obs, min_months).persist()
+    n = profiles.count()
+    if n == 0:
+        return profiles.select("station_id", F.lit(0).alias("zone"), "n_months")
+    model = fit_climate_zones(profiles, min(k, n), seed)
     return model.transform(profiles).select("station_id", F.col("zone").cast("int"), "n_months")
 
 

@@ -91,3 +91,16 @@ def test_climate_zones_cover_stations_with_profiles(spark, small_dir):
     assert len(zones) == profiles
     assert {z.zone for z in zones} <= {0, 1, 2}
     assert not any(math.isnan(float(z.zone)) for z in zones)
+
+
+def test_climate_zones_separate_profiles(spark, medium_dir):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    profiles = clusters.climate_profiles(inputs.observations(spark, medium_dir))
+    zoned = clusters.fit_climate_zones(profiles, 6).transform(profiles)
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="zone").evaluate(zoned)
+    assert silhouette > 0.15
+
+
+def test_climate_zones_with_fewer_stations_than_zones(spark, small_dir):
+    zones = clusters.climate_zone_clusters(spark, small_dir, k=50).collect()
+    assert len(zones) == clusters.climate_profiles(inputs.observations(spark, small_dir)).count()
