@@ -8,7 +8,7 @@ first.  Three long-running jobs are built on that stream:
   valid readings to a readings table and invalid lines to a quarantine table;
 - `start_daily_element_counts` keeps running counts of arriving readings per
   day and element, on time or late, counting each line's earliest delivery;
-- `start_latest_readings` merges each batch of deliveries into a month-
+- `start_latest_readings` merges each batch of deliveries into a day-
   partitioned observations table, latest reading per station, day and element.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes
@@ -140,22 +140,22 @@ def daily_element_counts(spark: SparkSession, log_path: str, on_time_days: int =
 
 # -- Merge deliveries into the observations table ----------------------------
 
-def _month(column: str = "obs_date"):
-    return F.date_format(F.col(column), "yyyy-MM")
+PARTITION = "obs_day"
 
 
 def initialize_observation_table(observations: DataFrame, table_path: str) -> None:
-    """Write the starting observations table: one ranked row per key, partitioned by month."""
+    """Write the starting observations table: one ranked row per key, partitioned by day."""
     merged = merge_ranked(ranked_base(observations))
-    merged.withColumn("month", _month()).write.mode("overwrite").partitionBy("month").parquet(table_path)
+    merged.withColumn(PARTITION, F.col("obs_date")).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
 
 
 def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: str,
                           available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch of deliveries into the observations table.
 
-    Only the months a batch touches are read and rewritten (dynamic partition
-    overwrite), so the cost of a batch follows its size, not the table's.  The
+    Only the days a batch touches are read and rewritten (dynamic partition
+    overwrite), so the cost of a batch follows the days it touches, mostly the
+    last few, not the size of the table.  The
     merged partitions are checkpointed before the write, which cuts their
     lineage from the table being overwritten.  Because the merge is a maximum
     over ranks, a replayed batch or a delivery logged twice changes nothing.
@@ -164,17 +164,17 @@ def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: st
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         feed = classify_lines(batch.where(F.col("line_no") != 1).dropDuplicates(list(DELIVERY_KEY)))
-        feed = ranked_feed(feed.where(F.col("reason").isNull())).withColumn("month", _month()).persist()
-        # At most one entry per calendar month present in the batch.
-        months = [r.month for r in feed.select("month").distinct().collect()]
-        if months:
+        feed = ranked_feed(feed.where(F.col("reason").isNull())).persist()
+        # At most one entry per calendar day present in the batch.
+        days = [r.obs_date for r in feed.select("obs_date").distinct().collect()]
+        if days:
             current = (
-                spark.read.parquet(table_path).where(F.col("month").isin(months))
+                spark.read.parquet(table_path).where(F.col(PARTITION).cast("date").isin(days))
                 .select(*READING_COLUMNS, "rank", "origin")
             )
-            merged = merge_ranked(current, feed.drop("month")).withColumn("month", _month()).checkpoint()
+            merged = merge_ranked(current, feed).withColumn(PARTITION, F.col("obs_date")).checkpoint()
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("month").parquet(table_path))
+             .partitionBy(PARTITION).parquet(table_path))
         feed.unpersist()
 
     return _start(lines, merge_batch, checkpoint_path, "append", available_now, "latest_readings")
