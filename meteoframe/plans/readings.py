@@ -153,7 +153,7 @@ FROM days d LEFT JOIN latest l ON d.station_id = l.station_id AND d.obs_date = l
 
 
 def stations_with_coverage(spark: SparkSession, tables_dir: str, elements: Iterable[str] = (TMAX, TMIN),
-                           min_count: int = 300, start: DateLike = None, end: DateLike = None) -> DataFrame:
+                           min_count: int = 365, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Stations with at least min_count rows of every listed element; n_min is the smallest count."""
     return coverage(inputs.observations(spark, tables_dir), elements, min_count, start, end).select(
         "station_id", "n_min")
@@ -162,7 +162,7 @@ def stations_with_coverage(spark: SparkSession, tables_dir: str, elements: Itera
 STATIONS_WITH_COVERAGE_SQL = """
 SELECT station_id, least(count(*) FILTER (WHERE element = 'TMAX'), count(*) FILTER (WHERE element = 'TMIN')) AS n_min
 FROM observations WHERE element IN ('TMAX', 'TMIN')
-GROUP BY station_id HAVING n_min >= 300"""
+GROUP BY station_id HAVING n_min >= 365"""
 
 
 def correlate_all_stations(spark: SparkSession, tables_dir: str, x: str = TMAX, y: str = PRCP,

@@ -40,14 +40,19 @@ summary_rows AS (
 READ_DAILY_SUMMARIES_SQL = "WITH " + _SUMMARY_ROWS_SQL + "\nSELECT * FROM summary_rows"
 
 
-def summary_monthly_means_of(summaries: DataFrame) -> DataFrame:
-    """Monthly means per file; a day listed twice counts once, from its last line."""
+def distinct_days(summaries: DataFrame) -> DataFrame:
+    """One row per (file_name, year, doy): a day listed more than once counts once, from its last line."""
     rest = [c for c in SUMMARY_COLUMNS if c not in ("file_name", "year", "doy", "line_no")]
-    days = (
+    return (
         summaries.groupBy("file_name", "year", "doy")
         .agg(F.max_by(F.struct(*rest), "line_no").alias("d"))
-        .select("file_name", "year", "d.*")
+        .select("file_name", "year", "doy", "d.*")
     )
+
+
+def summary_monthly_means_of(summaries: DataFrame) -> DataFrame:
+    """Monthly means per file; a day listed twice counts once, from its last line."""
+    days = distinct_days(summaries)
     return days.groupBy("file_name", "year", "month").agg(
         F.count("*").alias("n_days"),
         F.avg("tmax").alias("tmax_mean"),
@@ -73,8 +78,11 @@ FROM days GROUP BY file_name, year, month"""
 
 
 def summary_record_highs_of(summaries: DataFrame) -> DataFrame:
-    """Per file and calendar day: record high and low with the first year each was set."""
-    return summaries.groupBy("file_name", "month", "day").agg(
+    """Per file and calendar day: record high and low with the first year each was set.
+
+    Each day counts once (its last line), so a repeated day line cannot change a record.
+    """
+    return distinct_days(summaries).groupBy("file_name", "month", "day").agg(
         F.max("tmax").alias("record_high"),
         F.min_by("year", F.struct((-F.col("tmax")).alias("neg_tmax"), F.col("year"))).alias("record_high_year"),
         F.min("tmin").alias("record_low"),
@@ -88,7 +96,11 @@ def summary_record_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary_record_highs_of(inputs.daily_summaries(spark, tables_dir))
 
 
-SUMMARY_RECORD_HIGHS_SQL = "WITH " + _SUMMARY_ROWS_SQL + """
+SUMMARY_RECORD_HIGHS_SQL = "WITH " + _SUMMARY_ROWS_SQL + """,
+days AS (
+    SELECT * FROM summary_rows
+    QUALIFY row_number() OVER (PARTITION BY file_name, year, doy ORDER BY line_no DESC) = 1
+)
 SELECT file_name, month, day, max(tmax) AS record_high, arg_min(year, (-tmax, year)) AS record_high_year,
        min(tmin) AS record_low, arg_min(year, (tmin, year)) AS record_low_year, count(DISTINCT year) AS n_years
-FROM summary_rows GROUP BY file_name, month, day"""
+FROM days GROUP BY file_name, month, day"""
