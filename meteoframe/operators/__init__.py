@@ -1,0 +1 @@
+"""DataFrame operators over readings and stations that the jobs are composed from."""
