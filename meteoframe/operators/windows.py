@@ -25,8 +25,11 @@ def day_over_day(daily: DataFrame, value: str = "value", by: Sequence[str] = ())
     """Change from each day to the next calendar day, per group.
 
     Output: *by, from_date, to_date, from_value, to_value, change.  A pair that
-    would span a missing day is dropped rather than bridged.  With no `by` the
-    window has no partition, which is only sensible for one series of days.
+    would span a missing day is dropped rather than bridged.  The input is read
+    once: a window over each group's days pairs every day with the following
+    one.  With no `by`, the window holds the single series of days of the
+    period (one row per calendar day, whatever the number of readings), so its
+    size is bounded by the calendar.
     """
     w = Window.partitionBy(*by).orderBy("obs_date")
     nxt = daily.select(
