@@ -95,25 +95,42 @@ def quarantined_lines(spark: SparkSession, quarantine_path: str) -> DataFrame:
 # -- Running counts per day and element --------------------------------------
 
 def start_daily_element_counts(lines: DataFrame, log_path: str, checkpoint_path: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, redelivery_horizon: str | None = None) -> StreamingQuery:
     """Keep, per delivered line, its earliest delivery in streaming state.
 
-    The state (one entry per line, checkpointed by Spark) holds the earliest
-    receipt of each (file_name, line_no); every batch appends the lines whose
-    earliest delivery changed, so late lines update the counts they belong to
-    and a restart never counts a line twice.  `daily_element_counts` turns the
-    log into the counts.
+    By default the state (one entry per line, checkpointed by Spark) holds the
+    earliest receipt of each (file_name, line_no) for good; every batch appends
+    the lines whose earliest delivery changed, so late lines update the counts
+    they belong to and a restart never counts a line twice.
+
+    With `redelivery_horizon` (such as "30 days") the state is bounded instead:
+    a watermark on the receipt time lets Spark forget a line once no copy can
+    arrive within the horizon.  This stays exact when the stream takes one
+    delivery per micro-batch in receipt order (`max_files_per_trigger=1` with
+    one file per delivery) and files are re-sent within the horizon.
+
+    `daily_element_counts` turns the log into the counts.
     """
     checked = classify_lines(lines.where(F.col("line_no") != 1))
-    earliest = checked.groupBy("file_name", "line_no").agg(F.min(F.struct(
+    first = F.struct(
         F.col("received_at"), F.col("reason").isNull().alias("is_valid"),
-        F.col("obs_date"), F.col("element"), F.col("station_id"))).alias("first"))
+        F.col("obs_date"), F.col("element"), F.col("station_id")).alias("first")
+    if redelivery_horizon is None:
+        earliest = checked.groupBy("file_name", "line_no").agg(F.min(first).alias("first"))
+        mode = "update"
+    else:
+        earliest = (
+            checked.withWatermark("received_at", redelivery_horizon)
+            .dropDuplicatesWithinWatermark(["file_name", "line_no"])
+            .select("file_name", "line_no", first)
+        )
+        mode = "append"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select("file_name", "line_no", "first.*").write.mode("overwrite").parquet(
             _batch_path(log_path, batch_id))
 
-    return _start(earliest, write_batch, checkpoint_path, "update", available_now, "daily_element_counts")
+    return _start(earliest, write_batch, checkpoint_path, mode, available_now, "daily_element_counts")
 
 
 def daily_element_counts(spark: SparkSession, log_path: str, on_time_days: int = 2) -> DataFrame:

@@ -117,3 +117,20 @@ def test_quarantine_table_is_written(spark, tmp_path):
     written = write_quarantine_table(spark, tables, str(tmp_path / "quarantine"))
     assert canonical(written.collect()) == canonical(validate_observation_lines(spark, tables).collect())
     assert [r.line for r in written.collect()] == ["broken line"]
+
+
+def test_daily_counts_with_a_redelivery_horizon(spark, tmp_path):
+    log = str(tmp_path / "log")
+    landing = str(tmp_path / "landing")
+    for part in (DELIVERIES[:2], DELIVERIES[2:]):
+        _land(spark, landing, part)
+        streaming.start_daily_element_counts(
+            streaming.delivered_lines(spark, landing, max_files_per_trigger=1), log, str(tmp_path / "ckpt"),
+            redelivery_horizon="30 days").awaitTermination()
+    rows = {(r.obs_date, r.element): (r.n_on_time, r.n_late, r.n_stations)
+            for r in streaming.daily_element_counts(spark, log).collect()}
+    assert rows == {
+        (dt.date(2017, 1, 1), "TMAX"): (2, 0, 2),
+        (dt.date(2017, 1, 2), "TMAX"): (1, 0, 1),
+        (dt.date(2016, 12, 15), "PRCP"): (0, 1, 0),
+    }
