@@ -134,3 +134,19 @@ def test_daily_counts_with_a_redelivery_horizon(spark, tmp_path):
         (dt.date(2017, 1, 2), "TMAX"): (1, 0, 1),
         (dt.date(2016, 12, 15), "PRCP"): (0, 1, 0),
     }
+
+
+def test_command_line_runs_all_jobs(spark, tmp_path):
+    from meteoframe.streaming import run
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    base = str(tmp_path / "base")
+    spark.createDataFrame([("AB000000001", dt.date(2017, 1, 1), "TMAX", 99, None, None, "W", None, 1)],
+                          "station_id string, obs_date date, element string, value int, m_flag string, "
+                          "q_flag string, s_flag string, obs_time int, seq long").write.parquet(base)
+    _land(spark, landing, DELIVERIES)
+    run.main(["--landing", landing, "--output", out, "--base-observations", base, "--available-now"])
+    assert spark.read.parquet(f"{out}/readings").count() == 6
+    assert streaming.daily_element_counts(spark, f"{out}/counts_log").count() == 3
+    merged = {(r.station_id, r.obs_date): r.value for r in streaming.current_observations(spark, f"{out}/observations")
+              .where("element = 'TMAX'").collect()}
+    assert merged[("AB000000001", dt.date(2017, 1, 1))] == 105
