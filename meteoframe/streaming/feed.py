@@ -160,10 +160,20 @@ def daily_element_counts(spark: SparkSession, log_path: str, on_time_days: int =
 PARTITION = "obs_day"
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows laid out for a day-partitioned write.
+
+    Range partitioning on (day, station) hands each task a contiguous span of
+    days, so a task writes into few day folders, while a very large day is
+    still split over several tasks by station.
+    """
+    return rows.withColumn(PARTITION, F.col("obs_date")).repartitionByRange("obs_date", "station_id")
+
+
 def initialize_observation_table(observations: DataFrame, table_path: str) -> None:
     """Write the starting observations table: one ranked row per key, partitioned by day."""
     merged = merge_ranked(ranked_base(observations))
-    merged.withColumn(PARTITION, F.col("obs_date")).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
+    _by_day(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
 
 
 def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: str,
@@ -189,7 +199,7 @@ def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: st
                 spark.read.parquet(table_path).where(F.col(PARTITION).cast("date").isin(days))
                 .select(*READING_COLUMNS, "rank", "origin")
             )
-            merged = merge_ranked(current, feed).withColumn(PARTITION, F.col("obs_date")).checkpoint()
+            merged = _by_day(merge_ranked(current, feed)).checkpoint()
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(PARTITION).parquet(table_path))
         feed.unpersist()
