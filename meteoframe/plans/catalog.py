@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoframe.functions.geo import valid_position
 from meteoframe.operators import stations as ops
 from meteoframe.operators.aggregates import stations_with_coverage
 from meteoframe.operators.sets import reporting_stations as reporting_ids, silent_stations as silent_rows
@@ -126,11 +127,14 @@ def spread_in_latitude(candidates: DataFrame, min_gap_deg: float = 10.0) -> Data
 
 def latitude_spread_stations(spark: SparkSession, tables_dir: str, min_count: int = FULL_YEAR,
                              min_gap_deg: float = 10.0) -> DataFrame:
-    """Listed stations with a full year of daily highs, spread at least 10 degrees of latitude apart."""
+    """Listed stations with a full year of daily highs, spread at least 10 degrees of latitude apart.
+
+    Stations at impossible positions are not candidates.
+    """
     complete = stations_with_coverage(inputs.observations(spark, tables_dir), [TMAX], min_count).select(
         "station_id", F.col("n_min").alias("n_tmax"))
-    candidates = inputs.directory(spark, tables_dir).join(complete, "station_id")
-    return spread_in_latitude(candidates, min_gap_deg)
+    placed = inputs.directory(spark, tables_dir).where(valid_position(F.col("lat"), F.col("lon")))
+    return spread_in_latitude(placed.join(complete, "station_id"), min_gap_deg)
 
 
 LATITUDE_SPREAD_STATIONS_SQL = "WITH " + STATIONS_SQL_CTES + """,
@@ -141,6 +145,7 @@ complete AS (
 candidates AS (
     SELECT d.*, c.n_tmax, CAST(floor((d.lat + 90.0) / 10.0) AS INTEGER) AS band
     FROM directory d JOIN complete c ON d.station_id = c.station_id
+    WHERE d.lat BETWEEN -90 AND 90 AND d.lon BETWEEN -180 AND 180
 ),
 per_band AS (
     SELECT * FROM candidates
