@@ -201,3 +201,23 @@ def test_dense_area_groups_match_brute_force(spark):
     for i, r in enumerate(rows):
         members.setdefault(labels[i], []).append(r[0])
     assert got == {sid: (min(m), len(m)) for m in members.values() for sid in m}
+
+
+def test_small_station_table_is_broadcast_by_measured_size(spark, small_dir):
+    joined = observations_with_station(inputs.observations(spark, small_dir), inputs.directory(spark, small_dir))
+    joined.collect()
+    plan = _python_plan(joined)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_daily_values_combine_map_side_in_a_hash_aggregate(spark, small_dir):
+    from meteoframe.operators.readings import daily_values
+    plan = _python_plan(daily_values(inputs.observations(spark, small_dir), ["TMAX"]))
+    assert "HashAggregate" in plan and "partial_max_by" in plan
+    assert "SortAggregate" not in plan
+
+
+def test_filters_reach_the_parquet_scan(spark, small_dir):
+    plan = _python_plan(questions.city_largest_warming(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(element), IsNotNull(obs_date), EqualTo(element,TMAX)" in plan
+    assert "ReadSchema: struct<station_id:string,obs_date:date,element:string,value:int>" in plan
