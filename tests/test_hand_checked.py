@@ -175,3 +175,14 @@ def test_question_runner(spark, tables, capsys):
     assert '"station_id":"USC00000005"' in report["highest_temperature"]
     run.main([tables, "--questions", "state_station_count", "--state", "TX"])
     assert "== state_station_count" in capsys.readouterr().out
+
+
+def test_job_command_line_writes_a_table(spark, tables, tmp_path):
+    from meteoframe.plans import cli
+    out = str(tmp_path / "warming")
+    cli.main(["questions.city_largest_warming", tables, "--output", out, "--param", "state=TX",
+              "--param", "terms=san antonio,sanantonio", "--param", "start=2017-01-01", "--param", "end=2017-01-05"])
+    row = one(spark.read.parquet(out))
+    assert (row.from_date, row.change) == (D(2017, 1, 2), 225.0)
+    with pytest.raises(ValueError):
+        cli.resolve("params.sql_list")
