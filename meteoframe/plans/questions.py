@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.units import tenths_to_fahrenheit
-from meteoframe.operators.aggregates import correlate, daily_mean, stations_with_coverage
+from meteoframe.operators.aggregates import correlate, daily_mean, pivot_series, stations_with_coverage
 from meteoframe.operators.joins import (
     align_to_calendar, observations_at, observations_in_country, pair_elements,
 )
@@ -307,6 +307,18 @@ def temperature_series(obs: DataFrame, station_ids: DataFrame, start: DateLike,
     )
 
 
+def temperature_series_table(obs: DataFrame, station_ids: Iterable[str], start: DateLike,
+                             end: DateLike) -> DataFrame:
+    """The same series side by side, ready to plot: day_index, then one tmax_f column per station.
+
+    The station ids are given as a list, which also fixes the pivot columns, so
+    Spark needs no extra job to discover them.
+    """
+    ids = list(dict.fromkeys(station_ids))
+    frame = obs.sparkSession.createDataFrame([(i,) for i in ids], "station_id string")
+    return pivot_series(temperature_series(obs, frame, start, end), ids, "tmax_f")
+
+
 def station_temperature_series(spark: SparkSession, tables_dir: str, terms: Iterable[str] = CITY_TERMS,
                                state: str = STATE, start: DateLike = PERIOD_START,
                                end: DateLike = PERIOD_END) -> DataFrame:

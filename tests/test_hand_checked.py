@@ -186,3 +186,11 @@ def test_job_command_line_writes_a_table(spark, tables, tmp_path):
     assert (row.from_date, row.change) == (D(2017, 1, 2), 225.0)
     with pytest.raises(ValueError):
         cli.resolve("params.sql_list")
+
+
+def test_temperature_series_side_by_side(spark, tables):
+    obs = spark.read.parquet(f"{tables}/observations.parquet")
+    table = questions.temperature_series_table(obs, ["USW00000001", "USC00000002"], *PERIOD)
+    assert table.columns == ["day_index", "USW00000001", "USC00000002"]
+    assert [tuple(r) for r in table.collect()] == [
+        (1, 50.0, 53.6), (2, 30.2, None), (3, 73.4, 66.2), (4, None, None), (5, 113.0, None)]
