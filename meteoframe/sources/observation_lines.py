@@ -46,8 +46,18 @@ def check_observation_lines(obs_lines: DataFrame) -> DataFrame:
     return _check_lines(obs_lines.where(F.col("line_no") != 1))
 
 
+def collapse_copies(obs_lines: DataFrame) -> DataFrame:
+    """One row per (file_name, line_no, received_at).
+
+    Rows agreeing on those three are copies of one delivered line (a delivery
+    logged twice), so a plain `distinct()` collapses them; it plans as a hash
+    aggregate, where de-duplicating on the key alone would sort every line.
+    """
+    return obs_lines.select(*DELIVERY_KEY, "line").distinct()
+
+
 def _check_lines(obs_lines: DataFrame) -> DataFrame:
-    return classify_lines(obs_lines.dropDuplicates(list(DELIVERY_KEY)))
+    return classify_lines(collapse_copies(obs_lines))
 
 
 def classify_lines(obs_lines: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meteoframe.plans.feed import MERGED_COLUMNS, merge_ranked, ranked_base, ranked_feed
 from meteoframe.schemas import OBS_LINES_SCHEMA, READING_COLUMNS
 from meteoframe.sources.observation_lines import (
-    DELIVERY_KEY, FEED_COLUMNS, QUARANTINE_COLUMNS, classify_lines, utc_date,
+    DELIVERY_KEY, FEED_COLUMNS, QUARANTINE_COLUMNS, classify_lines, collapse_copies, utc_date,
 )
 
 
@@ -190,7 +190,7 @@ def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: st
     spark = lines.sparkSession
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        feed = classify_lines(batch.where(F.col("line_no") != 1).dropDuplicates(list(DELIVERY_KEY)))
+        feed = classify_lines(collapse_copies(batch.where(F.col("line_no") != 1)))
         feed = ranked_feed(feed.where(F.col("reason").isNull())).persist()
         # At most one entry per calendar day present in the batch.
         days = [r.obs_date for r in feed.select("obs_date").distinct().collect()]
