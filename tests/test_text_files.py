@@ -46,3 +46,20 @@ def test_raw_files_parse_like_the_tables(spark, tmp_path):
     assert [r.country_name for r in text_files.read_country_file(spark, str(tmp_path / "countries.txt")).collect()] == [
         "Abland"]
     assert [r.tmax for r in text_files.read_summary_files(spark, str(tmp_path / "sums")).collect()] == [50.0]
+
+
+def test_line_ends_and_empty_files(spark, tmp_path):
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    (folder / "cr.csv").write_bytes(b"header\rAB000000001,20170101,TMAX,1,,,W\rAB000000001,20170102,TMAX,2,,,W\r")
+    (folder / "empty.csv").write_bytes(b"")
+    (folder / "no_final_newline.csv").write_bytes(b"header\nAB000000002,20170101,TMAX,3,,,W")
+    lines = text_files.read_text_lines(spark, str(folder)).collect()
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in lines)
+    assert got == [
+        ("cr.csv", 1, "header"), ("cr.csv", 2, "AB000000001,20170101,TMAX,1,,,W"),
+        ("cr.csv", 3, "AB000000001,20170102,TMAX,2,,,W"),
+        ("no_final_newline.csv", 1, "header"), ("no_final_newline.csv", 2, "AB000000002,20170101,TMAX,3,,,W"),
+    ]
+    values = sorted(r.value for r in text_files.read_observation_files(spark, str(folder)).collect())
+    assert values == [1, 2, 3]
