@@ -82,13 +82,20 @@ def pivot_series(series: DataFrame, station_ids: Sequence[str], column: str,
 
 
 def station_inventory(obs: DataFrame) -> DataFrame:
-    """Per station and element: first and last day, readings, distinct days, flagged rows."""
-    return obs.groupBy("station_id", "element").agg(
+    """Per station and element: first and last day, readings, distinct days, flagged rows.
+
+    Two plain aggregations: readings are first counted per station, element and
+    day (a busy station's repeats collapse map-side), then the days are rolled
+    up, so the distinct day count needs no separate distinct aggregation.
+    """
+    days = obs.groupBy("station_id", "element", "obs_date").agg(
+        F.count("*").alias("n"), F.count_if(F.col("q_flag").isNotNull()).alias("flagged"))
+    return days.groupBy("station_id", "element").agg(
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
-        F.count("*").alias("n_readings"),
-        F.countDistinct("obs_date").alias("n_days"),
-        F.count_if(F.col("q_flag").isNotNull()).alias("n_flagged"),
+        F.sum("n").alias("n_readings"),
+        F.count("*").alias("n_days"),
+        F.sum("flagged").alias("n_flagged"),
     )
 
 
