@@ -100,15 +100,22 @@ def station_inventory(obs: DataFrame) -> DataFrame:
 
 
 def duplicate_readings(obs: DataFrame) -> DataFrame:
-    """Keys (station, day, element) with two or more rows and how far their values disagree."""
+    """Keys (station, day, element) with two or more rows and how far their values disagree.
+
+    Rows are first counted per key and value, then rolled up per key: the
+    number of distinct values is the number of value rows, and the last value
+    is the one whose latest row has the highest seq.
+    """
+    per_value = obs.groupBy("station_id", "obs_date", "element", "value").agg(
+        F.count("*").alias("n"), F.max("seq").alias("last_seq"))
     return (
-        obs.groupBy("station_id", "obs_date", "element")
+        per_value.groupBy("station_id", "obs_date", "element")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.countDistinct("value").alias("n_values"),
+            F.sum("n").alias("n_rows"),
+            F.count("*").alias("n_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.max_by("value", "seq").alias("last_value"),
+            F.max_by("value", "last_seq").alias("last_value"),
         )
         .where(F.col("n_rows") >= 2)
     )
@@ -116,9 +123,10 @@ def duplicate_readings(obs: DataFrame) -> DataFrame:
 
 def quality_flag_summary(obs: DataFrame) -> DataFrame:
     """Readings and distinct stations per element and quality flag; null is its own group."""
-    return obs.groupBy("element", "q_flag").agg(
-        F.count("*").alias("n_readings"),
-        F.countDistinct("station_id").alias("n_stations"),
+    per_station = obs.groupBy("element", "q_flag", "station_id").agg(F.count("*").alias("n"))
+    return per_station.groupBy("element", "q_flag").agg(
+        F.sum("n").alias("n_readings"),
+        F.count("*").alias("n_stations"),
     )
 
 
