@@ -221,3 +221,10 @@ def test_filters_reach_the_parquet_scan(spark, small_dir):
     plan = _python_plan(questions.city_largest_warming(spark, small_dir))
     assert "PushedFilters: [IsNotNull(element), IsNotNull(obs_date), EqualTo(element,TMAX)" in plan
     assert "ReadSchema: struct<station_id:string,obs_date:date,element:string,value:int>" in plan
+
+
+@pytest.mark.parametrize("job_name", ["station_inventory", "duplicate_readings", "quality_flag_summary"])
+def test_report_aggregations_hash_and_never_sort(spark, small_dir, job_name):
+    from meteoframe.plans import readings
+    plan = _python_plan(getattr(readings, job_name)(spark, small_dir))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
