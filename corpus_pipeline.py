@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoframe.llm.byte_pairs import read_ranks
 from meteoframe.llm.near_duplicates import near_duplicate_groups
-from meteoframe.llm.packing import pack_documents, read_tokenizer
+from meteoframe.llm.packing import pack_documents
 from meteoframe.llm.repeated_passages import remove_repeated_passages
 from meteoframe.llm.storage import stored
 from meteoframe.llm.toxicity import fit_examples, score_toxicity
@@ -42,7 +43,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of documents that make up the training sequences, with their token ids."""
-    return pack_documents(docs, read_tokenizer())
+    return pack_documents(docs, read_ranks())
 
 
 STAGES = [

@@ -13,18 +13,20 @@ total over its queue, and its place from a running total over all rounds.
 
 from __future__ import annotations
 
+import base64
 import functools
-import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.llm.arrow import text_slices, texts_of
+from meteoframe.llm.byte_pairs import SPLIT_PATTERN
 from meteoframe.llm.ordering import with_running_total
 from meteoframe.llm.storage import stored
 from meteoframe.llm.word_ids import WordIds
@@ -34,29 +36,20 @@ SEQUENCE = 2048
 ROUND = 64 * SEQUENCE
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer file, by default `byte_bpe_50k.json` in the folder TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        return f.read()
-
-
 @functools.lru_cache(maxsize=1)
-def _word_ids(tokenizer: str) -> WordIds:
+def _word_ids(ranks: bytes) -> WordIds:
     """The tokenizer with its memory of words, built once in each Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-    from tokenizers import Tokenizer
-
-    model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True  # a text that spells out a special token is still text
-    return WordIds(lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)])
+    vocabulary = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
+    model = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+    return WordIds(lambda words: [model.encode_ordinary(w) for w in words])
 
 
-def tokenized(docs: DataFrame, tokenizer: str, key: str, text: str, source: str, end_id: int) -> DataFrame:
+def tokenized(docs: DataFrame, ranks: bytes, key: str, text: str, source: str, end_id: int) -> DataFrame:
     """Columns `row` (unique), `key`, `source` and `ids`: the text's ids, then `end_id`."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in text_slices(batches, text):
-            flat, lengths = _word_ids(tokenizer)(texts_of(batch, text))
+            flat, lengths = _word_ids(ranks)(texts_of(batch, text))
             ends = np.cumsum(lengths)
             ids = np.insert(flat, ends, end_id)
             offsets = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
@@ -100,10 +93,11 @@ def placed(documents: DataFrame, shares: dict[str, float] | None = None) -> Data
                          (begin - F.col("sequence_id") * SEQUENCE).alias("offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", source: str = "source",
+def pack_documents(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text", source: str = "source",
                    end_id: int = 1, shares: dict[str, float] | None = None, checksums: bool = False) -> DataFrame:
     """Pack every document and return the pieces it was cut into.
 
+    `ranks` is a vocabulary file of byte-level BPE ranks (see `byte_pairs.read_ranks`).
     A piece has the document's key, `start` (its tokens before the piece), `length`,
     `ids`, `doc_tokens` (all of its tokens), and its place: `sequence_id` and `offset`.
     Each document ends with `end_id`, so a null or empty text has one token.  With
@@ -112,7 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     they are those of the corpus.  Sources without a share get the smallest one, and
     once a source is used up the others fill its part.  A null source is one of its own.
     """
-    tokens = stored(tokenized(docs, tokenizer, key, text, source, end_id), "tokens")
+    tokens = stored(tokenized(docs, ranks, key, text, source, end_id), "tokens")
     places = placed(tokens.select("row", "source", F.size("ids").cast("long").alias("n")), shares)
     by_row = places.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "length", "sequence_id", "offset"))).alias("pieces"))
 

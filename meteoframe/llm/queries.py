@@ -79,7 +79,7 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token of the corpus lies when its documents are packed into training sequences."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), packing.read_tokenizer(), checksums=True)
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), byte_pairs.read_ranks(), checksums=True)
 
 
 def neighbours_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -26,27 +27,36 @@ class WordIds:
     """Encodes texts, remembering at most `max_words` words between calls.
 
     `encode` turns a list of text pieces into one list of ids for each.  When
-    the memory is full it starts anew, which costs time but changes no result.
+    the memory is full it drops the words that came up once only, or all if those
+    are few, which costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], max_words: int = 800_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list], max_words: int = 150_000) -> None:
         self.encode, self.max_words = encode, max_words
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.int32)
-        self.starts = np.zeros(0, dtype=np.int64)
-        self.lengths = np.zeros(0, dtype=np.int64)
+        self.starts, self.lengths, self.uses = (np.zeros(0, dtype=np.int64) for _ in range(3))
+
+    def _forget(self) -> None:
+        kept = np.flatnonzero(self.uses > 1)
+        if 2 * len(kept) > self.max_words:
+            kept = kept[:0]
+        words = list(self.known)
+        self.known = {words[i]: n for n, i in enumerate(kept.tolist())}
+        self.ids = self.ids[ranges(self.starts[kept], self.lengths[kept])]
+        self.lengths = self.lengths[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.uses = np.zeros(len(kept), dtype=np.int64)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one text after another, and the number of ids of each text."""
         if len(self.known) > self.max_words:
             self._forget()
         words = [_words(t) for t in texts]
-        self._learn(list({w for ws in words for w in ws if w not in self.known}))
+        self._learn(list({w for w in chain.from_iterable(words) if w not in self.known}))
         counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        at = np.fromiter((self.known[w] for ws in words for w in ws), dtype=np.int64, count=int(counts.sum()))
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=int(counts.sum()))
+        self.uses += np.bincount(at, minlength=len(self.uses))
         lengths = self.lengths[at]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         bounds = np.concatenate([[0], np.cumsum(counts)])
@@ -57,12 +67,13 @@ class WordIds:
             return
         found = self.encode([w[1:] if w.startswith(_FIRST) else " " + w for w in new])
         lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.int32, count=int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(lengths.sum()))
         starts = len(self.ids) + np.cumsum(lengths) - lengths
         self.known.update(zip(new, range(len(self.lengths), len(self.lengths) + len(new))))
         self.ids = np.concatenate([self.ids, flat])
         self.starts = np.concatenate([self.starts, starts])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros_like(lengths)])
 
 
 def _words(text: str) -> list[str]:
