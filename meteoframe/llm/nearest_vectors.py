@@ -26,7 +26,7 @@ LIST_SIZE = 128
 #: The most vectors that the centroids are fitted on, and the most centroids.
 SAMPLE, MAX_LISTS = 40_000, 8_192
 #: A vector joins lists up to this much farther than its nearest, a query reads them.
-JOIN_RATIO, READ_RATIO = 1.1, 1.4
+JOIN_RATIO, READ_RATIO = 1.1, 1.7
 MAX_COPIES, MAX_READ = 4, 32
 _ROWS = 1_024
 

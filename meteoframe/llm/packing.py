@@ -32,8 +32,8 @@ from meteoframe.llm.storage import stored
 from meteoframe.llm.word_ids import WordIds
 
 SEQUENCE = 2048
-#: Tokens of one round; the proportions hold over any stretch of this length.
-ROUND = 64 * SEQUENCE
+#: Tokens of one round: each sequence is a window that gets the target proportions.
+ROUND = SEQUENCE
 
 
 @functools.lru_cache(maxsize=1)
