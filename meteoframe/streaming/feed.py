@@ -8,13 +8,12 @@ first.  Three long-running jobs are built on that stream:
   valid readings to a readings table and invalid lines to a quarantine table;
 - `start_daily_element_counts` keeps running counts of arriving readings per
   day and element, on time or late, counting each line's earliest delivery;
-- `start_latest_readings` merges each batch of deliveries into a day-
-  partitioned observations table, latest reading per station, day and element.
+- `start_latest_readings` adds each batch's latest readings to an observations
+  table that keeps one reading per station, day and element when it is read.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes
 where it stopped.  Each micro-batch writes its output under a folder named for
-its batch id with overwrite semantics (or, for the merge, rewrites whole
-partitions with an idempotent merge), so a batch replayed after a failure
+its batch id with overwrite semantics, so a batch replayed after a failure
 replaces its own earlier attempt instead of adding to it: every line lands
 exactly once.
 """
@@ -57,17 +56,16 @@ def _batch_path(root: str, batch_id: int) -> str:
 # -- Ingest each line once ----------------------------------------------------
 
 def start_feed_ingestion(lines: DataFrame, readings_path: str, quarantine_path: str, checkpoint_path: str,
-                         available_now: bool = True, duplicate_delay: str = "1 day") -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Parse and validate each delivered line once; append readings and quarantined lines.
 
     A delivery logged twice carries the same receipt time, so copies are
-    dropped by a streaming de-duplication on (file_name, line_no, received_at);
-    the watermark `duplicate_delay` lets Spark forget keys once no copy can
-    still arrive.  There is no cut-off on reading dates.
+    dropped by a streaming de-duplication on (file_name, line_no, received_at).
+    Its state keeps the key of every line for good, since a delivery may land
+    however late, and none may be lost or counted twice.
     """
     fresh = (
-        lines.withWatermark("received_at", duplicate_delay)
-        .dropDuplicates(list(DELIVERY_KEY))
+        lines.dropDuplicates(list(DELIVERY_KEY))
         .where(F.col("line_no") != 1)
     )
     checked = classify_lines(fresh)
@@ -95,42 +93,27 @@ def quarantined_lines(spark: SparkSession, quarantine_path: str) -> DataFrame:
 # -- Running counts per day and element --------------------------------------
 
 def start_daily_element_counts(lines: DataFrame, log_path: str, checkpoint_path: str,
-                               available_now: bool = True, redelivery_horizon: str | None = None) -> StreamingQuery:
+                               available_now: bool = True) -> StreamingQuery:
     """Keep, per delivered line, its earliest delivery in streaming state.
 
-    By default the state (one entry per line, checkpointed by Spark) holds the
+    The state (one entry per line, checkpointed by Spark) holds the
     earliest receipt of each (file_name, line_no) for good; every batch appends
     the lines whose earliest delivery changed, so late lines update the counts
     they belong to and a restart never counts a line twice.
 
-    With `redelivery_horizon` (such as "30 days") the state is bounded instead:
-    a watermark on the receipt time lets Spark forget a line once no copy can
-    arrive within the horizon.  This stays exact when the stream takes one
-    delivery per micro-batch in receipt order (`max_files_per_trigger=1` with
-    one file per delivery) and files are re-sent within the horizon.
-
     `daily_element_counts` turns the log into the counts.
     """
     checked = classify_lines(lines.where(F.col("line_no") != 1))
     first = F.struct(
         F.col("received_at"), F.col("reason").isNull().alias("is_valid"),
         F.col("obs_date"), F.col("element"), F.col("station_id")).alias("first")
-    if redelivery_horizon is None:
-        earliest = checked.groupBy("file_name", "line_no").agg(F.min(first).alias("first"))
-        mode = "update"
-    else:
-        earliest = (
-            checked.withWatermark("received_at", redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["file_name", "line_no"])
-            .select("file_name", "line_no", first)
-        )
-        mode = "append"
+    earliest = checked.groupBy("file_name", "line_no").agg(F.min(first).alias("first"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select("file_name", "line_no", "first.*").write.mode("overwrite").parquet(
             _batch_path(log_path, batch_id))
 
-    return _start(earliest, write_batch, checkpoint_path, mode, available_now, "daily_element_counts")
+    return _start(earliest, write_batch, checkpoint_path, "update", available_now, "daily_element_counts")
 
 
 def daily_element_counts(spark: SparkSession, log_path: str, on_time_days: int = 2) -> DataFrame:
@@ -157,57 +140,28 @@ def daily_element_counts(spark: SparkSession, log_path: str, on_time_days: int =
 
 # -- Merge deliveries into the observations table ----------------------------
 
-PARTITION = "obs_day"
-
-
-def _by_day(rows: DataFrame) -> DataFrame:
-    """Rows laid out for a day-partitioned write.
-
-    Range partitioning on (day, station) hands each task a contiguous span of
-    days, so a task writes into few day folders, while a very large day is
-    still split over several tasks by station.
-    """
-    return rows.withColumn(PARTITION, F.col("obs_date")).repartitionByRange("obs_date", "station_id")
-
-
 def initialize_observation_table(observations: DataFrame, table_path: str) -> None:
-    """Write the starting observations table: one ranked row per key, partitioned by day."""
-    merged = merge_ranked(ranked_base(observations))
-    _by_day(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
+    """Write the starting observations table: one ranked row per key."""
+    merge_ranked(ranked_base(observations)).write.mode("overwrite").parquet(_batch_path(table_path, -1))
 
 
 def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Merge every micro-batch of deliveries into the observations table.
-
-    Only the days a batch touches are read and rewritten (dynamic partition
-    overwrite), so the cost of a batch follows the days it touches, mostly the
-    last few, not the size of the table.  The
-    merged partitions are checkpointed before the write, which cuts their
-    lineage from the table being overwritten.  Because the merge is a maximum
-    over ranks, a replayed batch or a delivery logged twice changes nothing.
-    """
-    spark = lines.sparkSession
+    """Add the latest reading per key of every micro-batch to the observations table.
 
+    A batch writes its winners to a folder of its own and touches no other, so a
+    job that dies in mid-write loses nothing: the batch is replayed and replaces
+    its own folder.  `current_observations` merges the folders.  Because the merge
+    is a maximum over ranks, a delivery logged twice changes nothing.
+    """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         feed = classify_lines(collapse_copies(batch.where(F.col("line_no") != 1)))
-        feed = ranked_feed(feed.where(F.col("reason").isNull())).persist()
-        # At most one entry per calendar day present in the batch.
-        days = [r.obs_date for r in feed.select("obs_date").distinct().collect()]
-        if days:
-            current = (
-                spark.read.parquet(table_path).where(F.col(PARTITION).cast("date").isin(days))
-                .select(*READING_COLUMNS, "rank", "origin")
-            )
-            merged = _by_day(merge_ranked(current, feed)).checkpoint()
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PARTITION).parquet(table_path))
-        feed.unpersist()
+        merge_ranked(ranked_feed(feed.where(F.col("reason").isNull()))).write.mode("overwrite").parquet(
+            _batch_path(table_path, batch_id))
 
     return _start(lines, merge_batch, checkpoint_path, "append", available_now, "latest_readings")
 
 
 def current_observations(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged observations table: one reading per key and where it came from."""
-    return spark.read.parquet(table_path).select(*MERGED_COLUMNS)
-
+    return merge_ranked(spark.read.parquet(table_path)).select(*MERGED_COLUMNS)

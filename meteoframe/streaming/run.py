@@ -23,8 +23,7 @@ JOBS = ("ingest", "counts", "merge")
 
 
 def start_jobs(spark: SparkSession, landing: str, output: str, jobs=JOBS, available_now: bool = False,
-               base_observations: str | None = None, max_files_per_trigger: int | None = None,
-               redelivery_horizon: str | None = None) -> list[StreamingQuery]:
+               base_observations: str | None = None, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the chosen streaming jobs; outputs go under `output`.
 
     - ingest: readings in <output>/readings, invalid lines in <output>/quarantine
@@ -42,7 +41,7 @@ def start_jobs(spark: SparkSession, landing: str, output: str, jobs=JOBS, availa
                 lines, f"{root}/readings", f"{root}/quarantine", checkpoint, available_now))
         elif job == "counts":
             queries.append(streaming.start_daily_element_counts(
-                lines, f"{root}/counts_log", checkpoint, available_now, redelivery_horizon))
+                lines, f"{root}/counts_log", checkpoint, available_now))
         elif job == "merge":
             table = f"{root}/observations"
             if not _exists(spark, table):
@@ -72,13 +71,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--jobs", default=",".join(JOBS))
     parser.add_argument("--base-observations", default=None)
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
-    parser.add_argument("--redelivery-horizon", default=None)
     parser.add_argument("--available-now", action="store_true")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session("station-feed", master=args.master)
     queries = start_jobs(spark, args.landing, args.output, args.jobs.split(","), args.available_now,
-                         args.base_observations, args.max_files_per_trigger, args.redelivery_horizon)
+                         args.base_observations, args.max_files_per_trigger)
     for query in queries:
         query.awaitTermination()
 

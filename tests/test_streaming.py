@@ -119,21 +119,15 @@ def test_quarantine_table_is_written(spark, tmp_path):
     assert [r.line for r in written.collect()] == ["broken line"]
 
 
-def test_daily_counts_with_a_redelivery_horizon(spark, tmp_path):
-    log = str(tmp_path / "log")
-    landing = str(tmp_path / "landing")
-    for part in (DELIVERIES[:2], DELIVERIES[2:]):
+def test_a_delivery_that_lands_days_late_is_ingested(spark, tmp_path):
+    early = ("old.csv", T0, ["ID,DATE", "AB000000002,20170101,TMAX,5,,,W"])
+    late = ("new.csv", T0 + dt.timedelta(days=20), ["ID,DATE", "AB000000003,20170101,TMAX,5,,,W"])
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "readings")
+    for part in ([late], [early], [early]):
         _land(spark, landing, part)
-        streaming.start_daily_element_counts(
-            streaming.delivered_lines(spark, landing, max_files_per_trigger=1), log, str(tmp_path / "ckpt"),
-            redelivery_horizon="30 days").awaitTermination()
-    rows = {(r.obs_date, r.element): (r.n_on_time, r.n_late, r.n_stations)
-            for r in streaming.daily_element_counts(spark, log).collect()}
-    assert rows == {
-        (dt.date(2017, 1, 1), "TMAX"): (2, 0, 2),
-        (dt.date(2017, 1, 2), "TMAX"): (1, 0, 1),
-        (dt.date(2016, 12, 15), "PRCP"): (0, 1, 0),
-    }
+        streaming.start_feed_ingestion(streaming.delivered_lines(spark, landing), out, str(tmp_path / "bad"),
+                                       str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(r.station_id for r in streaming.ingested_readings(spark, out).collect()) == ["AB000000002", "AB000000003"]
 
 
 def test_command_line_runs_all_jobs(spark, tmp_path):
