@@ -16,8 +16,9 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 # A calendar date written as exactly eight digits, yyyyMMdd.
 EIGHT_DIGITS = r"^[0-9]{8}$"
 
-# Stands in for a comma inside double quotes while a line is split.
-_QUOTED_COMMA = "\u0001"
+# Stand in for a comma inside double quotes, and for the mark itself, while a line is split.
+_MARK = "\u0001"
+_QUOTED_COMMA, _GIVEN_MARK = f"{_MARK}c", f"{_MARK}m"
 
 
 def strip_trailing_cr(line: Column) -> Column:
@@ -26,19 +27,22 @@ def strip_trailing_cr(line: Column) -> Column:
 
 
 def split_quoted_csv(line: Column) -> Column:
-    """Split a CSV line on commas outside double quotes, dropping the quotes.
+    """Split a CSV line on commas outside double quotes, dropping the enclosing quotes.
 
     The line is cut at every double quote; odd pieces lie inside quotes, so
-    their commas are masked before the split on commas and restored after.
+    their commas are masked before the split on commas and restored after.  An
+    empty piece between two quoted ones is a doubled quote, which stands for one.
     This runs in linear time, unlike a look-ahead regular expression.
     """
-    pieces = F.split(line, '"', -1)
+    pieces = F.split(F.replace(line, F.lit(_MARK), F.lit(_GIVEN_MARK)), '"', -1)
     masked = F.transform(
         pieces,
-        lambda piece, i: F.when(i % 2 == 1, F.regexp_replace(piece, ",", _QUOTED_COMMA)).otherwise(piece),
+        lambda piece, i: F.when(i % 2 == 1, F.replace(piece, F.lit(","), F.lit(_QUOTED_COMMA)))
+        .when((piece == "") & (i > 0) & (i < F.size(pieces) - 1), F.lit('"')).otherwise(piece),
     )
     fields = F.split(F.array_join(masked, ""), ",", -1)
-    return F.transform(fields, lambda field: F.regexp_replace(field, _QUOTED_COMMA, ","))
+    return F.transform(fields, lambda field: F.replace(
+        F.replace(field, F.lit(_QUOTED_COMMA), F.lit(",")), F.lit(_GIVEN_MARK), F.lit(_MARK)))
 
 
 def field(fields: Column, index: int) -> Column:

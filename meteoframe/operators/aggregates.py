@@ -30,13 +30,17 @@ def stations_with_coverage(obs: DataFrame, elements: str | Iterable[str], min_co
     """Stations with at least `min_count` rows of every listed element (rows, not days).
 
     Output: station_id, n_min (the smallest per-element count), and one
-    n_<element> column per element.
+    n_<element> column per element (numbered where elements differ only in case).
     """
     elements = as_list(elements)
     if not elements:
         raise ValueError("elements must not be empty")
     picked = select_period(select_elements(obs, elements), start, end)
-    names = [f"n_{e.lower()}" for e in elements]
+    # Columns differ in more than case; elements may not.
+    names: list[str] = []
+    for i, e in enumerate(elements):
+        name = f"n_{e.lower()}"
+        names.append(f"{name}_{i + 1}" if name in names else name)
     counts = picked.groupBy("station_id").agg(
         *[F.count_if(F.col("element") == e).alias(n) for e, n in zip(elements, names)])
     n_min = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
@@ -130,13 +134,14 @@ def quality_flag_summary(obs: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_reporting_stations(obs: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_daily_reporting_stations(obs: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Per day: an estimate of the distinct reporting stations and the exact reading count.
 
-    HyperLogLog++ sketches are merged map-side, so the estimate needs no shuffle
-    of station ids.  relative_sd 0.01 keeps the error well under 5 percent.
+    HyperLogLog sketches are merged map-side, so the estimate needs no shuffle of
+    station ids.  With 2^14 registers the error stays well under 5 percent, and small
+    counts are nearly exact.
     """
     return obs.groupBy("obs_date").agg(
-        F.approx_count_distinct("station_id", relative_sd).alias("n_stations_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("station_id", sketch_bits)).alias("n_stations_approx"),
         F.count("*").alias("n_readings"),
     )

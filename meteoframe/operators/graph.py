@@ -44,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): component is the smallest node id connected to node.
 
     `edges` has columns a and b of one orderable type (self-loops and repeats
@@ -54,14 +54,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     checkpoint_dir(edges.sparkSession)
     current = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         step = _small_star(_large_star(current)).checkpoint()
         changed = step.exceptAll(current).limit(1).count() + current.exceptAll(step).limit(1).count()
         current = step
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     centres = current.select(F.col("b").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(centres).groupBy("node").agg(F.min("component").alias("component"))

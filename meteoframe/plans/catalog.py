@@ -102,27 +102,19 @@ WHERE station_id NOT IN (SELECT station_id FROM observations)"""
 
 
 def spread_in_latitude(candidates: DataFrame, min_gap_deg: float = 10.0) -> DataFrame:
-    """Stations each pair of which lies at least min_gap_deg degrees of latitude apart.
+    """As many stations as possible, each pair at least min_gap_deg degrees of latitude apart.
 
-    Latitudes are cut into bands min_gap_deg wide; from every other band one
-    station is kept (the one with most readings, then the smallest id), so any
-    two kept stations are separated by a whole empty band.  Of the two ways to
-    pick every other band, the one keeping more stations wins (even bands on a
-    tie).  Two aggregations over the candidates; no loop on the driver.
+    Going north from the southernmost candidate, the next one is the first that lies
+    far enough on; that keeps the most.  At equal latitude the one with most readings,
+    then the smallest id, is taken.  The globe has room for 19 at 10 degrees, so this
+    takes at most 19 top-1 queries over the stations.
     """
-    band = F.floor((F.col("lat") + F.lit(90.0)) / F.lit(min_gap_deg)).cast("int")
-    best = F.struct((-F.col("n_tmax")).alias("neg_n"), F.col("station_id"))
-    per_band = (
-        candidates.withColumn("band", band)
-        .groupBy("band").agg(F.min_by(F.struct(*[F.col(c) for c in (*STATION_COLUMNS, "n_tmax")]), best).alias("s"))
-        .select("band", "s.*")
-    )
-    parity_counts = per_band.groupBy((F.col("band") % 2).alias("parity")).agg(F.count("*").alias("k"))
-    chosen = parity_counts.orderBy(F.desc("k"), "parity").limit(1).select("parity")
-    return (
-        per_band.join(chosen, (per_band["band"] % 2) == chosen["parity"], "left_semi")
-        .select(*STATION_COLUMNS, "n_tmax")
-    )
+    candidates = candidates.select(*STATION_COLUMNS, "n_tmax").persist()
+    chosen, bound = [], -90.0
+    while found := candidates.where(F.col("lat") >= bound).orderBy("lat", F.desc("n_tmax"), "station_id").limit(1).collect():
+        chosen.append(found[0].station_id)
+        bound = found[0].lat + min_gap_deg
+    return candidates.where(F.col("station_id").isin(chosen))
 
 
 def latitude_spread_stations(spark: SparkSession, tables_dir: str, min_count: int = FULL_YEAR,
@@ -135,24 +127,3 @@ def latitude_spread_stations(spark: SparkSession, tables_dir: str, min_count: in
         "station_id", F.col("n_min").alias("n_tmax"))
     placed = inputs.directory(spark, tables_dir).where(valid_position(F.col("lat"), F.col("lon")))
     return spread_in_latitude(placed.join(complete, "station_id"), min_gap_deg)
-
-
-LATITUDE_SPREAD_STATIONS_SQL = "WITH " + STATIONS_SQL_CTES + """,
-complete AS (
-    SELECT station_id, count(*) AS n_tmax FROM observations WHERE element = 'TMAX'
-    GROUP BY station_id HAVING count(*) >= 365
-),
-candidates AS (
-    SELECT d.*, c.n_tmax, CAST(floor((d.lat + 90.0) / 10.0) AS INTEGER) AS band
-    FROM directory d JOIN complete c ON d.station_id = c.station_id
-    WHERE d.lat BETWEEN -90 AND 90 AND d.lon BETWEEN -180 AND 180
-),
-per_band AS (
-    SELECT * FROM candidates
-    QUALIFY row_number() OVER (PARTITION BY band ORDER BY n_tmax DESC, station_id) = 1
-),
-parity AS (
-    SELECT band % 2 AS parity, count(*) AS k FROM per_band GROUP BY band % 2 ORDER BY k DESC, parity LIMIT 1
-)
-SELECT station_id, lat, lon, elev, state, name, n_tmax FROM per_band
-WHERE band % 2 = (SELECT parity FROM parity)"""

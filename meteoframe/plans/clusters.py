@@ -15,30 +15,32 @@ MONTHS = list(range(1, 13))
 PROFILE_MEASURES = ("tmax", "tmin", "prcp")
 
 
-def climate_profiles(obs: DataFrame, min_months: int = 6) -> DataFrame:
+def climate_profiles(obs: DataFrame) -> DataFrame:
     """One row per station: mean high, mean low and mean monthly rain for each calendar month.
 
     Built from the monthly climate table (one row per station and month), so
-    the pivot handles at most twelve values per station.  Stations with fewer
-    than `min_months` months holding both a high and rain are left out.
+    the pivot handles at most twelve values per station.  Every station is kept;
+    `n_months` counts its months that have both a high and rain.
     """
     monthly = monthly_station_climate_of(obs).withColumn("m", F.month("month"))
     profile = monthly.groupBy("station_id").pivot("m", MONTHS).agg(
         F.avg("tmax_mean_c").alias("tmax"), F.avg("tmin_mean_c").alias("tmin"),
         F.avg("prcp_total_mm").alias("prcp"))
-    complete = monthly.where(F.col("tmax_mean_c").isNotNull() & F.col("prcp_total_mm").isNotNull()).groupBy(
-        "station_id").agg(F.count("*").alias("n_months"))
-    return profile.join(complete.where(F.col("n_months") >= min_months), "station_id")
+    both = F.col("tmax_mean_c").isNotNull() & F.col("prcp_total_mm").isNotNull()
+    return profile.join(monthly.groupBy("station_id").agg(F.count_if(both).alias("n_months")), "station_id")
 
 
 def fit_climate_zones(profiles: DataFrame, k: int = 6, seed: int = 11) -> PipelineModel:
     """Fit the zone model: fill missing months, standardise, k-means.
 
-    Missing months are filled with the mean of that month over all stations;
+    Missing months are filled with the mean of that month over all stations, and
+    months that no station has are left out;
     the distributed k-means|| initialisation and Lloyd iterations run in MLlib.
     The fitted model adds `features` and `zone` to a profiles DataFrame.
     """
     columns = [f"{m}_{measure}" for m in MONTHS for measure in PROFILE_MEASURES]
+    known = profiles.agg(*[F.count(c).alias(c) for c in columns]).first()
+    columns = [c for c in columns if known[c]]
     filled = [f"{c}_f" for c in columns]
     return Pipeline(stages=[
         Imputer(inputCols=columns, outputCols=filled, strategy="mean"),
@@ -48,18 +50,17 @@ def fit_climate_zones(profiles: DataFrame, k: int = 6, seed: int = 11) -> Pipeli
     ]).fit(profiles)
 
 
-def cluster_climates(obs: DataFrame, k: int = 6, seed: int = 11, min_months: int = 6) -> DataFrame:
+def cluster_climates(obs: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     """(station_id, zone, n_months): k-means zones over standardised monthly profiles.
 
-    With fewer profiled stations than k, each station gets a zone of its own
-    kind: k is lowered to the number of stations (counted on the one-row-per-
-    station profile table, never on the readings).
+    There can't be more zones than profiles that differ.  A station without any
+    high, low or rain gets the zone of an average one, a lone station zone 0.
     """
-    profiles = climate_profiles(obs, min_months).persist()
-    n = profiles.count()
-    if n == 0:
+    profiles = climate_profiles(obs).persist()
+    distinct = profiles.drop("station_id", "n_months").distinct().count()
+    if distinct < 2:
         return profiles.select("station_id", F.lit(0).alias("zone"), "n_months")
-    model = fit_climate_zones(profiles, min(k, n), seed)
+    model = fit_climate_zones(profiles, min(k, distinct), seed)
     return model.transform(profiles).select("station_id", F.col("zone").cast("int"), "n_months")
 
 

@@ -250,11 +250,20 @@ def temperature_rain_correlation_of(obs: DataFrame, station_ids: Iterable[str] |
     return correlate(pairs).select("station_id", "n", "numerator", "denominator", "r")
 
 
+def _chosen_stations(spark: SparkSession, tables_dir: str, station_ids: Iterable[str] | None,
+                     terms: Iterable[str], state: str) -> DataFrame:
+    """The stations listed by id, or else those of the city."""
+    if station_ids is None:
+        return city_stations(inputs.stations(spark, tables_dir), terms, state)
+    return spark.createDataFrame([(i,) for i in dict.fromkeys(station_ids)], "station_id string")
+
+
 def temperature_rain_correlation(spark: SparkSession, tables_dir: str, terms: Iterable[str] = CITY_TERMS,
                                  state: str = STATE, start: DateLike = PERIOD_START,
-                                 end: DateLike = PERIOD_END) -> DataFrame:
-    """Correlation of daily high and rainfall at each of the city's stations."""
-    chosen = city_stations(inputs.stations(spark, tables_dir), terms, state)
+                                 end: DateLike = PERIOD_END,
+                                 station_ids: Iterable[str] | None = None) -> DataFrame:
+    """Correlation of daily high and rainfall at each listed station, by default the city's."""
+    chosen = _chosen_stations(spark, tables_dir, station_ids, terms, state)
     return temperature_rain_correlation_of(inputs.observations(spark, tables_dir), chosen, start, end)
 
 
@@ -321,12 +330,23 @@ def temperature_series_table(obs: DataFrame, station_ids: Iterable[str], start:
 
 def station_temperature_series(spark: SparkSession, tables_dir: str, terms: Iterable[str] = CITY_TERMS,
                                state: str = STATE, start: DateLike = PERIOD_START,
-                               end: DateLike = PERIOD_END) -> DataFrame:
-    """Daily highs in Fahrenheit at the city's stations for every day of the year."""
-    chosen = city_stations(inputs.stations(spark, tables_dir), terms, state)
+                               end: DateLike = PERIOD_END,
+                               station_ids: Iterable[str] | None = None) -> DataFrame:
+    """Daily highs in Fahrenheit at the listed stations, by default the city's, for every day of the period."""
+    chosen = _chosen_stations(spark, tables_dir, station_ids, terms, state)
     return temperature_series(inputs.observations(spark, tables_dir), chosen, start, end)
 
 
+def side_by_side_temperatures(spark: SparkSession, tables_dir: str, terms: Iterable[str] = CITY_TERMS,
+                              state: str = STATE, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END,
+                              station_ids: Iterable[str] | None = None) -> DataFrame:
+    """The series of the listed stations, by default the city's, with a column for each station."""
+    chosen = _chosen_stations(spark, tables_dir, station_ids, terms, state)
+    # The stations become columns, so their ids have to be known.
+    ids = sorted(r.station_id for r in chosen.select("station_id").distinct().collect())
+    return temperature_series_table(inputs.observations(spark, tables_dir), ids, start, end)
+
+
 STATION_TEMPERATURE_SERIES_SQL = "WITH " + STATIONS_SQL_CTES + f""",
 chosen AS (SELECT DISTINCT station_id FROM stations WHERE {_CITY_SQL}),
 days AS (

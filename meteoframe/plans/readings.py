@@ -52,23 +52,14 @@ QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, element ORDER BY s
 
 
 def select_readings(spark: SparkSession, tables_dir: str, station_ids: Iterable[str] | None = None,
-                    elements: Iterable[str] | None = (TMAX, PRCP), start: DateLike = PERIOD_START,
-                    end: DateLike = PERIOD_END) -> DataFrame:
-    """Readings of chosen stations and elements within a period, repeats kept.
-
-    Without `station_ids` the featured city's stations are chosen.
-    """
-    obs = inputs.observations(spark, tables_dir)
-    if station_ids is None:
-        station_ids = city_stations(inputs.stations(spark, tables_dir), CITY_TERMS, STATE)
-    return selected(obs, station_ids, elements, start, end).select(*OBSERVATION_COLUMNS)
+                    elements: Iterable[str] | None = None, start: DateLike = None,
+                    end: DateLike = None) -> DataFrame:
+    """Readings of chosen stations and elements within a period, repeats kept; an omitted filter keeps everything."""
+    return selected(inputs.observations(spark, tables_dir), station_ids, elements, start, end).select(*OBSERVATION_COLUMNS)
 
 
-SELECT_READINGS_SQL = "WITH " + STATIONS_SQL_CTES + f"""
-SELECT station_id, obs_date, element, value, m_flag, q_flag, s_flag, obs_time, seq
-FROM observations
-WHERE station_id IN ({_CITY_IDS_SQL}) AND element IN ('TMAX', 'PRCP')
-  AND obs_date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}'"""
+SELECT_READINGS_SQL = """
+SELECT station_id, obs_date, element, value, m_flag, q_flag, s_flag, obs_time, seq FROM observations"""
 
 
 def convert_units_of(obs: DataFrame, unit: str, whole_celsius: bool = False) -> DataFrame:

@@ -55,12 +55,16 @@ def answer(spark: SparkSession, tables_dir: str, name: str, state: str = STATE,
 
 
 def run_questions(spark: SparkSession, tables_dir: str, names: Iterable[str] = QUESTIONS, **params) -> DataFrame:
-    """(question, answer): every answer row of the chosen questions, as JSON text."""
-    parts = [
-        answer(spark, tables_dir, name, **params).select(
-            F.lit(name).alias("question"), F.to_json(F.struct("*")).alias("answer"))
-        for name in names
-    ]
+    """(question, answer): every answer row of the chosen questions, as JSON text with nulls.
+
+    A question without any answer row has one row with a null answer.
+    """
+    def reported(name: str) -> DataFrame:
+        rows = answer(spark, tables_dir, name, **params).select(
+            F.lit(name).alias("question"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("answer"))
+        return spark.createDataFrame([(name,)], "question string").join(rows, "question", "left")
+
+    parts = [reported(name) for name in names]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -76,9 +80,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--start", default=str(PERIOD_START))
     parser.add_argument("--end", default=str(PERIOD_END))
     parser.add_argument("--min-count", type=int, default=FULL_YEAR)
+    parser.add_argument("--output", default=None, help="folder for all answers as JSON lines; without it the first 20 rows are shown")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session("station-questions", master=args.master)
+    if args.output:
+        run_questions(spark, args.tables_dir, args.questions.split(","), state=args.state, terms=args.terms.split(","),
+                      country=args.country, start=args.start, end=args.end, min_count=args.min_count).write.json(args.output)
+        return
     for name in args.questions.split(","):
         print(f"== {name}")
         answer(spark, args.tables_dir, name, args.state, args.terms.split(","), args.country,

@@ -80,9 +80,9 @@ FROM days GROUP BY file_name, year, month"""
 def summary_record_highs_of(summaries: DataFrame) -> DataFrame:
     """Per file and calendar day: record high and low with the first year each was set.
 
-    Each day counts once (its last line), so a repeated day line cannot change a record.
+    Every line counts, also where a day is listed twice.
     """
-    return distinct_days(summaries).groupBy("file_name", "month", "day").agg(
+    return summaries.groupBy("file_name", "month", "day").agg(
         F.max("tmax").alias("record_high"),
         F.min_by("year", F.struct((-F.col("tmax")).alias("neg_tmax"), F.col("year"))).alias("record_high_year"),
         F.min("tmin").alias("record_low"),
@@ -96,11 +96,7 @@ def summary_record_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary_record_highs_of(inputs.daily_summaries(spark, tables_dir))
 
 
-SUMMARY_RECORD_HIGHS_SQL = "WITH " + _SUMMARY_ROWS_SQL + """,
-days AS (
-    SELECT * FROM summary_rows
-    QUALIFY row_number() OVER (PARTITION BY file_name, year, doy ORDER BY line_no DESC) = 1
-)
+SUMMARY_RECORD_HIGHS_SQL = "WITH " + _SUMMARY_ROWS_SQL + """
 SELECT file_name, month, day, max(tmax) AS record_high, arg_min(year, (-tmax, year)) AS record_high_year,
        min(tmin) AS record_low, arg_min(year, (tmin, year)) AS record_low_year, count(DISTINCT year) AS n_years
-FROM days GROUP BY file_name, month, day"""
+FROM summary_rows GROUP BY file_name, month, day"""
