@@ -25,7 +25,7 @@ STATION_LINES = [
     "USC00000004  30.2500  -97.7500  150.0 TX AUSTIN",
     "USC00000005  33.9000 -106.9000 1390.0 NM SAN ANTONIO",
     "IN000000006  20.2500   85.7500   46.0    EAST COAST",
-    "ASN00000007 -25.7500  113.5000   33.8    WEST BAY",
+    "ASN00000007 -31.2000  121.4000  104.5    RED FLAT",
 ]
 
 COUNTRY_LINES = ["AS Australia", "IN India", "US United States"]
@@ -46,7 +46,7 @@ OBS_LINES = [
     "USW00000001,20170105,PRCP,10,,,W,",
     "US100000003,20170102,PRCP,50,,,N,",
     "USC00000005,20170104,TMAX,656,,X,0700",
-    'IN000000006,20170309,PRCP,4361,"a,b",,S,',
+    'IN000000006,20170622,PRCP,2750,"a,b",,S,',
     "ZZ000000009,20170101,TMIN,-40,,,S,",
 ]
 
@@ -114,7 +114,7 @@ def test_extremes(spark, tables):
     # A tie on value and date goes to the smaller station id.
     assert (rain.station_id, rain.obs_date, rain.value) == ("US100000003", D(2017, 1, 2), 50)
     india = one(questions.country_max_rainfall(spark, tables, "India"))
-    assert (india.station_id, india.obs_date, india.value) == ("IN000000006", D(2017, 3, 9), 4361)
+    assert (india.station_id, india.obs_date, india.value) == ("IN000000006", D(2017, 6, 22), 2750)
     assert questions.country_max_rainfall(spark, tables, "Atlantis").count() == 0
 
 
