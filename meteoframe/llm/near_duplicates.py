@@ -7,8 +7,11 @@ the threshold (BayesLSH, Satuluri and Parthasarathy, 2012); the pairs left are
 verified on their full sets.
 
 Large groups don't need all their pairs.  First each class of a band is compared
-with the smallest one there, which joins most groups.  Then only classes that
-share a band and still lie in different groups are compared with each other.
+with the smallest one there, its hub, which joins most groups.  Then classes that
+share a hub and still lie in different groups may be linked with each other.  What
+two of them have in common lies either in the hub too, and its size is bounded by
+what each shares with the hub, or beside it.  So only those are compared that share
+a shingle beside the hub, or share so much with the hub that they need none.
 """
 
 from __future__ import annotations
@@ -103,6 +106,20 @@ def likely(a: np.ndarray, b: np.ndarray, similarity: float, miss: float) -> np.n
     return alive
 
 
+def _sets(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+    """The shingle sets of the texts `text_a` and `text_b` by their ids `a` and `b`."""
+    own = dict(zip(batch.column("a").to_pylist() + batch.column("b").to_pylist(), texts_of(batch, "text_a") + texts_of(batch, "text_b")))
+    hashes, sizes = shingle_sets(list(own.values()))
+    return dict(zip(own, np.split(hashes, np.cumsum(sizes)[:-1])))
+
+
+def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with a column of each side's row in `values`."""
+    for end in ("a", "b"):
+        pairs = pairs.join(values.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+    return pairs.select("a", "b", f"{column}_a", f"{column}_b")
+
+
 def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, percent: int, miss: float, name: str) -> DataFrame:
     """The pairs (a, b) whose sets are similar: first by signature, then exactly."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,23 +131,58 @@ def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, percent: i
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text_a"):
-            a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
-            own = dict(zip(a + b, texts_of(batch, "text_a") + texts_of(batch, "text_b")))
-            hashes, sizes = shingle_sets(list(own.values()))
-            sets = dict(zip(own, np.split(hashes, np.cumsum(sizes)[:-1])))
+            a, b, sets = batch.column("a").to_pylist(), batch.column("b").to_pylist(), _sets(batch)
             common = [len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in zip(a, b)]
             similar = [100 * n >= percent * (len(sets[x]) + len(sets[y]) - n) for n, x, y in zip(common, a, b)]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    side = lambda df, column, end: df.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}"))
-    near = (pairs.join(side(signatures, "signature", "a"), "a").join(side(signatures, "signature", "b"), "b")
-            .select("a", "b", "signature_a", "signature_b").mapInArrow(compared, "a long, b long"))
-    near = stored(near, f"{name}-candidates")
-    exact = (near.join(side(texts, "text", "a"), "a").join(side(texts, "text", "b"), "b")
-             .select("a", "b", "text_a", "text_b").mapInArrow(verified, "a long, b long"))
+    near = stored(_with_both(pairs, signatures, "signature").mapInArrow(compared, "a long, b long"), f"{name}-candidates")
+    exact = _with_both(near, texts, "text").mapInArrow(verified, "a long, b long")
     return stored(exact, f"{name}-links")
 
 
+def _pairs_around_hubs(around: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of texts around the same hub that may be linked though their groups differ.
+
+    `around` has `hub`, `id`, the text's `group` and `apart`, whether that isn't the
+    hub's group.  No pair that is similar enough is left out.  A set of n shingles
+    needs percent * n of them in common with a partner.  Those that the hub can't
+    provide stand beside it, and of these all but the last few, in the order of
+    their hashes, must hold one that the partner has too (prefix filtering).
+    """
+    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text_a"):
+            hubs, ids, sets = batch.column("a").to_pylist(), batch.column("b").to_pylist(), _sets(batch)
+            rest = [np.setdiff1d(sets[x], sets[hub], assume_unique=True) for hub, x in zip(hubs, ids)]
+            sizes = [len(sets[x]) for x in ids]
+            common = [n - len(r) for n, r in zip(sizes, rest)]
+            needed = [max(-(-percent * n // 100) - c, 1) for n, c in zip(sizes, common)]
+            yield pa.record_batch({"hub": batch.column("a"), "id": batch.column("b"), "size": pa.array(sizes, pa.int64()), "common": pa.array(common, pa.int64()),
+                                   "beside": pa.array([r[:max(len(r) - n + 1, 0)].view(np.int64) for r, n in zip(rest, needed)], pa.list_(pa.int64()))})
+
+    shared = _with_both(around.select(F.col("hub").alias("a"), F.col("id").alias("b")), texts, "text").mapInArrow(
+        beside, "hub long, id long, size long, common long, beside array<long>")
+    shared = stored(around.join(shared, ["hub", "id"]), "around-hubs")
+
+    def met(rows: DataFrame, partners: DataFrame, on: list[str], *conditions: str) -> DataFrame:
+        renamed = partners.select(*on, *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "apart", "size", "common")])
+        # Two texts apart meet twice, once is enough.
+        both = rows.where("apart").join(renamed, on).where("group != other_group AND (NOT other_apart OR other_id < id)")
+        for condition in conditions:
+            both = both.where(condition)
+        return both.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+
+    by_shingle = shared.withColumn("shingle", F.explode("beside"))
+    # Without a shingle beside the hub, a partner's size is limited; sizes within 2% are looked up together.
+    step = lambda size: F.floor(F.log(size) / math.log(1.02)).cast("int")
+    enough = shared.where(F.col("common") * 100 >= F.col("size") * percent)
+    largest = F.col("common") * ((100 + percent) / percent) - F.col("size")
+    reach = enough.withColumn("step", F.explode(F.sequence(step(F.col("size") * (percent / 100)) - 1, step(largest) + 1)))
+    fits = f"{100 + percent} * least(common, other_common) >= {percent} * (size + other_size)"
+    return met(by_shingle, by_shingle, ["hub", "shingle"]).union(
+        met(reach, enough.withColumn("step", step(F.col("size"))), ["hub", "step"], fits)).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75,
                           miss: float = 1e-4) -> DataFrame:
     """The group of every text: `key`, `n_shingles` and `component_id`, the smallest key in its group.
@@ -160,18 +212,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = _links(stars, signatures, texts, percent, miss, "stars")
     groups = stored(connected_components(links), "star-groups")
 
-    grouped = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .select("band", "id", "first", F.coalesce("component", "id").alias("group")))
-    home = grouped.where("id = first").select("band", F.col("group").alias("home"))
-    open_bands = stored(grouped.join(home, "band"), "open-bands")
-    apart = open_bands.where("group != home")
-    others = (open_bands.join(apart.select("band").distinct(), "band", "left_semi")
-              .select("band", F.col("id").alias("other"), F.col("group").alias("other_group"), F.col("home").alias("other_home")))
-    # A pair of two members apart comes up twice, once is enough; all have been compared with the first.
-    rest = (apart.join(others, "band").where("group != other_group AND other != first AND (other_group = other_home OR other < id)")
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    late = _links(rest, signatures, texts, percent, miss, "rest")
     group_of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+    placed = stars.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").select(
+        F.col("a").alias("hub"), F.col("b").alias("id"), F.coalesce("group_b", "b").alias("group"),
+        (F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).alias("apart"))
+    placed = stored(placed, "hub-members")
+    around = placed.join(placed.where("apart").select("hub").distinct(), "hub", "left_semi")
+    rest = _pairs_around_hubs(around, texts, percent)
+    late = _links(rest, signatures, texts, percent, miss, "rest")
     merged = connected_components(late.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").select(
         F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))
 

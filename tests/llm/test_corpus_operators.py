@@ -99,7 +99,7 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert any(v[1] for v in expected.values())
 
 
-def test_near_duplicates_equal_brute_force(docs, texts):
+def groups_by_brute_force(texts):
     sets, group = {}, {i: i for i, _ in texts}
     for i, t in texts:
         words = WORDS.findall((t or "").encode().lower().decode())
@@ -110,8 +110,30 @@ def test_near_duplicates_equal_brute_force(docs, texts):
             if a < b and sets[a] and sets[b] and 100 * common >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert got == {i: (len(sets[i]), group[i]) for i in sets}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def groups_found(docs):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+
+
+def test_near_duplicates_equal_brute_force(docs, texts):
+    assert groups_found(docs) == groups_by_brute_force(texts)
+
+
+def test_copies_around_the_threshold_equal_brute_force(spark):
+    rng = random.Random(11)
+    original = [f"w{rng.randrange(500)}" for _ in range(90)]
+    texts = [" ".join(original)]
+    for _ in range(160):  # made-up copies of the original and of its copies, changed, cut or lengthened
+        copy = (original if rng.random() < 0.6 else rng.choice(texts).split())[rng.choice([0, 0, 0, 12]):]
+        for _ in range(rng.randint(1, 5)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(500)}"
+        texts.append(" ".join(copy + [f"y{rng.randrange(500)}" for _ in range(rng.choice([0, 0, 9]))]))
+    texts = list(enumerate(texts))
+    expected = groups_by_brute_force(texts)
+    assert 5 < len({component for _, component in expected.values()}) < 150
+    assert groups_found(spark.createDataFrame(texts, "doc_id long, text string")) == expected
 
 
 def test_signature_batches_keep_similar_sets():
