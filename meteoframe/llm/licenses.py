@@ -70,9 +70,10 @@ def find_licenses(docs: DataFrame, licenses: DataFrame, key: str = "doc_id", tex
     that found it.  Null, empty and shorter texts hold no notice.  Rows that share
     a key count as one text with the best match of each licence.
     """
-    # The notices are an argument of known, small size, whatever the corpus holds.
+    # The notices are an argument, small whatever the corpus holds.  In one file their windows
+    # take little space, so Spark broadcasts them unless there are very many notices.
     index = stored(_banded(licenses.select("license", "notice", "shingles")).select(
-        "license", "notice", F.col("shingles").alias("wanted"), "band", "minhash").distinct(), "license-bands")
+        "license", "notice", F.col("shingles").alias("wanted"), "band", "minhash").distinct().coalesce(1), "license-bands")
     known = licenses.select(F.explode("shingles").alias("h")).agg(F.collect_set("h")).first()[0]
     suspects = (docs.select(F.col(key).alias("_key"), _shingles(F.col(text)).alias("shingles"))
                 .where(F.arrays_overlap("shingles", F.lit(known).cast("array<bigint>"))))
