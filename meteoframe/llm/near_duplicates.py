@@ -7,11 +7,12 @@ the threshold (BayesLSH, Satuluri and Parthasarathy, 2012); the pairs left are
 verified on their full sets.
 
 Large groups don't need all their pairs.  First each class of a band is compared
-with the smallest one there, its hub, which joins most groups.  Then classes that
-share a hub and still lie in different groups may be linked with each other.  What
-two of them have in common lies either in the hub too, and its size is bounded by
-what each shares with the hub, or beside it.  So only those are compared that share
-a shingle beside the hub, or share so much with the hub that they need none.
+with the most central one there, its hub, which joins most groups.  Then classes
+that share a band and still lie in different groups may be linked with each other.
+What two of them have in common lies either in a third text too, and its size is
+bounded by what each shares with that text, or beside it.  The most central text of
+the hub's group serves for that.  So only those are compared that share a shingle
+beside it, or share so much with it that they need none.
 """
 
 from __future__ import annotations
@@ -202,22 +203,28 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     one_each = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
     bands = one_each.select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(bands.join(shared, "band"), "band-members")
+    # The more company a text has in its bands, the more central it is; the most central one comes first.
+    ranked = stored(members.groupBy("id").agg((-F.sum("n")).alias("rank")), "centrality")
+    central = lambda id: F.min(F.struct("rank", F.col(id).alias("id")))["id"]
+    hubs = stored(members.join(ranked, "id").groupBy("band").agg(central("id").alias("hub")), "hubs")
     involved = members.select("id").distinct()
     signatures = stored(one_each.select("id", "signature").join(involved, "id", "left_semi"), "candidate-signatures")
     texts = stored(rows.withColumnRenamed(key, "id").join(involved, "id", "left_semi"), "candidate-texts")
 
-    stars = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    stars = stored(members.join(hubs, "band").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "stars")
     links = _links(stars, signatures, texts, percent, miss, "stars")
     groups = stored(connected_components(links), "star-groups")
 
     group_of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    placed = stars.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").select(
-        F.col("a").alias("hub"), F.col("b").alias("id"), F.coalesce("group_b", "b").alias("group"),
-        (F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).alias("apart"))
-    placed = stored(placed, "hub-members")
-    around = placed.join(placed.where("apart").select("hub").distinct(), "hub", "left_semi")
+    centres = stored(groups.join(ranked.withColumnRenamed("id", "node"), "node").groupBy("component").agg(central("node").alias("centre")), "centres")
+    placed = stored(stars.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+                    .join(centres.withColumnRenamed("component", "group_a"), "group_a", "left")
+                    .select(F.coalesce("centre", "a").alias("hub"), F.col("b").alias("id"), F.coalesce("group_b", "b").alias("group"),
+                            (F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).alias("apart")).distinct(), "group-members")
+    open_hubs = stored(placed.where("apart").select("hub").distinct(), "open-hubs")
+    around = stored(placed.join(open_hubs, "hub", "left_semi"), "around-open-hubs")
     rest = _pairs_around_hubs(around, texts, percent)
     late = _links(rest, signatures, texts, percent, miss, "rest")
     merged = connected_components(late.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").select(
