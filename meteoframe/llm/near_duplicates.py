@@ -149,7 +149,9 @@ def _pairs_around_hubs(around: DataFrame, texts: DataFrame, percent: int) -> Dat
     hub's group.  No pair that is similar enough is left out.  A set of n shingles
     needs percent * n of them in common with a partner.  Those that the hub can't
     provide stand beside it, and of these all but the last few, in the order of
-    their hashes, must hold one that the partner has too (prefix filtering).
+    their hashes, must hold one that the partner has too (prefix filtering).  From the
+    first one that both have, enough must be left on either side (positional filtering,
+    Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
     """
     def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text_a"):
@@ -165,23 +167,23 @@ def _pairs_around_hubs(around: DataFrame, texts: DataFrame, percent: int) -> Dat
         beside, "hub long, id long, size long, common long, beside array<long>")
     shared = stored(around.join(shared, ["hub", "id"]), "around-hubs")
 
-    def met(rows: DataFrame, partners: DataFrame, on: list[str], *conditions: str) -> DataFrame:
-        renamed = partners.select(*on, *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "apart", "size", "common")])
+    def met(rows: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:
+        renamed = partners.select(*on, *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "apart", "size", "common", "left")])
         # Two texts apart meet twice, once is enough.
-        both = rows.where("apart").join(renamed, on).where("group != other_group AND (NOT other_apart OR other_id < id)")
-        for condition in conditions:
-            both = both.where(condition)
-        return both.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+        once = "group != other_group AND (NOT other_apart OR other_id < id)"
+        fits = f"{100 + percent} * (least(common, other_common) + least(left, other_left)) >= {percent} * (size + other_size)"
+        return rows.where("apart").join(renamed, on).where(f"{once} AND {fits}").select(
+            F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
 
-    by_shingle = shared.withColumn("shingle", F.explode("beside"))
+    # `left` counts the shingles beside the hub from this one on.
+    by_shingle = shared.select("*", F.posexplode("beside").alias("place", "shingle")).withColumn("left", F.expr("size - common - place"))
     # Without a shingle beside the hub, a partner's size is limited; sizes within 2% are looked up together.
     step = lambda size: F.floor(F.log(size) / math.log(1.02)).cast("int")
-    enough = shared.where(F.col("common") * 100 >= F.col("size") * percent)
+    enough = shared.where(F.col("common") * 100 >= F.col("size") * percent).withColumn("left", F.lit(0))
     largest = F.col("common") * ((100 + percent) / percent) - F.col("size")
     reach = enough.withColumn("step", F.explode(F.sequence(step(F.col("size") * (percent / 100)) - 1, step(largest) + 1)))
-    fits = f"{100 + percent} * least(common, other_common) >= {percent} * (size + other_size)"
     return met(by_shingle, by_shingle, ["hub", "shingle"]).union(
-        met(reach, enough.withColumn("step", step(F.col("size"))), ["hub", "step"], fits)).distinct()
+        met(reach, enough.withColumn("step", step(F.col("size"))), ["hub", "step"])).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75,
