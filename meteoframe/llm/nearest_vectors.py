@@ -4,7 +4,8 @@ After SPANN (Chen et al., 2021): vectors are clustered into lists of like size;
 vector near the border of several lists is put into each of them; and a query
 reads only lists whose centroid is hardly farther than the nearest one.  The
 centroids are few enough for the memory of every task, where a graph of
-neighbouring centroids finds the near ones.  The lists are Spark's groups.
+neighbouring centroids finds the near ones of each vector.  A query reads many
+lists, so it is compared with every centroid.  The lists are Spark's groups.
 
 Inner products become distances by one more dimension: it brings all vectors to
 the same length, and the query has zero there.
@@ -12,6 +13,7 @@ the same length, and the query has zero there.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +29,10 @@ LIST_SIZE = 128
 SAMPLE, MAX_LISTS = 40_000, 8_192
 #: A vector joins lists up to this much farther than its nearest, a query reads them.
 JOIN_RATIO, READ_RATIO = 1.1, 1.7
-MAX_COPIES, MAX_READ = 4, 32
+MAX_COPIES = 4
+#: A query reads at most this share of all lists, or MIN_READ lists if that is more.
+#: With many dimensions the neighbours lie in a share of the lists, not in a fixed number.
+READ_SHARE, MIN_READ = 3 / 16, 32
 _ROWS = 1_024
 
 
@@ -58,7 +63,7 @@ class CentroidGraph:
         self.links = np.zeros((n, min(links, n)), dtype=np.int64)
         for i in range(0, n, _ROWS):
             self.links[i:i + _ROWS] = np.argsort(self._distances(self.centroids[i:i + _ROWS], np.arange(n)[None]), axis=1)[:, :links]
-        self.entries = np.linspace(0, n - 1, min(n, 2 * MAX_READ)).astype(np.int64)
+        self.entries = np.linspace(0, n - 1, min(n, 2 * MIN_READ)).astype(np.int64)
 
     def _distances(self, vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
         if len(ids) == 1:
@@ -93,6 +98,12 @@ class CentroidGraph:
             found, distances = np.take_along_axis(found, by_id, 1), np.take_along_axis(distances, by_id, 1)
             distances[:, 1:][found[:, 1:] == found[:, :-1]] = np.inf
 
+    def nearest_of_all(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and distances of exactly the k nearest centroids of each vector, nearest first."""
+        distances = self._distances(vectors.astype(np.float32), np.arange(len(self.centroids))[None])
+        ids = np.argsort(distances, axis=1, kind="stable")[:, :k]
+        return ids, np.sqrt(np.take_along_axis(distances, ids, 1))
+
 
 def usable(vector: Column) -> Column:
     """Neither null nor zero, and without null, infinite or undefined components."""
@@ -128,13 +139,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
         return np.column_stack([v, rest])
 
     graph = CentroidGraph(balanced_centroids(lifted(sample), min(-(-n // LIST_SIZE), MAX_LISTS)))
+    most_read = max(MIN_READ, math.ceil(READ_SHARE * len(graph.centroids)))
 
     def in_lists(ratio: float, most: int, query: bool) -> object:
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(0, batch.num_rows, _ROWS):
                     part = batch.slice(i, _ROWS)
-                    lists, distances = graph.nearest(lifted(_matrix(part.column("v")), query), most)
+                    lists, distances = (graph.nearest_of_all if query else graph.nearest)(lifted(_matrix(part.column("v")), query), most)
                     if query:
                         # All vectors have one length, so a query is compared by how much it exceeds the least distance there can be.
                         q = np.sqrt((_matrix(part.column("v")) ** 2).sum(axis=1))[:, None]
@@ -149,7 +161,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
     # A list that outgrew the others, by copies of one vector say, is read in parts.
     parts = stored(postings.groupBy("list").agg(F.ceil(F.count("*") / (8 * LIST_SIZE)).cast("int").alias("parts")), "list-parts")
     split = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
-    reads = (asked.mapInArrow(in_lists(READ_RATIO, MAX_READ, True), kind).join(parts, "list")
+    reads = (asked.mapInArrow(in_lists(READ_RATIO, most_read, True), kind).join(parts, "list")
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
 
     def best(queries: pa.Table, members: pa.Table) -> pa.Table:

@@ -188,6 +188,17 @@ def test_nearest_vectors_find_the_true_ones(spark):
     assert ties and ties == list(range(201, 201 + len(ties)))
 
 
+def test_nearest_vectors_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "LIST_SIZE", 8)
+    v = np.random.default_rng(4).normal(size=(4000, 24))
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    rows = nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 40 = 0"), k=10).collect()
+    scores = v @ v[::40].T
+    scores[np.arange(0, 4000, 40), np.arange(100)] = -np.inf
+    true = {(40 * q, int(i)) for q in range(100) for i in np.argsort(-scores[:, q])[:10]}
+    assert len(true & {(r.query_id, r.vec_id) for r in rows}) / len(true) >= 0.9
+
+
 def test_urls_get_the_longest_rule(spark):
     urls = {"https://A.Example.NET/de/1?q": ("a.example.net", "/de/1", "net/", "block"), "http://example.net/en/x#t": ("example.net", "/en/x", "example.net/en/", "allow"),
             "http://notexample.com/de/": ("notexample.com", "/de/", None, "allow"), "http://x.example.com/de/": ("x.example.com", "/de/", "example.com/de/", "block"),
