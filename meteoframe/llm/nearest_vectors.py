@@ -33,6 +33,8 @@ MAX_COPIES = 4
 #: A query reads at most this share of all lists, or MIN_READ lists if that is more.
 #: With many dimensions the neighbours lie in a share of the lists, not in a fixed number.
 READ_SHARE, MIN_READ = 3 / 16, 32
+#: About the most members and queries of a list that are compared in one group.
+GROUP_MEMBERS, GROUP_QUERIES = 8 * LIST_SIZE, 4_096
 _ROWS = 1_024
 
 
@@ -115,6 +117,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def in_groups(postings: DataFrame, reads: DataFrame, name: str = "list-parts") -> tuple[DataFrame, DataFrame]:
+    """Both with `part` and `query_part`, so that each member and query of a list meet in one group.
+
+    A list that outgrew the others, by copies of one vector say, has many members
+    and many queries, so both are split.  Lists that no query reads are left out.
+    """
+    counted = lambda df, most, parts: df.groupBy("list").agg(F.ceil(F.count("*") / most).cast("int").alias(parts))
+    parts = stored(counted(postings, GROUP_MEMBERS, "parts").join(counted(reads, GROUP_QUERIES, "query_parts"), "list"), name)
+    one = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    return (postings.join(parts, "list").select("list", one("parts").alias("part"), each("query_parts").alias("query_part"), "id", "v"),
+            reads.join(parts, "list").select("list", each("parts").alias("part"), one("query_parts").alias("query_part"), "id", "v"))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each query its `k` nearest of all vectors found: `query_id`, `rank`, `key` and `score`.
 
@@ -158,30 +174,28 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
 
     kind = "list int, id long, v array<double>"
     postings = stored(rows.mapInArrow(in_lists(JOIN_RATIO, MAX_COPIES, False), kind), "posting-lists")
-    # A list that outgrew the others, by copies of one vector say, is read in parts.
-    parts = stored(postings.groupBy("list").agg(F.ceil(F.count("*") / (8 * LIST_SIZE)).cast("int").alias("parts")), "list-parts")
-    split = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
-    reads = (asked.mapInArrow(in_lists(READ_RATIO, most_read, True), kind).join(parts, "list")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+    members, reads = in_groups(postings, asked.mapInArrow(in_lists(READ_RATIO, most_read, True), kind))
 
     def best(queries: pa.Table, members: pa.Table) -> pa.Table:
         found = {"query_id": [], "id": [], "score": []}
         if queries.num_rows and members.num_rows:
             members = members.sort_by("id").combine_chunks()
             ids, v = members.column("id").to_numpy(), _matrix(members.column("v").combine_chunks())
-            q = _matrix(queries.column("v").combine_chunks())
-            scores = np.zeros((len(q), len(v)))
-            for d in range(v.shape[1]):  # in one order for every pair, so that equal vectors have equal scores
-                scores += q[:, d, None] * v[None, :, d]
-            for query, own in zip(queries.column("id").to_pylist(), scores):
-                top = np.argsort(-own, kind="stable")[:k + 1]
-                top = top[ids[top] != query][:k]
-                found["query_id"] += [query] * len(top)
-                found["id"] += ids[top].tolist()
-                found["score"] += own[top].tolist()
+            q, asking = _matrix(queries.column("v").combine_chunks()), queries.column("id").to_pylist()
+            for i in range(0, len(q), 128):
+                some = q[i:i + 128]
+                scores = np.zeros((len(some), len(v)))
+                for d in range(v.shape[1]):  # in one order for every pair, so that equal vectors have equal scores
+                    scores += some[:, d, None] * v[None, :, d]
+                for query, own in zip(asking[i:i + 128], scores):
+                    top = np.argsort(-own, kind="stable")[:k + 1]
+                    top = top[ids[top] != query][:k]
+                    found["query_id"] += [query] * len(top)
+                    found["id"] += ids[top].tolist()
+                    found["score"] += own[top].tolist()
         return pa.table(found, pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
 
-    found = reads.groupBy("list", "part").cogroup(split.groupBy("list", "part")).applyInArrow(best, "query_id long, id long, score double")
+    found = reads.groupBy("list", "part", "query_part").cogroup(members.groupBy("list", "part", "query_part")).applyInArrow(best, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
     return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

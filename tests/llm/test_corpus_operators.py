@@ -199,6 +199,16 @@ def test_nearest_vectors_are_found_among_many_lists(spark, monkeypatch):
     assert len(true & {(r.query_id, r.vec_id) for r in rows}) / len(true) >= 0.9
 
 
+def test_crowded_lists_are_split_by_members_and_queries(spark):
+    rows = lambda n, least: spark.range(n).selectExpr("if(id % 10 = 0, 1, 0) AS list", f"id + {least} AS id", "array(1D) AS v")
+    members, reads = nearest_vectors.in_groups(rows(3000, 0), rows(12_000, 5000), "test-parts")
+    group = ["list", "part", "query_part"]
+    sizes = members.groupBy(group).count().join(reads.groupBy(group).agg(F.count("*").alias("queries")), group).collect()
+    assert max(r["count"] for r in sizes) < 1.2 * nearest_vectors.GROUP_MEMBERS
+    assert max(r.queries for r in sizes) < 1.2 * nearest_vectors.GROUP_QUERIES
+    assert sum(r["count"] * r.queries for r in sizes) == 2700 * 10_800 + 300 * 1200
+
+
 def test_urls_get_the_longest_rule(spark):
     urls = {"https://A.Example.NET/de/1?q": ("a.example.net", "/de/1", "net/", "block"), "http://example.net/en/x#t": ("example.net", "/en/x", "example.net/en/", "allow"),
             "http://notexample.com/de/": ("notexample.com", "/de/", None, "allow"), "http://x.example.com/de/": ("x.example.com", "/de/", "example.com/de/", "block"),
