@@ -31,17 +31,19 @@ from meteoframe.llm.storage import stored
 
 _WORD = re.compile(r"\w+")
 BLOCK = 64
+#: Stems differ in length: a short one is shared with other words, a long one leaves out inflected forms.
+PREFIXES = range(4, 10)
 
 
 def terms_of(text: str, heads: set[str] | None = None) -> set[str]:
-    """The words of a text in lower case, and their first 4 and 5 letters.
+    """The words of a text in lower case, and their first 4 to 9 letters.
 
     With `heads`, only words that start with one of these four letters count.
     """
     words = set(_WORD.findall(text.lower()))
     if heads is not None:
         words = {w for w in words if w[:4] in heads}
-    return words | {w[:n] + "*" for n in (4, 5) for w in words if len(w) >= n}
+    return words | {w[:n] + "*" for n in PREFIXES for w in words if len(w) >= n}
 
 
 def _heads(terms: Iterable[str]) -> set[str]:
@@ -113,16 +115,16 @@ class Examples:
 
 
 def fit_examples(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                 max_examples: int = 12_000, max_terms: int = 1_000,
-                 min_strength: float = 12.0) -> Examples:
+                 max_examples: int = 12_000, max_terms: int = 10_000,
+                 min_strength: float = 8.0, min_share: float = 0.9) -> Examples:
     """Choose terms and build the index from a sample of labelled rows.
 
     The sample has the `max_examples` rows of smallest key hash, or all if there
     are fewer.  Near copies among them count once: a text that was copied a
     thousand times would otherwise make all its words look telling.  A term is
-    kept if most examples with it have the label and chance explains that with a
-    likelihood of e^-min_strength at most, which no term of a corpus reaches by luck;
-    the strongest come first.  Rows without a label are ignored.  Unless there are
+    kept if more than `min_share` of the examples with it have the label and chance
+    explains that with a likelihood of e^-min_strength at most, which hardly a term
+    reaches by luck; the strongest come first.  Rows without a label are ignored.  Unless there are
     examples with and without the label, every score is 0.5.
     """
     rows = labelled.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, text, F.col(label).cast("int").alias(label))
@@ -154,7 +156,7 @@ def fit_examples(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
     share = F.col("toxic") / F.col("n")
     divergence = share * F.log(share / rate) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
     terms = (examples.mapInArrow(counted, "term string, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-             .withColumn("strength", F.col("n") * divergence).where((share > 0.5) & (F.col("strength") >= min_strength))
+             .withColumn("strength", F.col("n") * divergence).where((share > min_share) & (F.col("strength") >= min_strength))
              .orderBy(F.col("strength").desc(), "term").limit(max_terms).toPandas())
     idf = {t: math.log(1 + n / c) for t, c in zip(terms["term"], terms["n"])}
     heads = _heads(idf)

@@ -272,6 +272,20 @@ def test_toxicity_learns_words_and_stems(spark):
     assert {r.score for r in toxicity.score_toxicity(labelled.limit(5), nothing).collect()} == {0.5}
 
 
+def test_toxicity_learns_long_stems_that_start_like_clean_words(spark):
+    rng = random.Random(2)
+    ending = lambda: "".join(rng.choices("abcdefgh", k=4))
+    def text(toxic: bool) -> str:
+        words = [f"w{rng.randint(0, 300)}" for _ in range(40)]
+        # Made-up words: the insults share five letters with harmless words, and hardly one occurs twice.
+        return " ".join(words + [f"grumbolich{ending()}"] * toxic + [f"grumb{ending()}"] * (rng.random() < 0.15))
+    rows = [(i, text(i % 5 == 0), int(i % 5 == 0)) for i in range(600)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    examples = toxicity.fit_examples(labelled.where("doc_id < 400"))
+    scored = toxicity.score_toxicity(labelled.where("doc_id >= 400"), examples).collect()
+    assert all((r.score >= 0.7) == bool(r.toxic) for r in scored)
+
+
 def test_running_totals_and_neighbours(spark):
     rows = spark.range(500).selectExpr("id * 3 AS id", "if(id < 400, 'big', 'small') AS g", "id % 7 AS n")
     got = {r.id: r.total for r in with_running_total(rows, ["g"], ["id"], "n", "total").collect()}
