@@ -245,6 +245,22 @@ def test_licenses_are_found_with_small_changes(spark):
     assert {(r.doc_id, r.license) for r in found.collect()} == {(1, "MIT"), (2, "GPL-3.0"), (7, "GPL-3.0")}
 
 
+def test_related_licenses_are_told_apart(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+              "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = {license: notice for license, notice, _ in licenses.NOTICES if license.startswith("BSD")}
+    texts = {header.format("program", "", "2"): "GPL-2.0", header.format("program", "", "3"): "GPL-3.0", header.format("program", "", "1"): None,
+             header.format("library", "Lesser ", "2.1"): "LGPL-2.1", header.format("library", "Lesser ", "3"): "LGPL-3.0",
+             header.format("program", "Affero ", "3"): "AGPL-3.0", "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+             bsd["BSD-2-Clause"]: "BSD-2-Clause", bsd["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor"): "BSD-3-Clause",
+             "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0"}
+    texts |= {notice: license for license, notice, _ in licenses.NOTICES}
+    docs = spark.createDataFrame([(i, f"Some words before it. {t}. And some words after it.") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = licenses.find_licenses(docs, licenses.notices(spark, licenses.NOTICES)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, x) for i, x in enumerate(texts.values()) if x]
+
+
 def test_fingerprints_see_order_and_edits(spark):
     words = [f"w{i}" for i in range(300)]
     rows = {"same": words, "edited": words[:150] + ["new"] + words[151:], "half": words[:150] + [f"v{i}" for i in range(150)],
