@@ -35,15 +35,25 @@ BLOCK = 64
 PREFIXES = range(4, 10)
 
 
-def terms_of(text: str, heads: set[str] | None = None) -> set[str]:
-    """The words of a text in lower case, and their first 4 to 9 letters.
+def terms_of(text: str, heads: set[str] | None = None) -> Counter[str]:
+    """How often a text has each word, in lower case, and each word's first 4 to 9 letters.
 
     With `heads`, only words that start with one of these four letters count.
     """
-    words = set(_WORD.findall(text.lower()))
+    words = Counter(_WORD.findall(text.lower()))
     if heads is not None:
-        words = {w for w in words if w[:4] in heads}
-    return words | {w[:n] + "*" for n in PREFIXES for w in words if len(w) >= n}
+        words = Counter({w: c for w, c in words.items() if w[:4] in heads})
+    terms = words.copy()
+    for w, c in words.items():
+        for n in PREFIXES:
+            if len(w) >= n:
+                terms[w[:n] + "*"] += c
+    return terms
+
+
+def _weight(count: int, idf: float) -> float:
+    """TF-IDF with the logarithm of the frequency, so that one word said over and over doesn't hide the others."""
+    return (1 + math.log(count)) * idf
 
 
 def _heads(terms: Iterable[str]) -> set[str]:
@@ -64,16 +74,18 @@ class Examples:
 
     @classmethod
     def build(cls, idf: dict[str, float], keys: list, toxic: list[int], terms: list[list[str]]) -> "Examples":
+        """`terms` has a term as often as the example has it."""
         numbered = {t: (i, w) for i, (t, w) in enumerate(idf.items())}
-        rows = [(k, y, ts) for k, y, ts in zip(keys, toxic, terms) if ts]
+        rows = [(k, y, Counter(ts)) for k, y, ts in zip(keys, toxic, terms) if ts]
         rows.sort(key=lambda r: (max(r[2], key=lambda t: (idf[t], t)), r[0]))  # alike examples share a block
         none = [y for y, ts in zip(toxic, terms) if not ts]
         found: list[tuple[list, list]] = [([], []) for _ in idf]
         for e, (_, _, ts) in enumerate(rows):
-            norm = math.sqrt(sum(idf[t] ** 2 for t in ts))
-            for t in ts:
+            weights = {t: _weight(c, idf[t]) for t, c in ts.items()}
+            norm = math.sqrt(sum(w ** 2 for w in weights.values()))
+            for t, w in weights.items():
                 found[numbered[t][0]][0].append(e)
-                found[numbered[t][0]][1].append(idf[t] / norm)
+                found[numbered[t][0]][1].append(w / norm)
         postings = [(np.array(e, dtype=np.int32), np.array(w)) for e, w in found]
         block_max = np.zeros((len(idf), -(-len(rows) // BLOCK) or 1))
         for t, (e, w) in enumerate(postings):
@@ -81,9 +93,9 @@ class Examples:
         return cls(numbered, _heads(idf), np.array([r[0] for r in rows], dtype=np.int64), np.array([r[1] for r in rows], dtype=float),
                    postings, block_max, (sum(none) + 0.5) / (len(none) + 1))
 
-    def nearest(self, terms: set[str], k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: Counter[str], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of largest cosine, ties to the earlier one, and their cosines."""
-        known = [self.idf[t] for t in terms & self.idf.keys()]
+        known = [(self.idf[t][0], _weight(terms[t], self.idf[t][1])) for t in terms.keys() & self.idf.keys()]
         if not known or not len(self.keys):
             return np.zeros(0, dtype=int), np.zeros(0)
         known.sort()  # equal texts add up in one order
@@ -108,7 +120,7 @@ class Examples:
             best, cosines = best[keep], cosines[keep]
         return best, cosines
 
-    def score(self, terms: set[str], k: int, prior: float) -> tuple[float, list[int]]:
+    def score(self, terms: Counter[str], k: int, prior: float) -> tuple[float, list[int]]:
         best, cosines = self.nearest(terms, k)
         vote = (cosines @ self.toxic[best] + prior * self.rate) / (cosines.sum() + prior)
         return float(min(max(vote, 0.0), 1.0)), self.keys[best].tolist()
@@ -143,9 +155,9 @@ def fit_examples(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
             every, toxic = Counter(), Counter()
             for t, y in zip(texts_of(batch, text), batch.column(label).to_pylist()):
                 found = terms_of(t)
-                every.update(found)
+                every.update(found.keys())
                 if y:
-                    toxic.update(found)
+                    toxic.update(found.keys())
             yield pa.record_batch({"term": pa.array(every, pa.string()), "n": pa.array(every.values(), pa.int64()),
                                    "toxic": pa.array([toxic[t] for t in every], pa.int64())})
 
@@ -163,7 +175,7 @@ def fit_examples(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
 
     def known_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text):
-            found = [sorted(terms_of(t, heads) & idf.keys()) for t in texts_of(batch, text)]
+            found = [sorted(w for w in terms_of(t, heads).elements() if w in idf) for t in texts_of(batch, text)]
             yield pa.record_batch({"key": batch.column(key).cast(pa.int64()), "toxic": batch.column(label).cast(pa.int64()),
                                    "terms": pa.array(found, pa.list_(pa.string()))})
 

@@ -288,6 +288,14 @@ def test_toxicity_learns_words_and_stems(spark):
     assert {r.score for r in toxicity.score_toxicity(labelled.limit(5), nothing).collect()} == {0.5}
 
 
+def test_toxicity_weighs_terms_by_frequency():
+    # Made-up terms: the examples differ only in how often they have each.
+    examples = toxicity.Examples.build({"ab": 1.0, "cd": 1.0}, [1, 2], [1, 0], [["ab"] * 5 + ["cd"], ["ab"] + ["cd"] * 5])
+    for text, key in (("ab ab ab cd", 1), ("ab cd cd cd", 2)):
+        best, cosines = examples.nearest(toxicity.terms_of(text), 2)
+        assert examples.keys[best[0]] == key and cosines[0] > cosines[1]
+
+
 def test_toxicity_learns_long_stems_that_start_like_clean_words(spark):
     rng = random.Random(2)
     ending = lambda: "".join(rng.choices("abcdefgh", k=4))
