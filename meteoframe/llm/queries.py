@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm import byte_pairs, licenses, near_duplicates, nearest_vectors, packing, repeated_passages, toxicity, url_rules
+from meteoframe.llm import byte_pairs, credentials, hard_negatives, licenses, near_duplicates, nearest_vectors
+from meteoframe.llm import packing, phrases, repeated_passages, toxicity, url_rules
 from meteoframe.llm.columns import words
 
 
@@ -86,3 +87,28 @@ def neighbours_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = _table(spark, tables_dir, "embeddings")
     return nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def credentials_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds credentials: counts by pattern, a digest of what the patterns find, and all spans."""
+    found = credentials.find_credentials(_table(spark, tables_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] != credentials.LEARNED)
+    return found.select("doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in credentials.KINDS],
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of other labels that come close to every hundredth embedding, beside its nearest of the same label.
+
+    Every seventh embedding gets a wrong label first, as labels of real collections have errors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, tables_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def collocations_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most above chance."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
