@@ -121,16 +121,19 @@ def _joined(relation: DataFrame, result: Callable, schema: str) -> DataFrame:
 
 def _counted(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     both = (left != 0) & (right != 0)
-    left, right = left[both], right[both]
-    ids, first, counts = np.unique(joined_ids(left, right), return_index=True, return_counts=True)
-    return pa.record_batch({"id": ids, "left": left[first], "right": right[first], "n": counts.astype(np.int64)})
+    ids, counts = np.unique(joined_ids(left[both], right[both]), return_counts=True)
+    return pa.record_batch({"id": ids, "n": counts.astype(np.int64)})
 
 
-def _kept(bits: np.ndarray) -> Callable:
-    def keep(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-        ids = joined_ids(left, right)
-        return _rows(np.where((left != 0) & (right != 0) & _may_be_frequent(bits, ids), ids, 0))
-    return keep
+def _frequent_ids(bits: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The ids of the joined phrases, 0 where one isn't frequent."""
+    ids = joined_ids(left, right)
+    return np.where((left != 0) & (right != 0) & _may_be_frequent(bits, ids), ids, 0)
+
+
+def _parts(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    distinct, first = np.unique(ids, return_index=True)
+    return pa.record_batch({"id": distinct, "left": left[first], "right": right[first]})
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", most_words: int = 5, least_count: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -147,15 +150,16 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", mo
     relation = _word_ids(docs, text, lang, lambda ids, _: _rows(np.where(_may_be_frequent(bits, ids), ids, 0)), "ids array<long>")
     for n_words in range(2, most_words + 1):
         relation = stored(relation, "occurrences")
-        counts = _joined(relation, _counted, "id long, left long, right long, n long")
-        # Both parts follow from the id, so it alone is the key.
-        longer = counts.groupBy("id").agg(F.sum("n").alias("n"), F.min("left").alias("left"), F.min("right").alias("right"))
-        longer = stored(longer.where(F.col("n") >= least_count), "longer-phrases")
+        longer = _joined(relation, _counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+        longer = stored(longer, "longer-phrases")
+        bits = _filter(longer)
+        # Only frequent phrases need their parts, by which they are spelled.
+        parts = _joined(relation, lambda left, right, bits=bits: _parts(_frequent_ids(bits, left, right), left, right), "id long, left long, right long").distinct()
         before, after = frequent.select(F.col("id").alias("left"), "lang", "phrase"), frequent.select(F.col("id").alias("right"), "last")
-        frequent = stored(longer.join(before, "left").join(after, "right").select(
+        frequent = stored(longer.join(parts, "id").join(before, "left").join(after, "right").select(
             "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "n"), "frequent-phrases")
         found.append(frequent.withColumn("n_words", F.lit(n_words)))
-        relation = _joined(relation, _kept(_filter(frequent)), "ids array<long>") if n_words < most_words else None
+        relation = _joined(relation, lambda left, right, bits=bits: _rows(_frequent_ids(bits, left, right)), "ids array<long>")
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
