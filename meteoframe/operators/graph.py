@@ -8,6 +8,10 @@ aggregations, so the graph never has to fit on one machine.  Only the round
 loop and a count per round run on the driver.  The edge set is checkpointed to
 the session's checkpoint folder every round, so the lineage stays short and a
 lost executor costs one round, not the whole job.
+
+A star's centre may hold most edges of the graph.  Such hubs are few, whatever
+the graph's size, so their minima are broadcast to wherever the edges lie, and
+only the edges of other nodes are shuffled by node.
 """
 
 from __future__ import annotations
@@ -18,29 +22,38 @@ from pyspark.sql import functions as F
 from meteoframe.session import checkpoint_dir
 
 
+# A node is a hub when it holds more than this share of all edge ends, so there are fewer hubs than its inverse.
+HUB_SHARE = 1e-4
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def with_smallest(ends: DataFrame, n_edges: int) -> DataFrame:
+    """Add m, the smallest v of each u, without bringing a hub's rows together."""
+    smallest = ends.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    is_hub = F.col("n") > 2 * n_edges * HUB_SHARE
+    hubs = F.broadcast(smallest.where(is_hub).select("u", "m"))
+    others = ends.join(hubs.select("u"), "u", "left_anti").join(smallest.where(~is_hub).select("u", "m"), "u")
+    return ends.join(hubs, "u").unionByName(others)
+
+
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node around u."""
-    e = _both_ways(edges)
-    smallest = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (
-        e.join(smallest, "u").where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+        with_smallest(_both_ways(edges), n_edges).where(F.col("v") > F.col("u"))
+        .select(F.col("v").alias("a"), F.least("m", "u").alias("b")).distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    e = _both_ways(edges).where(F.col("v") < F.col("u"))
-    smallest = e.groupBy("u").agg(F.min("v").alias("m"))
-    members = e.select("u", F.col("v").alias("w")).unionByName(e.select("u", F.col("u").alias("w")))
+    e = with_smallest(edges.select(F.col("a").alias("u"), F.col("b").alias("v")), n_edges)
     return (
-        members.join(smallest, "u").where(F.col("w") != F.col("m"))
-        .select(F.col("w").alias("a"), F.col("m").alias("b")).distinct()
+        e.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(e.select(F.col("u").alias("a"), F.col("m").alias("b")))
+        .where(F.col("a") != F.col("b")).distinct()
     )
 
 
@@ -55,7 +68,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     while True:
-        step = _small_star(_large_star(current)).checkpoint()
+        # Every step keeps the larger node of an edge in `a`.
+        larger = _large_star(current, current.count()).checkpoint()
+        step = _small_star(larger, larger.count()).checkpoint()
         changed = step.exceptAll(current).limit(1).count() + current.exceptAll(step).limit(1).count()
         current = step
         if changed == 0:

@@ -11,6 +11,9 @@ first.  Three long-running jobs are built on that stream:
 - `start_latest_readings` adds each batch's latest readings to an observations
   table that keeps one reading per station, day and element when it is read.
 
+The last two keep batch tables (see `streaming.tables`): every so many batches
+they are compacted, so that a read doesn't grow with the age of the job.
+
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes
 where it stopped.  Each micro-batch writes its output under a folder named for
 its batch id with overwrite semantics, so a batch replayed after a failure
@@ -20,15 +23,16 @@ exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoframe.plans.feed import MERGED_COLUMNS, merge_ranked, ranked_base, ranked_feed
-from meteoframe.schemas import OBS_LINES_SCHEMA, READING_COLUMNS
+from meteoframe.schemas import OBS_LINES_SCHEMA
 from meteoframe.sources.observation_lines import (
     DELIVERY_KEY, FEED_COLUMNS, QUARANTINE_COLUMNS, classify_lines, collapse_copies, utc_date,
 )
+from meteoframe.streaming.tables import COMPACT_EVERY, batch_path, compact, read_batches
 
 
 def delivered_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,10 +53,6 @@ def _start(frame: DataFrame, handler, checkpoint_path: str, output_mode: str, av
     return writer.start()
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
-
-
 # -- Ingest each line once ----------------------------------------------------
 
 def start_feed_ingestion(lines: DataFrame, readings_path: str, quarantine_path: str, checkpoint_path: str,
@@ -73,9 +73,9 @@ def start_feed_ingestion(lines: DataFrame, readings_path: str, quarantine_path:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         batch.where(F.col("reason").isNull()).select(*FEED_COLUMNS).write.mode("overwrite").parquet(
-            _batch_path(readings_path, batch_id))
+            batch_path(readings_path, batch_id))
         batch.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-            _batch_path(quarantine_path, batch_id))
+            batch_path(quarantine_path, batch_id))
         batch.unpersist()
 
     return _start(checked, write_batch, checkpoint_path, "append", available_now, "feed_ingestion")
@@ -92,76 +92,106 @@ def quarantined_lines(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 # -- Running counts per day and element --------------------------------------
 
-def start_daily_element_counts(lines: DataFrame, log_path: str, checkpoint_path: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Keep, per delivered line, its earliest delivery in streaming state.
+LINE_LOG_SCHEMA = ("file_name string, line_no int, received_at timestamp, is_valid boolean, obs_date date, element string, "
+                   "station_id string")
+COUNTS_SCHEMA = "obs_date date, element string, station_id string, n_on_time long, n_late long"
 
-    The state (one entry per line, checkpointed by Spark) holds the
-    earliest receipt of each (file_name, line_no) for good; every batch appends
-    the lines whose earliest delivery changed, so late lines update the counts
-    they belong to and a restart never counts a line twice.
 
-    `daily_element_counts` turns the log into the counts.
+def start_daily_element_counts(lines: DataFrame, log_path: str, counts_path: str, checkpoint_path: str, on_time_days: int = 2,
+                               available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep running counts of readings per day, element and station, each line counted as first delivered.
+
+    A valid line is on time when the UTC date it was received is at most
+    `on_time_days` after its reading date.  Every batch compares its lines with
+    the log of earliest deliveries at `log_path`, adds those that are new or
+    earlier than known to it, and writes only the differences they make to the
+    counts at `counts_path`: one more where a line now counts, one less where it
+    was counted before.  The log is only read for the range of file names in the
+    batch.  A batch replayed after a failure looks at the batches before it alone
+    and replaces its own output, so nothing is counted twice.
     """
-    checked = classify_lines(lines.where(F.col("line_no") != 1))
-    first = F.struct(
-        F.col("received_at"), F.col("reason").isNull().alias("is_valid"),
-        F.col("obs_date"), F.col("element"), F.col("station_id")).alias("first")
-    earliest = checked.groupBy("file_name", "line_no").agg(F.min(first).alias("first"))
+    spark = lines.sparkSession
+    # So that there is a table to read before the first batch.
+    spark.createDataFrame([], LINE_LOG_SCHEMA).write.mode("overwrite").parquet(batch_path(log_path, -1))
+    spark.createDataFrame([], COUNTS_SCHEMA).write.mode("overwrite").parquet(batch_path(counts_path, -1))
+    details = ["received_at", "is_valid", "obs_date", "element", "station_id"]
+    checked = classify_lines(lines.where(F.col("line_no") != 1)).select(
+        "file_name", "line_no", F.struct("received_at", F.col("reason").isNull().alias("is_valid"), *details[2:]).alias("now"))
+
+    def count(sign: int, column: str) -> Column:
+        on_time = utc_date(F.col(f"{column}.received_at")) <= F.date_add(F.col(f"{column}.obs_date"), on_time_days)
+        return F.when(F.col(f"{column}.is_valid"), F.struct(
+            *[F.col(f"{column}.{c}").alias(c) for c in details[2:]],
+            F.when(on_time, sign).otherwise(0).alias("on_time"), F.when(on_time, 0).otherwise(sign).alias("late")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("file_name", "line_no", "first.*").write.mode("overwrite").parquet(
-            _batch_path(log_path, batch_id))
-
-    return _start(earliest, write_batch, checkpoint_path, "update", available_now, "daily_element_counts")
-
-
-def daily_element_counts(spark: SparkSession, log_path: str, on_time_days: int = 2) -> DataFrame:
+        arrived = batch.groupBy("file_name", "line_no").agg(F.min("now").alias("now")).persist()
+        first, last = arrived.agg(F.min("file_name"), F.max("file_name")).first()
+        log = spark.read.schema(f"{LINE_LOG_SCHEMA}, batch_id long").parquet(log_path)
+        known = log.where((F.col("batch_id") < batch_id) & F.col("file_name").between(F.lit(first), F.lit(last)))
+        before = known.groupBy("file_name", "line_no").agg(F.min(F.struct(*details)).alias("before"))
+        changed = arrived.join(before, ["file_name", "line_no"], "left").where("before is null or now < before").persist()
+        # Sorted by name, so that the next look at the log can skip most of it.
+        changed.select("file_name", "line_no", "now.*").sortWithinPartitions("file_name").write.mode("overwrite").parquet(
+            batch_path(log_path, batch_id))
+        differences = changed.select(F.explode(F.array_compact(F.array(count(1, "now"), count(-1, "before")))).alias("d"))
+        differences.groupBy("d.obs_date", "d.element", "d.station_id").agg(
+            F.sum("d.on_time").alias("n_on_time"), F.sum("d.late").alias("n_late")).write.mode("overwrite").parquet(
+            batch_path(counts_path, batch_id))
+        changed.unpersist()
+        arrived.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, counts_path, COUNTS_SCHEMA, batch_id, _summed)
+
+    return _start(checked, write_batch, checkpoint_path, "append", available_now, "daily_element_counts")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """The running counts by station from their differences."""
+    totals = counts.groupBy("obs_date", "element", "station_id").agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"))
+    return totals.where("n_on_time != 0 or n_late != 0")
+
+
+def daily_element_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """(obs_date, element, n_on_time, n_late, n_stations) over every counted line.
 
-    A valid line is on time when the UTC date it was received is at most
-    `on_time_days` after its reading date; n_stations counts distinct stations
-    among on-time lines.
+    n_stations counts distinct stations among on-time lines.  Only the stored
+    counts are read, not the lines.
     """
-    log = spark.read.parquet(log_path)
-    current = log.groupBy("file_name", "line_no").agg(F.max_by(F.struct(
-        "received_at", "is_valid", "obs_date", "element", "station_id"), "batch_id").alias("c")).select("c.*")
-    on_time = utc_date(F.col("received_at")) <= F.date_add(F.col("obs_date"), on_time_days)
-    return (
-        current.where("is_valid")
-        .groupBy("obs_date", "element")
-        .agg(
-            F.count_if(on_time).alias("n_on_time"),
-            F.count_if(~on_time).alias("n_late"),
-            F.count_distinct(F.when(on_time, F.col("station_id"))).alias("n_stations"),
-        )
-    )
+    return _summed(read_batches(spark, counts_path, COUNTS_SCHEMA)).groupBy("obs_date", "element").agg(
+        F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"), F.count_if(F.col("n_on_time") > 0).alias("n_stations"))
 
 
 # -- Merge deliveries into the observations table ----------------------------
 
 def initialize_observation_table(observations: DataFrame, table_path: str) -> None:
     """Write the starting observations table: one ranked row per key."""
-    merge_ranked(ranked_base(observations)).write.mode("overwrite").parquet(_batch_path(table_path, -1))
+    merge_ranked(ranked_base(observations)).write.mode("overwrite").parquet(batch_path(table_path, -1))
 
 
-def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: str,
-                          available_now: bool = True) -> StreamingQuery:
+def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True,
+                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Add the latest reading per key of every micro-batch to the observations table.
 
     A batch writes its winners to a folder of its own and touches no other, so a
     job that dies in mid-write loses nothing: the batch is replayed and replaces
     its own folder.  `current_observations` merges the folders.  Because the merge
-    is a maximum over ranks, a delivery logged twice changes nothing.
+    is a maximum over ranks, a delivery logged twice changes nothing.  Every
+    `compact_every` batches, all batches so far are merged into a snapshot.
     """
+    spark = lines.sparkSession
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         feed = classify_lines(collapse_copies(batch.where(F.col("line_no") != 1)))
-        merge_ranked(ranked_feed(feed.where(F.col("reason").isNull()))).write.mode("overwrite").parquet(
-            _batch_path(table_path, batch_id))
+        merged = merge_ranked(ranked_feed(feed.where(F.col("reason").isNull())))
+        merged.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, table_path, merged.schema, batch_id, merge_ranked)
 
     return _start(lines, merge_batch, checkpoint_path, "append", available_now, "latest_readings")
 
 
 def current_observations(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged observations table: one reading per key and where it came from."""
-    return merge_ranked(spark.read.parquet(table_path)).select(*MERGED_COLUMNS)
+    schema = spark.read.parquet(table_path).drop("batch_id").schema
+    return merge_ranked(read_batches(spark, table_path, schema)).select(*MERGED_COLUMNS)

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoframe.streaming import feed as streaming
+from meteoframe.streaming.tables import table_exists
 
 JOBS = ("ingest", "counts", "merge")
 
@@ -27,7 +27,7 @@ def start_jobs(spark: SparkSession, landing: str, output: str, jobs=JOBS, availa
     """Start the chosen streaming jobs; outputs go under `output`.
 
     - ingest: readings in <output>/readings, invalid lines in <output>/quarantine
-    - counts: running per-day counts log in <output>/counts_log
+    - counts: running counts per day in <output>/counts, earliest deliveries in <output>/counts_log
     - merge: the observations table in <output>/observations, started from
       `base_observations` (a Parquet table) the first time
     """
@@ -41,10 +41,10 @@ def start_jobs(spark: SparkSession, landing: str, output: str, jobs=JOBS, availa
                 lines, f"{root}/readings", f"{root}/quarantine", checkpoint, available_now))
         elif job == "counts":
             queries.append(streaming.start_daily_element_counts(
-                lines, f"{root}/counts_log", checkpoint, available_now))
+                lines, f"{root}/counts_log", f"{root}/counts", checkpoint, available_now=available_now))
         elif job == "merge":
             table = f"{root}/observations"
-            if not _exists(spark, table):
+            if not table_exists(spark, table):
                 if base_observations is None:
                     raise ValueError("the merge job needs --base-observations the first time")
                 streaming.initialize_observation_table(spark.read.parquet(base_observations), table)
@@ -54,14 +54,6 @@ def start_jobs(spark: SparkSession, landing: str, output: str, jobs=JOBS, availa
     return queries
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def main(argv: list[str] | None = None) -> None:
     from meteoframe.session import build_session
 

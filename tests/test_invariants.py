@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions.units import tenths_to_celsius, tenths_to_fahrenheit
 from meteoframe.operators.aggregates import correlate
-from meteoframe.operators.graph import connected_components
+from meteoframe.operators.graph import connected_components, with_smallest
 from meteoframe.operators.joins import align_to_calendar, observations_with_station, pair_elements
 from meteoframe.operators.readings import latest_readings
 from meteoframe.operators.sets import reporting_stations, silent_stations
@@ -122,6 +122,16 @@ def test_connected_components_match_union_find(spark, seed):
     assert got == {v: expected[v] for v in linked}
 
 
+def test_edges_of_a_hub_stay_spread(spark):
+    n = 40_000
+    star = spark.range(1, n + 1, 1, 8).select(F.col("id").alias("u"), F.lit(0).cast("long").alias("v"))
+    ends = star.unionByName(star.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    sizes = [r["count"] for r in with_smallest(ends, n).where("u = 0").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n and max(sizes) <= n / 8
+    labels = connected_components(star.select(F.col("u").alias("a"), F.col("v").alias("b")))
+    assert labels.where("component = 0").count() == labels.count() == n + 1
+
+
 def test_proximity_groups_match_brute_force(spark):
     # Made-up positions: a chain of stations 20 km apart along a meridian,
     # a tight cluster, a lone station, and a pair across the 180th meridian.

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from meteoframe.plans.feed import merge_feed
 from meteoframe.sources.observation_lines import read_observation_lines
 from meteoframe.streaming import feed as streaming
+from meteoframe.streaming import tables
 from tests.conftest import canonical
 
 T0 = dt.datetime(2017, 1, 3, 2, 0, 0)
@@ -58,11 +61,11 @@ def test_ingestion_lands_each_line_once_across_restarts(spark, tmp_path):
 
 
 def test_daily_counts_use_each_lines_earliest_delivery(spark, tmp_path):
-    log = str(tmp_path / "log")
+    log, counts = str(tmp_path / "log"), str(tmp_path / "counts")
     _run_twice(spark, tmp_path, lambda lines: streaming.start_daily_element_counts(
-        lines, log, str(tmp_path / "ckpt")))
+        lines, log, counts, str(tmp_path / "ckpt"), compact_every=2))
     rows = {(r.obs_date, r.element): (r.n_on_time, r.n_late, r.n_stations)
-            for r in streaming.daily_element_counts(spark, log).collect()}
+            for r in streaming.daily_element_counts(spark, counts).collect()}
     assert rows == {
         (dt.date(2017, 1, 1), "TMAX"): (2, 0, 2),
         (dt.date(2017, 1, 2), "TMAX"): (1, 0, 1),
@@ -70,6 +73,45 @@ def test_daily_counts_use_each_lines_earliest_delivery(spark, tmp_path):
     }
 
 
+def test_an_earlier_delivery_that_lands_later_moves_the_counts(spark, tmp_path):
+    log, counts, landing = str(tmp_path / "log"), str(tmp_path / "counts"), str(tmp_path / "landing")
+    day = dt.timedelta(days=1)
+    sent = [("a.csv", T0 + 9 * day, ["ID,DATE", "AB000000001,20170101,TMAX,100,,,W", "AB000000002,20170101,TMAX,1,,,W"]),
+            ("a.csv", T0, ["ID,DATE", "AB000000001,20170101,TMAX,100,,,W", "broken line"])]
+    found = []
+    for delivery in sent:
+        _land(spark, landing, [delivery])
+        streaming.start_daily_element_counts(streaming.delivered_lines(spark, landing), log, counts, str(tmp_path / "ckpt")).awaitTermination()
+        found.append([tuple(r)[2:] for r in streaming.daily_element_counts(spark, counts).collect()])
+    # First both lines were late; then one turns out to be on time, the other to be broken when first sent.
+    assert found == [[(0, 2, 0)], [(1, 0, 1)]]
+
+
+def test_a_replayed_batch_counts_nothing_twice(spark, tmp_path):
+    """The checkpoint is lost between the output of a batch and its commit, so the batch runs again."""
+    log, counts, landing = str(tmp_path / "log"), str(tmp_path / "counts"), str(tmp_path / "landing")
+    _land(spark, landing, DELIVERIES)
+    totals = []
+    for attempt in ("one", "two"):
+        streaming.start_daily_element_counts(streaming.delivered_lines(spark, landing), log, counts, str(tmp_path / attempt)).awaitTermination()
+        totals.append(canonical(streaming.daily_element_counts(spark, counts).collect()))
+    assert totals[0] == totals[1] and len(totals[0]) == 3
+
+
+def test_reads_take_the_snapshot_and_later_batches_only(spark, tmp_path):
+    table = str(tmp_path / "table")
+    total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    for batch in range(4):
+        spark.createDataFrame([("a", 1), ("b", batch)], "k string, n long").write.parquet(tables.batch_path(table, batch))
+        if batch == 2:
+            tables.compact(spark, table, "k string, n long", batch, total)
+    # What a snapshot holds is not read again, so that changes to old batches don't show.
+    spark.createDataFrame([("a", 1000)], "k string, n long").write.mode("overwrite").parquet(tables.batch_path(table, 0))
+    rows = tables.read_batches(spark, table, "k string, n long")
+    assert sorted(map(tuple, total(rows).collect())) == [("a", 4), ("b", 6)]
+    assert rows.count() == 4
+
+
 def test_streaming_merge_equals_batch_merge(spark, tmp_path):
     base = spark.createDataFrame([
         ("AB000000001", dt.date(2017, 1, 1), "TMAX", 99, None, None, "W", None, 1),
@@ -79,7 +121,8 @@ def test_streaming_merge_equals_batch_merge(spark, tmp_path):
        "s_flag string, obs_time int, seq long")
     table = str(tmp_path / "observations")
     streaming.initialize_observation_table(base, table)
-    _run_twice(spark, tmp_path, lambda lines: streaming.start_latest_readings(lines, table, str(tmp_path / "ckpt")))
+    _run_twice(spark, tmp_path, lambda lines: streaming.start_latest_readings(
+        lines, table, str(tmp_path / "ckpt"), compact_every=2))
     got = streaming.current_observations(spark, table).collect()
     expected = merge_feed(base, read_observation_lines(_frame(spark, DELIVERIES))).collect()
     assert canonical(got) == canonical(expected)
@@ -140,7 +183,7 @@ def test_command_line_runs_all_jobs(spark, tmp_path):
     _land(spark, landing, DELIVERIES)
     run.main(["--landing", landing, "--output", out, "--base-observations", base, "--available-now"])
     assert spark.read.parquet(f"{out}/readings").count() == 6
-    assert streaming.daily_element_counts(spark, f"{out}/counts_log").count() == 3
+    assert streaming.daily_element_counts(spark, f"{out}/counts").count() == 3
     merged = {(r.station_id, r.obs_date): r.value for r in streaming.current_observations(spark, f"{out}/observations")
               .where("element = 'TMAX'").collect()}
     assert merged[("AB000000001", dt.date(2017, 1, 1))] == 105
