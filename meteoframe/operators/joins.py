@@ -12,7 +12,7 @@ from meteoframe.operators.readings import (
 )
 from meteoframe.operators.stations import with_station
 from meteoframe.schemas import OBSERVATION_COLUMNS, STATION_DETAIL_COLUMNS
-from meteoframe.session import checkpoint_dir
+from meteoframe.session import scratch_path
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -26,8 +26,9 @@ def lookup_table(table: DataFrame) -> DataFrame:
     partition of a station holding a large share of the readings.  An
     aggregate feeding the join directly would rule that split out.
     """
-    checkpoint_dir(table.sparkSession)
-    return table.checkpoint()
+    path = scratch_path(table.sparkSession, "lookup")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def station_ids_frame(spark: SparkSession, station_ids: Iterable[str] | DataFrame) -> DataFrame:
@@ -51,11 +52,14 @@ def observations_in_country(obs: DataFrame, countries: DataFrame, name: str) ->
     """Readings of stations whose id starts with the code of the named country.
 
     The station list is not consulted, so unlisted stations count.  An unknown
-    name gives no rows.  The code set of one name is tiny; the semi join is on
-    the two-character id prefix.
+    name gives no rows.  A name has a few codes at most, so they are looked up
+    first and become prefix filters, which reach the scan of the readings.
     """
-    codes = countries.where(F.col("country_name") == F.lit(name)).select("country_code")
-    return obs.join(codes, F.substring(obs["station_id"], 1, 2) == codes["country_code"], "left_semi")
+    codes = countries.where(F.col("country_name") == F.lit(name)).select("country_code").distinct().collect()
+    in_country = F.lit(False)
+    for code in codes:
+        in_country = in_country | F.col("station_id").startswith(code.country_code)
+    return obs.where(in_country)
 
 
 def observations_with_station(obs: DataFrame, directory: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ are within the radius, the cells are certainly linked; if their nearest points
 are beyond it, that fine pair can be dropped.  Only the remaining, undecided
 fine pairs of cells not already linked compare actual points, confirmed with
 the haversine distance.
+
+Points may also carry a day.  Then a cell holds the points of one day, and links
+are sought between cells that are few days apart.
 """
 
 from __future__ import annotations
@@ -59,8 +62,10 @@ def pack(cx, cy, cz):
     return ((cx + o) * k + (cy + o)) * k + (cz + o)
 
 
-# Offsets to the cells that can hold a neighbour, each unordered pair of cells once.
-NEIGHBOUR_OFFSETS = [d for d in itertools.product(range(-2, 3), repeat=3) if d > (0, 0, 0)]
+def neighbour_offsets(days_apart: int = 0) -> list[tuple[int, int, int, int]]:
+    """Offsets to the cells, and days, that can hold a neighbour, each unordered pair of cells once."""
+    axes = [range(-2, 3)] * 3 + [range(-days_apart, days_apart + 1)]
+    return [d for d in itertools.product(*axes) if d > (0, 0, 0, 0)]
 
 
 def _box_distance_sq(fine: float, span) -> Column:
@@ -68,25 +73,35 @@ def _box_distance_sq(fine: float, span) -> Column:
     return sum(((g * F.lit(fine)) ** 2 for g in span), F.lit(0.0))
 
 
-def linked_cells(points: DataFrame, radius_km: float) -> DataFrame:
+def cell_node(cell: Column, day: Column | None) -> Column:
+    """What links connect: a cell, or a cell on one day."""
+    return cell if day is None else F.named_struct(F.lit("day"), day, F.lit("cell"), cell)
+
+
+def linked_cells(points: DataFrame, radius_km: float, days_apart: int | None = None) -> DataFrame:
     """(a, b) pairs of distinct cells holding at least one pair of points within radius_km.
 
     `points` carries lat, lon and the columns added by `with_cells`.  Stations
-    at the same position are compared once.
+    at the same position are compared once.  With `days_apart`, `points` also has
+    an integer `day`, the cells are those of `cell_node`, and the points of a pair
+    are at most that many days apart.
     """
+    node = cell_node(F.col("cell"), None if days_apart is None else F.col("day"))
+    points = points.withColumn("day", F.lit(0)) if days_apart is None else points
     fine = cell_size(radius_km) / FINE
     chord = chord_for_distance(radius_km)
     # Widened or narrowed slightly so rounding never changes a decision at the radius.
     reach_sq, sure_sq = (chord * (1.0 + 1e-9)) ** 2, (chord * (1.0 - 1e-9)) ** 2
-    places = points.select("cell", "cx", "cy", "cz", "fx", "fy", "fz", "lat", "lon").distinct()
-    occupied = places.select("cell", "cx", "cy", "cz", "fx", "fy", "fz").distinct()
+    places = points.select(node.alias("cell"), "cx", "cy", "cz", "fx", "fy", "fz", "day", "lat", "lon").distinct()
+    occupied = places.select("cell", "cx", "cy", "cz", "fx", "fy", "fz", "day").distinct()
 
     offsets = F.explode(F.array(*[
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-        for dx, dy, dz in NEIGHBOUR_OFFSETS]))
+        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"), F.lit(days).alias("days"))
+        for dx, dy, dz, days in neighbour_offsets(days_apart or 0)]))
     probes = occupied.select(
         F.col("cell").alias("a"), F.col("fx").alias("ax"), F.col("fy").alias("ay"), F.col("fz").alias("az"),
-        pack(*[F.col(f"c{c}") + F.col(f"d.d{c}") for c in ("x", "y", "z")]).alias("b"),
+        cell_node(pack(*[F.col(f"c{c}") + F.col(f"d.d{c}") for c in ("x", "y", "z")]),
+                  None if days_apart is None else F.col("day") + F.col("d.days")).alias("b"),
         *[(F.col(f"c{c}") + F.col(f"d.d{c}")).alias(f"t{c}") for c in ("x", "y", "z")],
         offsets.alias("d"),
     )

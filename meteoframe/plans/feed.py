@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.plans import inputs
 from meteoframe.schemas import READING_COLUMNS
+from meteoframe.session import scratch_path
 from meteoframe.sources import observation_lines as lines
 
 MERGED_COLUMNS = (*READING_COLUMNS, "origin")
@@ -23,19 +24,24 @@ def read_observation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.read_observation_lines(inputs.obs_lines(spark, tables_dir))
 
 
-def validate_observation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine report of the invalid lines with the first rule each breaks."""
-    return lines.validate_observation_lines(inputs.obs_lines(spark, tables_dir))
+def recover_first_line_readings(spark: SparkSession, tables_dir: str, time_field: int = lines.TIME_FIELD) -> DataFrame:
+    """Readings on the first line of deliveries without a header, which the standard reader drops."""
+    return lines.recover_first_lines(inputs.obs_lines(spark, tables_dir), time_field)
 
 
-def write_quarantine_table(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Write the quarantine report as a table at `path` and return it as read back.
+def validate_observation_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the invalid lines, with the first rule each breaks, as a quarantine table and return it.
 
-    The report is a pure function of the delivered lines, so rewriting it with
-    the same lines gives the same table.
+    The table goes to `path`, by default a new folder beside the checkpoints.  It
+    follows from the delivered lines alone, so that the job can be rerun.
     """
-    validate_observation_lines(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(lines.validate_observation_lines(inputs.obs_lines(spark, tables_dir)), path or scratch_path(spark, "quarantine"))
+
+
+def write_table(table: DataFrame, path: str) -> DataFrame:
+    """Write a table to `path` and return it as read back."""
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def feed_lateness_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,6 +92,10 @@ FROM checked WHERE line_no <> 1 AND reason IS NULL"""
 VALIDATE_OBSERVATION_LINES_SQL = "WITH " + CHECKED_LINES_SQL_CTES + """
 SELECT file_name, line_no, received_at, line, reason FROM checked WHERE line_no <> 1 AND reason IS NOT NULL"""
 
+RECOVER_FIRST_LINE_READINGS_SQL = "WITH " + CHECKED_LINES_SQL_CTES + """
+SELECT file_name, line_no, received_at, station_id, obs_date, element, value, m_flag, q_flag, s_flag, obs_time
+FROM checked WHERE line_no = 1 AND reason IS NULL"""
+
 FEED_LATENESS_SUMMARY_SQL = "WITH " + CHECKED_LINES_SQL_CTES + """,
 measured AS (
     SELECT *, line_no <> 1 AS counted, line_no <> 1 AND reason IS NULL AS valid,
@@ -147,18 +157,14 @@ def merge_feed(base: DataFrame, feed: DataFrame) -> DataFrame:
     return merge_ranked(ranked_base(base), ranked_feed(feed)).select(*MERGED_COLUMNS)
 
 
-def upsert_observation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The observations table with the whole parsed feed merged in, latest reading per key."""
-    return merge_feed(inputs.observations(spark, tables_dir), inputs.feed(spark, tables_dir))
-
-
-def write_merged_table(merged: DataFrame, path: str) -> None:
-    """Write a merge result as the new observations table at `path`.
+def upsert_observation_feed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Merge the whole parsed feed into the observations, write them as a new table and return it.
 
-    The result is a pure function of its inputs, so rerunning with the same
-    inputs overwrites the table with the same rows.
+    It has the latest reading per key.  The table goes to `path`, by default a new
+    folder beside the checkpoints; it must not be the table that is read.
     """
-    merged.write.mode("overwrite").parquet(path)
+    merged = merge_feed(inputs.observations(spark, tables_dir), inputs.feed(spark, tables_dir))
+    return write_table(merged, path or scratch_path(spark, "observations"))
 
 
 UPSERT_OBSERVATION_FEED_SQL = "WITH " + CHECKED_LINES_SQL_CTES + """,

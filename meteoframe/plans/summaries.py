@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoframe.plans import inputs
@@ -100,3 +100,41 @@ SUMMARY_RECORD_HIGHS_SQL = "WITH " + _SUMMARY_ROWS_SQL + """
 SELECT file_name, month, day, max(tmax) AS record_high, arg_min(year, (-tmax, year)) AS record_high_year,
        min(tmin) AS record_low, arg_min(year, (tmin, year)) AS record_low_year, count(DISTINCT year) AS n_years
 FROM summary_rows GROUP BY file_name, month, day"""
+
+
+def city_temperature_trends_of(summaries: DataFrame) -> DataFrame:
+    """Degrees (F) per decade by which each file's highs and lows rise, and what they rest on.
+
+    A day is only compared with the same calendar day of other years, so neither
+    the seasons nor missing months pass for a trend.  A day listed twice counts once,
+    from its last line.  Without two years of any calendar day the trends are null.
+    """
+    days = summaries.groupBy("file_name", "year", "month", "day").agg(
+        F.max_by("tmax", "line_no").alias("tmax"), F.max_by("tmin", "line_no").alias("tmin"))
+    same_day = Window.partitionBy("file_name", "month", "day")
+    centred = days.select("file_name", "year", *[(F.col(c) - F.avg(c).over(same_day)).alias(name) for c, name in (
+        ("year", "y"), ("tmax", "high"), ("tmin", "low"))])
+    trend = lambda column: 10 * F.sum(F.col("y") * F.col(column)) / F.nullif(F.sum(F.col("y") * F.col("y")), F.lit(0.0))
+    return centred.groupBy("file_name").agg(
+        F.count("*").alias("n_days"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        trend("high").alias("tmax_trend"), trend("low").alias("tmin_trend"))
+
+
+def city_temperature_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each city's daily highs and lows have warmed or cooled."""
+    return city_temperature_trends_of(inputs.daily_summaries(spark, tables_dir))
+
+
+CITY_TEMPERATURE_TRENDS_SQL = "WITH " + _SUMMARY_ROWS_SQL + """,
+days AS (
+    SELECT * FROM summary_rows
+    QUALIFY row_number() OVER (PARTITION BY file_name, year, month, day ORDER BY line_no DESC) = 1
+),
+means AS (
+    SELECT file_name, month, day, avg(year) AS year, avg(tmax) AS tmax, avg(tmin) AS tmin FROM days GROUP BY ALL
+)
+SELECT d.file_name, count(*) AS n_days, min(d.year) AS first_year, max(d.year) AS last_year,
+       10 * sum((d.year - m.year) * (d.tmax - m.tmax)) / nullif(sum((d.year - m.year) ^ 2), 0) AS tmax_trend,
+       10 * sum((d.year - m.year) * (d.tmin - m.tmin)) / nullif(sum((d.year - m.year) ^ 2), 0) AS tmin_trend
+FROM days d JOIN means m ON d.file_name = m.file_name AND d.month = m.month AND d.day = m.day
+GROUP BY d.file_name"""

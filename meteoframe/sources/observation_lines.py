@@ -3,7 +3,8 @@
 The feed arrives as text lines tagged with their file, line number and the
 time the file was received.  A delivery is the set of lines sharing a file name
 and a receipt time; a delivery logged twice holds identical copies, which are
-collapsed once.  The first line of every delivery is dropped, header or not.
+collapsed once.  The first line of every delivery is taken for a header, unless
+the caller says that the files have none.
 
 Layout of a data line: ID,YYYYMMDD,ELEMENT,VALUE,M_FLAG,Q_FLAG,S_FLAG[,OBS_TIME].
 """
@@ -30,6 +31,8 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "received_at", "line", "reason")
 REASONS = ("too_few_fields", "empty_id", "bad_date", "bad_value")
 
 MIN_FIELDS = 7
+# 0-based position of the observation time; some files hold it one field earlier.
+TIME_FIELD = 7
 
 
 def utc_date(ts: Column) -> Column:
@@ -56,11 +59,11 @@ def collapse_copies(obs_lines: DataFrame) -> DataFrame:
     return obs_lines.select(*DELIVERY_KEY, "line").distinct()
 
 
-def _check_lines(obs_lines: DataFrame) -> DataFrame:
-    return classify_lines(collapse_copies(obs_lines))
+def _check_lines(obs_lines: DataFrame, time_field: int = TIME_FIELD) -> DataFrame:
+    return classify_lines(collapse_copies(obs_lines), time_field)
 
 
-def classify_lines(obs_lines: DataFrame) -> DataFrame:
+def classify_lines(obs_lines: DataFrame, time_field: int = TIME_FIELD) -> DataFrame:
     """Parse each delivered line and name the first rule it breaks (null when valid).
 
     A row-by-row projection with no shuffle, so it serves batch and streaming
@@ -77,7 +80,7 @@ def classify_lines(obs_lines: DataFrame) -> DataFrame:
         empty_to_null(field(f, 4)).alias("m_flag"),
         empty_to_null(field(f, 5)).alias("q_flag"),
         empty_to_null(field(f, 6)).alias("s_flag"),
-        parse_int(field(f, 7)).alias("obs_time"),
+        parse_int(field(f, time_field)).alias("obs_time"),
     )
     typed = (
         parsed.withColumn("obs_date", parse_yyyymmdd(F.col("date_text")))
@@ -92,14 +95,22 @@ def classify_lines(obs_lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def read_observation_lines(obs_lines: DataFrame) -> DataFrame:
+def read_observation_lines(obs_lines: DataFrame, header: bool = True, time_field: int = TIME_FIELD) -> DataFrame:
     """Typed readings from the feed: one row per valid non-first line per delivery.
 
     Invalid lines are left out rather than failing the job; see
     `validate_observation_lines` for the quarantine report of what was left out.
-    Text fields are kept as delivered, untrimmed and case-sensitive.
+    Text fields are kept as delivered, untrimmed and case-sensitive.  With
+    `header=False` first lines are read, too.  `time_field` is the 0-based position
+    of the observation time, which is null where that field is missing.
     """
-    return check_observation_lines(obs_lines).where(F.col("reason").isNull()).select(*FEED_COLUMNS)
+    lines = obs_lines.where(F.col("line_no") != 1) if header else obs_lines
+    return _check_lines(lines, time_field).where(F.col("reason").isNull()).select(*FEED_COLUMNS)
+
+
+def recover_first_lines(obs_lines: DataFrame, time_field: int = TIME_FIELD) -> DataFrame:
+    """The readings that `read_observation_lines` takes for headers: valid first lines of deliveries."""
+    return read_observation_lines(obs_lines.where(F.col("line_no") == 1), header=False, time_field=time_field)
 
 
 def validate_observation_lines(obs_lines: DataFrame) -> DataFrame:

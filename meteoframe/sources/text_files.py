@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.sources.country_list import read_country_list
 from meteoframe.sources.daily_summaries import read_daily_summaries
-from meteoframe.sources.observation_lines import read_observation_lines
+from meteoframe.sources.observation_lines import TIME_FIELD, read_observation_lines
 from meteoframe.sources.station_list import read_station_list
 
 
@@ -63,9 +63,13 @@ def read_plain_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").text(path).select(F.col("value").alias("line"))
 
 
-def read_observation_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed readings from delivered observation CSV files (each file one delivery)."""
-    return read_observation_lines(read_text_lines(spark, path))
+def read_observation_files(spark: SparkSession, path: str, header: bool = True, time_field: int = TIME_FIELD) -> DataFrame:
+    """Typed readings from delivered observation CSV files (each file one delivery).
+
+    `header` says whether their first lines are headers, `time_field` in which
+    field (from 0) they hold the observation time.
+    """
+    return read_observation_lines(read_text_lines(spark, path), header, time_field)
 
 
 def read_station_file(spark: SparkSession, path: str) -> DataFrame:

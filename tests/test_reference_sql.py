@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from meteoframe.plans import catalog, climate, feed, proximity, questions, readings, regions, summaries
+from meteoframe.plans import bulletin, catalog, climate, feed, globe, proximity, quality, questions, readings, regions, storms, summaries
 from meteoframe.sources import station_list
 from tests.conftest import canonical, duck_over
 
-MODULES = (questions, readings, regions, climate, summaries, feed, catalog, proximity)
+MODULES = (questions, readings, regions, climate, summaries, feed, catalog, proximity, bulletin, globe, quality, storms)
 
 
 def _pairs():

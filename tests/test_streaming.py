@@ -141,23 +141,24 @@ def test_merge_again_changes_nothing(spark):
 
 
 def test_merged_table_round_trip_is_stable(spark, tmp_path):
-    from meteoframe.plans.feed import write_merged_table
+    from meteoframe.plans.feed import write_table
     feed_rows = read_observation_lines(_frame(spark, DELIVERIES))
     base = spark.createDataFrame([("AB000000009", dt.date(2016, 12, 31), "PRCP", 7, None, None, "W", None, 3)],
                                  "station_id string, obs_date date, element string, value int, m_flag string, "
                                  "q_flag string, s_flag string, obs_time int, seq long")
     first, second = str(tmp_path / "v1"), str(tmp_path / "v2")
-    write_merged_table(merge_feed(base, feed_rows), first)
+    write_table(merge_feed(base, feed_rows), first)
     stored = spark.read.parquet(first)
-    write_merged_table(merge_feed(stored.drop("origin"), feed_rows), second)
+    write_table(merge_feed(stored.drop("origin"), feed_rows), second)
     assert canonical(spark.read.parquet(second).collect()) == canonical(stored.collect())
 
 
 def test_quarantine_table_is_written(spark, tmp_path):
-    from meteoframe.plans.feed import validate_observation_lines, write_quarantine_table
+    from meteoframe.plans.feed import validate_observation_lines
     tables = str(tmp_path / "tables")
     _frame(spark, DELIVERIES).write.parquet(f"{tables}/obs_lines.parquet")
-    written = write_quarantine_table(spark, tables, str(tmp_path / "quarantine"))
+    validate_observation_lines(spark, tables, str(tmp_path / "quarantine"))
+    written = spark.read.parquet(str(tmp_path / "quarantine"))
     assert canonical(written.collect()) == canonical(validate_observation_lines(spark, tables).collect())
     assert [r.line for r in written.collect()] == ["broken line"]
 
