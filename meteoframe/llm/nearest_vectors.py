@@ -33,6 +33,8 @@ MAX_COPIES = 4
 #: A query reads at most this share of all lists, or MIN_READ lists if that is more.
 #: With many dimensions the neighbours lie in a share of the lists, not in a fixed number.
 READ_SHARE, MIN_READ = 3 / 16, 32
+#: The lists that are read first; what ranks last there is the bar for all others.
+FIRST_LISTS = 8
 #: About the most members and queries of a list that are compared in one group.
 GROUP_MEMBERS, GROUP_QUERIES = 8 * LIST_SIZE, 4_096
 _ROWS = 1_024
@@ -128,7 +130,7 @@ def in_groups(postings: DataFrame, reads: DataFrame, name: str = "list-parts") -
     one = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     return (postings.join(parts, "list").select("list", one("parts").alias("part"), each("query_parts").alias("query_part"), "id", "v"),
-            reads.join(parts, "list").select("list", each("parts").alias("part"), one("query_parts").alias("query_part"), "id", "v"))
+            reads.join(parts, "list").select("list", each("parts").alias("part"), one("query_parts").alias("query_part"), *[c for c in reads.columns if c != "list"]))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -168,35 +170,47 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
                         q = np.sqrt((_matrix(part.column("v")) ** 2).sum(axis=1))[:, None]
                         distances = np.sqrt(np.maximum(distances ** 2 - (q - np.sqrt(longest)) ** 2, 0))
                     row, column = np.nonzero(distances <= ratio * distances[:, :1] + 1e-9)
-                    yield pa.record_batch({"list": pa.array(lists[row, column], pa.int32()), "id": part.column("id").take(pa.array(row)),
-                                           "v": part.column("v").take(pa.array(row))})
+                    yield pa.record_batch({"list": pa.array(lists[row, column], pa.int32()), "place": pa.array(column, pa.int32()),
+                                           "id": part.column("id").take(pa.array(row)), "v": part.column("v").take(pa.array(row))})
         return assign
 
-    kind = "list int, id long, v array<double>"
+    kind = "list int, place int, id long, v array<double>"
     postings = stored(rows.mapInArrow(in_lists(JOIN_RATIO, MAX_COPIES, False), kind), "posting-lists")
-    members, reads = in_groups(postings, asked.mapInArrow(in_lists(READ_RATIO, most_read, True), kind))
+    reads = stored(asked.mapInArrow(in_lists(READ_RATIO, most_read, True), kind), "list-reads")
 
     def best(queries: pa.Table, members: pa.Table) -> pa.Table:
         found = {"query_id": [], "id": [], "score": []}
         if queries.num_rows and members.num_rows:
             members = members.sort_by("id").combine_chunks()
             ids, v = members.column("id").to_numpy(), _matrix(members.column("v").combine_chunks())
-            q, asking = _matrix(queries.column("v").combine_chunks()), queries.column("id").to_pylist()
+            q, asking, bars = _matrix(queries.column("v").combine_chunks()), queries.column("id").to_pylist(), queries.column("bar").to_pylist()
             for i in range(0, len(q), 128):
                 some = q[i:i + 128]
                 scores = np.zeros((len(some), len(v)))
                 for d in range(v.shape[1]):  # in one order for every pair, so that equal vectors have equal scores
                     scores += some[:, d, None] * v[None, :, d]
-                for query, own in zip(asking[i:i + 128], scores):
-                    top = np.argsort(-own, kind="stable")[:k + 1]
+                for query, bar, own in zip(asking[i:i + 128], bars[i:i + 128], scores):
+                    above = np.flatnonzero(own >= bar)
+                    top = above[np.argsort(-own[above], kind="stable")[:k + 1]]
                     top = top[ids[top] != query][:k]
                     found["query_id"] += [query] * len(top)
                     found["id"] += ids[top].tolist()
                     found["score"] += own[top].tolist()
         return pa.table(found, pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
 
-    found = reads.groupBy("list", "part", "query_part").cogroup(members.groupBy("list", "part", "query_part")).applyInArrow(best, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
+
+    def best_of(some: DataFrame, name: str) -> DataFrame:
+        """The best members that the queries find in some of their lists."""
+        members, queries = in_groups(postings, some, f"{name}-parts")
+        on = ["list", "part", "query_part"]
+        found = queries.groupBy(*on).cogroup(members.groupBy(*on)).applyInArrow(best, "query_id long, id long, score double")
+        return found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    first = stored(best_of(reads.where(F.col("place") < FIRST_LISTS).withColumn("bar", F.lit(float("-inf"))), "near-lists"), "first-finds")
+    bars = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+    others = reads.where(F.col("place") >= FIRST_LISTS).join(bars, "id", "left").fillna(float("-inf"), "bar")
+    found = first.drop("rank").unionByName(best_of(others, "far-lists").drop("rank"))
     return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))
