@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most `max_bytes` of text, or of one row with a longer text."""
+def text_slices(batches: Iterator[pa.RecordBatch], columns: str | list[str], max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `max_bytes` of text, or of one row with longer texts."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                    for c in ([columns] if isinstance(columns, str) else columns))
         ends = np.cumsum(sizes)
         start = 0
         while start < len(sizes):

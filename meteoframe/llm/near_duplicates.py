@@ -131,7 +131,7 @@ def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, percent: i
                 yield batch.select(["a", "b"]).take(pa.array(likely(a, b, percent / 100, miss)))
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text_a"):
+        for batch in text_slices(batches, ["text_a", "text_b"]):
             a, b, sets = batch.column("a").to_pylist(), batch.column("b").to_pylist(), _sets(batch)
             common = [len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in zip(a, b)]
             similar = [100 * n >= percent * (len(sets[x]) + len(sets[y]) - n) for n, x, y in zip(common, a, b)]
@@ -154,7 +154,7 @@ def _pairs_around_hubs(around: DataFrame, texts: DataFrame, percent: int) -> Dat
     Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
     """
     def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text_a"):
+        for batch in text_slices(batches, ["text_a", "text_b"]):
             hubs, ids, sets = batch.column("a").to_pylist(), batch.column("b").to_pylist(), _sets(batch)
             rest = [np.setdiff1d(sets[x], sets[hub], assume_unique=True) for hub, x in zip(hubs, ids)]
             sizes = [len(sets[x]) for x in ids]

@@ -29,7 +29,6 @@ from meteoframe.llm.arrow import text_slices, texts_of
 from meteoframe.llm.byte_pairs import SPLIT_PATTERN
 from meteoframe.llm.ordering import with_running_total
 from meteoframe.llm.storage import stored
-from meteoframe.llm.word_ids import WordIds
 
 SEQUENCE = 2048
 #: Tokens of one round: each sequence is a window that gets the target proportions.
@@ -37,26 +36,23 @@ ROUND = SEQUENCE
 
 
 @functools.lru_cache(maxsize=1)
-def _word_ids(ranks: bytes) -> WordIds:
-    """The tokenizer with its memory of words, built once in each Python worker."""
+def _tokenizer(ranks: bytes) -> tiktoken.Encoding:
+    """The tokenizer, built once in each Python worker."""
     vocabulary = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    model = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
-    return WordIds(lambda words: [model.encode_ordinary(w) for w in words])
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
 
 
 def tokenized(docs: DataFrame, ranks: bytes, key: str, text: str, source: str, end_id: int) -> DataFrame:
     """Columns `row` (unique), `key`, `source` and `ids`: the text's ids, then `end_id`."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+        model, row = _tokenizer(ranks), TaskContext.get().partitionId() << 33
         for batch in text_slices(batches, text):
-            flat, lengths = _word_ids(ranks)(texts_of(batch, text))
-            ends = np.cumsum(lengths)
-            ids = np.insert(flat, ends, end_id)
-            offsets = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+            found = [np.array([*model.encode_ordinary(t), end_id], dtype=np.int32) for t in texts_of(batch, text)]
+            offsets = np.cumsum([0, *map(len, found)])
             yield pa.record_batch({
                 "row": pa.array(np.arange(row, row + batch.num_rows)), "key": batch.column(key).cast(pa.int64()),
                 "source": batch.column(source).cast(pa.string()),
-                "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))})
+                "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))})
             row += batch.num_rows
 
     return docs.select(key, text, source).mapInArrow(encode, "row long, key long, source string, ids array<int>")

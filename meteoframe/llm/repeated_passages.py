@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meteoframe.llm.columns import free_name
 from meteoframe.llm.word_windows import window_hashes, word_hashes
 
 #: A word with the blanks behind it.
@@ -66,7 +67,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     given = docs.drop("n_words", "n_removed")
     n_bytes = given.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n_blocks, n_buckets = n_bytes // BLOCK_BYTES + 1, n_bytes // (6 * BUCKET_WINDOWS) + 1
-    blocked = given.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int"))
+    part = free_name(given, "_block")
+    blocked = given.withColumn(part, F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int"))
 
     def first_in_block(table: pa.Table) -> pa.Table:
         block = _Block(table, key, text, size)
@@ -74,7 +76,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         keys = block.keys[block.documents[first]]
         bucket = ((hashes >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
         cuts = np.searchsorted(bucket, np.arange(n_buckets + 1, dtype=np.uint64))
-        own = table.column("_block")[0].as_py()
+        own = table.column(part)[0].as_py()
         rows = [{"bucket": b, "block": own, "n": int(hi - lo), "hashes": _packed(np.diff(hashes[lo:hi], prepend=np.uint64(0))),
                  "keys": _packed(keys[lo:hi])} for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])) if hi > lo]
         return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("n", pa.int32()),
@@ -107,12 +109,12 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         n_kept = np.diff(np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], ends])])
         left = [t if n == k else b"".join(compress(_WORD.findall(t), kept[e - n:e]))
                 for t, n, k, e in zip(block.texts, block.counts, n_kept, ends)]
-        out = block.table.drop_columns(["_block"])
+        out = block.table.drop_columns([part])
         out = out.set_column(out.schema.get_field_index(text), text, pa.array(left, pa.binary()).cast(pa.string()))
         return out.append_column("n_words", pa.array(block.counts, pa.int64())).append_column(
             "n_removed", pa.array(block.counts - n_kept, pa.int64()))
 
     schema = T.StructType([*given.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    firsts = blocked.groupBy("_block").applyInArrow(first_in_block, "bucket int, block int, n int, hashes binary, keys binary")
+    firsts = blocked.groupBy(part).applyInArrow(first_in_block, "bucket int, block int, n int, hashes binary, keys binary")
     repeats = firsts.groupBy("bucket").applyInArrow(seen_before, "_block int, n int, hashes binary")
-    return blocked.groupBy("_block").cogroup(repeats.groupBy("_block")).applyInArrow(without_repeats, schema)
+    return blocked.groupBy(part).cogroup(repeats.groupBy("_block")).applyInArrow(without_repeats, schema)

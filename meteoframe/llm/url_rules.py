@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm.columns import ascii_lower
+from meteoframe.llm.columns import ascii_lower, free_name
 
 #: Host words of sites without text worth training on.
 SPAM_HOST_WORDS = ["pills", "casino", "bets", "adult", "ads", "spam"]
@@ -62,7 +62,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     those four names are replaced; all other columns and repeated rows are kept.
     """
     site = F.concat(host_of(F.col(url)), path_of(F.col(url)))
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "_site")]
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    own_site, decision_of = free_name(pages, "_site"), free_name(pages, "_decision")
     urls = pages.select(site.alias("_site")).where("_site != ''").distinct()
     tokens = urls.select("_site", F.explode(tokens_of(F.col("_site"))).alias("token"))
 
@@ -75,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     decision = F.struct("precedence", "pattern", "rule", "verdict")
     decided = (tokens.join(index, "token").where(F.expr("_site rlike pattern"))
                .groupBy("_site").agg(F.min_by(decision, F.struct(-F.col("precedence"), F.col("pattern"))).alias("_decision")))
-    return (pages.select(*kept, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), site.alias("_site"))
-            .join(decided, "_site", "left")
-            .select(*kept, "host", "path", F.col("_decision.rule").alias("rule"),
-                    F.coalesce("_decision.verdict", F.lit("allow")).alias("verdict")))
+    return (pages.select(*kept, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), site.alias(own_site))
+            .join(decided.select(F.col("_site").alias(own_site), F.col("_decision").alias(decision_of)), own_site, "left")
+            .select(*kept, "host", "path", F.col(f"{decision_of}.rule").alias("rule"),
+                    F.coalesce(f"{decision_of}.verdict", F.lit("allow")).alias("verdict")))

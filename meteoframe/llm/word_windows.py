@@ -1,21 +1,22 @@
 """Hashes of all windows of consecutive words in a batch of texts (Rabin-Karp).
 
-Both steps, letters to words and words to windows, are differences of running
-sums of a polynomial modulo 2^64, so the cost doesn't depend on the window size
-and NumPy does the work.  Two different windows have equal hashes with a chance
-of about 2^-60.
+Each distinct word gets 64 bits of a cryptographic hash, because texts can be built
+whose polynomial hashes are equal.  Windows are short, and their hashes are
+differences of running sums of a polynomial over the words' numbers, so the cost
+doesn't depend on the window size and NumPy does the work.  Two different windows
+have equal hashes with a chance of about 2^-54 at most.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
 _U64 = np.uint64
-_LETTER, _WORD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-#: Space and the control characters from tab to carriage return separate words.
-BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-#: Words that are hashed in one step, to bound the memory for their letters.
-_STEP = 100_000
+_WORD = 0xD6E8FEB86659FD93
+#: Words whose hashes a process remembers.
+_KNOWN_WORDS = 400_000
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -37,19 +38,24 @@ def span_hashes(values: np.ndarray, base: int, starts: np.ndarray, ends: np.ndar
     return (sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), len(values))[starts]
 
 
+class _Hashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        return found
+
+
+_known = _Hashes()
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, one text after another, and the number of words of each text."""
-    data = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)
-    blank = BLANK[data]
-    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    hashes = np.zeros(len(starts), dtype=_U64)
-    for i in range(0, len(starts), _STEP):
-        s, e = starts[i:i + _STEP], ends[i:i + _STEP]
-        letters = data[s[0]:e[-1]].astype(_U64) + _U64(1)
-        hashes[i:i + _STEP] = mixed(span_hashes(letters, _LETTER, s - s[0], e - s[0]) + (e - s).astype(_U64))
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    return hashes, np.diff(np.searchsorted(starts, text_ends, side="right"), prepend=0)
+    if len(_known) > _KNOWN_WORDS:
+        _known.clear()
+    found = []
+    for text in texts:
+        words = text.split()  # at space and the control characters from tab to carriage return
+        found.append(np.fromiter(map(_known.__getitem__, words), dtype=_U64, count=len(words)))
+    return np.concatenate(found) if found else np.zeros(0, dtype=_U64), np.array([len(f) for f in found], dtype=np.int64)
 
 
 def window_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -346,3 +346,49 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
 def test_token_digests_cover_all_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert queries.token_digests(spark, folder).count() == spark.read.parquet(f"{folder}/documents.parquet").count()
+
+
+def test_words_built_to_have_equal_polynomial_hashes_are_told_apart(spark):
+    """Thue-Morse words of two letters agree in any polynomial hash modulo a power of two."""
+    one = "".join("ab"[bin(i).count("1") & 1] for i in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rest = [f"w{i}" for i in range(19)]
+    docs = spark.createDataFrame([(1, " ".join([one, *rest])), (2, " ".join([other, *rest])), (3, one), (4, other)], "doc_id long, text string")
+    assert [r.n_removed for r in repeated_passages.remove_repeated_passages(docs).collect()] == [0] * 4
+    alone = near_duplicates.near_duplicate_groups(docs.where("doc_id > 2")).collect()
+    assert all(r.doc_id == r.component_id for r in alone)
+
+
+def test_columns_with_names_of_the_operators_own_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 7), (2, "c", "y", 8)], "doc_id long, text string, _block string, _BLOCK_ int")
+    got = repeated_passages.remove_repeated_passages(docs).orderBy("doc_id")
+    assert [(r["_block"], r["_BLOCK_"]) for r in got.collect()] == [("x", 7), ("y", 8)]
+    pages = spark.createDataFrame([("http://a.net/", "x", 7)], "url string, _site string, _decision int")
+    rules = url_rules.site_rules(spark, [("block", "net/")])
+    assert [tuple(r) for r in url_rules.judge_urls(pages, rules).collect()] == [("http://a.net/", "x", 7, "a.net", "/", "net/", "block")]
+
+
+def test_urls_are_judged_as_by_trying_every_rule(spark):
+    rng = random.Random(3)
+    names = ["a", "b", "shop", "Casino", "x-bets", "example", "net", "org"]
+    urls = [rng.choice(["http://", "https://", "", "x://y://"]) + ".".join(rng.choices(names, k=rng.randint(1, 4)))
+            + rng.choice(["", "/", "/de/", "/de", "/fr/a/?q=1", "?x=/de/", "#f", ":80/de/x"]) for _ in range(400)] + [None, "", "://", "http://\n.net/"]
+    sites = [("block", "net/"), ("allow", "example.net/de/"), ("block", "org/fr/"), ("allow", "shop.org/"), ("block", "a.b/d")]
+    rules = url_rules.site_rules(spark, sites)
+    got = url_rules.judge_urls(spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i int, url string"), rules).collect()
+    for r in got:
+        url = urls[r.i] or ""
+        rest = url.split("://", 1)[1] if "://" in url else ""
+        host = re.split(r"[/?#]", rest)[0]
+        path, host = re.split(r"[?#]", rest[len(host):])[0], host.translate({c: c + 32 for c in range(65, 91)})
+        fits = [(len(rule), rule, verdict) for verdict, rule in sites
+                if (host == rule.split("/")[0] or host.endswith("." + rule.split("/")[0])) and path.startswith("/" + rule.split("/", 1)[1])]
+        assert (r.host, r.path, r.rule, r.verdict) == (host, path, *(max(fits)[1:] if fits else (None, "allow")))
+
+
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    empty = spark.createDataFrame([], "doc_id long, url string, text string, record_uri string, id long, payload string")
+    assert url_rules.judge_urls(empty, url_rules.site_rules(spark, [("block", "net/")])).count() == 0
+    assert empty.select(fingerprints.fingerprint(F.col("text"))).count() == 0
+    web_archives.write_archives(empty.select("id", "record_uri", "url", "payload"), str(tmp_path / "archives"))
+    assert web_archives.read_pages(spark, str(tmp_path / "archives")).count() == 0
