@@ -52,13 +52,13 @@ def country_month_bulletin(spark: SparkSession, tables_dir: str, output_dir: str
 
     Writes the tables `quarantine`, `observations` and `bulletin` to `output_dir`, by
     default a new folder beside the checkpoints.  Each follows from the given tables
-    alone, so a chain that broke off can be run again.
+    alone, so a chain that broke off can be run again into another folder.
     """
     output = output_dir or scratch_path(spark, "bulletin")
     feed.validate_observation_lines(spark, tables_dir, f"{output}/quarantine")
     readings = feed.upsert_observation_feed(spark, tables_dir, f"{output}/observations")
-    monthly_bulletin(readings, inputs.directory(spark, tables_dir), inputs.countries(spark, tables_dir)).write.mode("overwrite").parquet(f"{output}/bulletin")
-    return spark.read.parquet(f"{output}/bulletin")
+    bulletin = monthly_bulletin(readings, inputs.directory(spark, tables_dir), inputs.countries(spark, tables_dir))
+    return feed.write_table(bulletin, f"{output}/bulletin")
 
 
 COUNTRY_MONTH_BULLETIN_SQL = feed.UPSERT_OBSERVATION_FEED_SQL.replace("WITH ", "WITH " + STATIONS_SQL_CTES.strip() + ",", 1).replace(

@@ -6,8 +6,8 @@
 The job is `<module>.<function>` inside `meteoframe.plans`; parameters are
 keyword arguments given as name=value (numbers, dates as YYYY-MM-DD, lists as
 comma-separated text, anything else as text).  Results are written with
-Spark's writer (Parquet by default), never collected to the driver; without
---output a sample of rows is shown instead.
+Spark's writer (Parquet by default) to a folder that must not exist yet, never
+collected to the driver; without --output a sample of rows is shown instead.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("meteoframe-job", master=args.master)
     result = run_job(spark, args.job, args.tables_dir, {k: parse_value(v) for k, v in params.items()})
     if args.output:
-        result.write.mode("overwrite").format(args.format).save(args.output)
+        result.write.format(args.format).save(args.output)
     else:
         result.show(20, truncate=False)
 

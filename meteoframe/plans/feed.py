@@ -33,14 +33,14 @@ def validate_observation_lines(spark: SparkSession, tables_dir: str, path: str |
     """Write the invalid lines, with the first rule each breaks, as a quarantine table and return it.
 
     The table goes to `path`, by default a new folder beside the checkpoints.  It
-    follows from the delivered lines alone, so that the job can be rerun.
+    follows from the delivered lines alone, so that another run gives the same rows.
     """
     return write_table(lines.validate_observation_lines(inputs.obs_lines(spark, tables_dir)), path or scratch_path(spark, "quarantine"))
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
-    """Write a table to `path` and return it as read back."""
-    table.write.mode("overwrite").parquet(path)
+    """Write a table to `path`, where nothing may be yet, and return it as read back."""
+    table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -161,7 +161,8 @@ def upsert_observation_feed(spark: SparkSession, tables_dir: str, path: str | No
     """Merge the whole parsed feed into the observations, write them as a new table and return it.
 
     It has the latest reading per key.  The table goes to `path`, by default a new
-    folder beside the checkpoints; it must not be the table that is read.
+    folder beside the checkpoints.  Nothing is replaced: readers change over to
+    the new table once it is complete.
     """
     merged = merge_feed(inputs.observations(spark, tables_dir), inputs.feed(spark, tables_dir))
     return write_table(merged, path or scratch_path(spark, "observations"))

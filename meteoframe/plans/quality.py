@@ -58,12 +58,12 @@ def write_checked_readings(current: DataFrame, quarantine_path: str, clean_path:
     """Check current readings and write them as two tables: every reading lies in exactly one of them.
 
     The quarantine table has a row per reading and reason.  Both tables follow from
-    the readings alone, so that the job can be rerun.
+    the readings alone, so another run, into new folders, gives the same rows.
     """
     checked = with_reasons(current).persist()
     quarantined = checked.where(F.size("reasons") > 0).withColumn("reason", F.explode("reasons"))
-    quarantined.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
-    checked.where(F.size("reasons") == 0).select(*OBSERVATION_COLUMNS).write.mode("overwrite").parquet(clean_path)
+    quarantined.select(*QUARANTINE_COLUMNS).write.parquet(quarantine_path)
+    checked.where(F.size("reasons") == 0).select(*OBSERVATION_COLUMNS).write.parquet(clean_path)
     checked.unpersist()
 
 

@@ -112,8 +112,8 @@ def start_daily_element_counts(lines: DataFrame, log_path: str, counts_path: str
     """
     spark = lines.sparkSession
     # So that there is a table to read before the first batch.
-    spark.createDataFrame([], LINE_LOG_SCHEMA).write.mode("overwrite").parquet(batch_path(log_path, -1))
-    spark.createDataFrame([], COUNTS_SCHEMA).write.mode("overwrite").parquet(batch_path(counts_path, -1))
+    spark.createDataFrame([], LINE_LOG_SCHEMA).write.mode("ignore").parquet(batch_path(log_path, -1))
+    spark.createDataFrame([], COUNTS_SCHEMA).write.mode("ignore").parquet(batch_path(counts_path, -1))
     details = ["received_at", "is_valid", "obs_date", "element", "station_id"]
     checked = classify_lines(lines.where(F.col("line_no") != 1)).select(
         "file_name", "line_no", F.struct("received_at", F.col("reason").isNull().alias("is_valid"), *details[2:]).alias("now"))
