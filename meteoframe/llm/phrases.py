@@ -131,9 +131,25 @@ def _frequent_ids(bits: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
     return np.where((left != 0) & (right != 0) & _may_be_frequent(bits, ids), ids, 0)
 
 
-def _parts(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    distinct, first = np.unique(ids, return_index=True)
-    return pa.record_batch({"id": distinct, "left": left[first], "right": right[first]})
+def _parts(relation: DataFrame, longer: DataFrame) -> DataFrame:
+    """The parts `left` and `right` by which longer phrases are spelled, some of other phrases among them.
+
+    One occurrence tells them.  Nearly all frequent phrases have one in a sixteenth of
+    the rows, so all rows are only searched for what is missing there.
+    """
+    def within(rows: DataFrame, phrases: DataFrame) -> DataFrame:
+        bits = _filter(phrases)
+
+        def spell(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+            ids = _frequent_ids(bits, left, right)
+            distinct, first = np.unique(ids[ids != 0], return_index=True)
+            first = np.flatnonzero(ids)[first]
+            return pa.record_batch({"id": distinct, "left": left[first], "right": right[first]})
+        return _joined(rows, spell, "id long, left long, right long").distinct()
+
+    some = F.pmod(F.xxhash64(F.get("ids", F.lit(0)), F.size("ids")), F.lit(16)) == 0
+    found = stored(within(relation.where(some), longer), "parts")
+    return found.unionByName(within(relation, longer.join(found, "id", "left_anti"))).distinct()
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", most_words: int = 5, least_count: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -153,8 +169,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", mo
         longer = _joined(relation, _counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
         longer = stored(longer, "longer-phrases")
         bits = _filter(longer)
-        # Only frequent phrases need their parts, by which they are spelled.
-        parts = _joined(relation, lambda left, right, bits=bits: _parts(_frequent_ids(bits, left, right), left, right), "id long, left long, right long").distinct()
+        parts = _parts(relation, longer)
         before, after = frequent.select(F.col("id").alias("left"), "lang", "phrase"), frequent.select(F.col("id").alias("right"), "last")
         frequent = stored(longer.join(parts, "id").join(before, "left").join(after, "right").select(
             "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "n"), "frequent-phrases")
