@@ -43,8 +43,9 @@ def delivered_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger
     return reader.parquet(landing_dir)
 
 
-def _start(frame: DataFrame, handler, checkpoint_path: str, output_mode: str, available_now: bool,
-           name: str) -> StreamingQuery:
+def start_batches(frame: DataFrame, handler, checkpoint_path: str, output_mode: str, available_now: bool,
+                  name: str) -> StreamingQuery:
+    """Start a query that hands each micro-batch to `handler`: all that has landed, or for good once a minute."""
     writer = (
         frame.writeStream.queryName(name).outputMode(output_mode)
         .option("checkpointLocation", checkpoint_path).foreachBatch(handler)
@@ -78,7 +79,7 @@ def start_feed_ingestion(lines: DataFrame, readings_path: str, quarantine_path:
             batch_path(quarantine_path, batch_id))
         batch.unpersist()
 
-    return _start(checked, write_batch, checkpoint_path, "append", available_now, "feed_ingestion")
+    return start_batches(checked, write_batch, checkpoint_path, "append", available_now, "feed_ingestion")
 
 
 def ingested_readings(spark: SparkSession, readings_path: str) -> DataFrame:
@@ -143,7 +144,7 @@ def start_daily_element_counts(lines: DataFrame, log_path: str, counts_path: str
         if (batch_id + 1) % compact_every == 0:
             compact(spark, counts_path, COUNTS_SCHEMA, batch_id, _summed)
 
-    return _start(checked, write_batch, checkpoint_path, "append", available_now, "daily_element_counts")
+    return start_batches(checked, write_batch, checkpoint_path, "append", available_now, "daily_element_counts")
 
 
 def _summed(counts: DataFrame) -> DataFrame:
@@ -188,7 +189,7 @@ def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: st
         if (batch_id + 1) % compact_every == 0:
             compact(spark, table_path, merged.schema, batch_id, merge_ranked)
 
-    return _start(lines, merge_batch, checkpoint_path, "append", available_now, "latest_readings")
+    return start_batches(lines, merge_batch, checkpoint_path, "append", available_now, "latest_readings")
 
 
 def current_observations(spark: SparkSession, table_path: str) -> DataFrame:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from meteoframe.plans import bulletin, catalog, climate, feed, globe, proximity, quality, questions, readings, regions, storms, summaries
+from meteoframe.plans import (
+    bulletin, catalog, climate, feed, globe, history, maps, proximity, publication, quality, questions, readings, regions, similar, storms,
+    summaries,
+)
 from meteoframe.sources import station_list
 from tests.conftest import canonical, duck_over
 
-MODULES = (questions, readings, regions, climate, summaries, feed, catalog, proximity, bulletin, globe, quality, storms)
+MODULES = (questions, readings, regions, climate, summaries, feed, catalog, proximity, bulletin, globe, quality, storms, history, maps,
+           publication, similar)
 
 
 def _pairs():
