@@ -58,6 +58,16 @@ NOTICES = [
        [f"of the GNU {kind}General Public", f"version {version} of the License"])
       for license, kind, version in (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"),
                                      ("AGPL-3.0", "Affero ", "3"))),
+    ("MIT", "Licensed under the MIT License", []),
+    ("MIT", "Distributed under the MIT License", []),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004", ["Apache License Version 2.0"]),
+    ("MPL-2.0", "Licensed under the Mozilla Public License 2.0", ["Mozilla Public License 2.0"]),
+    *((f"{short}-{version}.0", f"{verb} under the {short} v{version}", []) for verb in ("Licensed", "Released", "Distributed")
+      for short, version in (("GPL", "2"), ("GPL", "3"), ("AGPL", "3"), ("LGPL", "3"))),
+    # The tags of source files.  That of the MIT licence has four words only, too few for a run of five.
+    *((license, f"SPDX-License-Identifier: {license}", [f"License-Identifier: {license}"])
+      for license in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+                      "AGPL-3.0", "MPL-2.0")),
 ]
 BANDS, WINDOW, STEP, SHINGLE = 32, 4, 2, 5
 #: A notice is present if this share of its shingles is.

@@ -245,6 +245,16 @@ def test_licenses_are_found_with_small_changes(spark):
     assert {(r.doc_id, r.license) for r in found.collect()} == {(1, "MIT"), (2, "GPL-3.0"), (7, "GPL-3.0")}
 
 
+def test_short_notices_and_source_file_tags_are_found(spark):
+    texts = {"// SPDX-License-Identifier: GPL-2.0-or-later\n#include <stdio.h>": "GPL-2.0", "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+             "The code is licensed under the MIT License (see below).": "MIT", "This tool is licensed under the GPL v3.": "GPL-3.0",
+             "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/": "Apache-2.0",
+             "We are licensed under the state law": None, "an SPDX license identifier goes here": None}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_licenses(docs, licenses.notices(spark, licenses.NOTICES)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, x) for i, x in enumerate(texts.values()) if x]
+
+
 def test_related_licenses_are_told_apart(spark):
     header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
               "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
