@@ -1,11 +1,15 @@
-"""Approximate nearest neighbours by inner product, with balanced posting lists.
+"""Nearest neighbours by inner product, with balanced posting lists and bounds.
 
-After SPANN (Chen et al., 2021): vectors are clustered into lists of like size; a
-vector near the border of several lists is put into each of them; and a query
-reads only lists whose centroid is hardly farther than the nearest one.  The
-centroids are few enough for the memory of every task, where a graph of
-neighbouring centroids finds the near ones of each vector.  A query reads many
-lists, so it is compared with every centroid.  The lists are Spark's groups.
+After SPANN (Chen et al., 2021): vectors are clustered into lists of like size, whose
+centroids are few enough for the memory of every task.  There a graph of neighbouring
+centroids finds the near ones of each vector.  A query first reads its nearest lists;
+what ranks last there is its bar for all others.
+
+How near a list's members can come to a query follows from its centroid and radius.
+Lists that can't reach the bar are passed over, and all others are read, so the result
+is exact for vectors of any distribution.  Where clusters are blurred, as with many
+dimensions, few lists can be passed over.  So lists next to each other are read together
+in blocks, as products of matrices: a query is sent once to a block of thousands of vectors.
 
 Inner products become distances by one more dimension: it brings all vectors to
 the same length, and the query has zero there.
@@ -13,7 +17,6 @@ the same length, and the query has zero there.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,20 +26,18 @@ from pyspark.sql import functions as F
 
 from meteoframe.llm.storage import stored
 
-#: Vectors in a list, before replicas.
+#: Vectors in a list.
 LIST_SIZE = 128
 #: The most vectors that the centroids are fitted on, and the most centroids.
 SAMPLE, MAX_LISTS = 40_000, 8_192
-#: A vector joins lists up to this much farther than its nearest, a query reads them.
-JOIN_RATIO, READ_RATIO = 1.1, 1.7
-MAX_COPIES = 4
-#: A query reads at most this share of all lists, or MIN_READ lists if that is more.
-#: With many dimensions the neighbours lie in a share of the lists, not in a fixed number.
-READ_SHARE, MIN_READ = 3 / 16, 32
-#: The lists that are read first; what ranks last there is the bar for all others.
+#: The lists that are read first.
 FIRST_LISTS = 8
+#: Centroids from which every walk over the graph starts.
+ENTRIES = 64
 #: About the most members and queries of a list that are compared in one group.
 GROUP_MEMBERS, GROUP_QUERIES = 8 * LIST_SIZE, 4_096
+#: The same for a block of lists.
+BLOCK_MEMBERS, BLOCK_QUERIES = 16_384, 16_384
 _ROWS = 1_024
 
 
@@ -67,7 +68,7 @@ class CentroidGraph:
         self.links = np.zeros((n, min(links, n)), dtype=np.int64)
         for i in range(0, n, _ROWS):
             self.links[i:i + _ROWS] = np.argsort(self._distances(self.centroids[i:i + _ROWS], np.arange(n)[None]), axis=1)[:, :links]
-        self.entries = np.linspace(0, n - 1, min(n, 2 * MIN_READ)).astype(np.int64)
+        self.entries = np.linspace(0, n - 1, min(n, ENTRIES)).astype(np.int64)
 
     def _distances(self, vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
         if len(ids) == 1:
@@ -102,12 +103,6 @@ class CentroidGraph:
             found, distances = np.take_along_axis(found, by_id, 1), np.take_along_axis(distances, by_id, 1)
             distances[:, 1:][found[:, 1:] == found[:, :-1]] = np.inf
 
-    def nearest_of_all(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of exactly the k nearest centroids of each vector, nearest first."""
-        distances = self._distances(vectors.astype(np.float32), np.arange(len(self.centroids))[None])
-        ids = np.argsort(distances, axis=1, kind="stable")[:, :k]
-        return ids, np.sqrt(np.take_along_axis(distances, ids, 1))
-
 
 def usable(vector: Column) -> Column:
     """Neither null nor zero, and without null, infinite or undefined components."""
@@ -119,98 +114,134 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def in_groups(postings: DataFrame, reads: DataFrame, name: str = "list-parts") -> tuple[DataFrame, DataFrame]:
+def in_groups(postings: DataFrame, reads: DataFrame, name: str = "list-parts", most_members: int = GROUP_MEMBERS,
+              most_queries: int = GROUP_QUERIES) -> tuple[DataFrame, DataFrame]:
     """Both with `part` and `query_part`, so that each member and query of a list meet in one group.
 
-    A list that outgrew the others, by copies of one vector say, has many members
+    A list that outgrew the others, by vectors much alike say, has many members
     and many queries, so both are split.  Lists that no query reads are left out.
     """
     counted = lambda df, most, parts: df.groupBy("list").agg(F.ceil(F.count("*") / most).cast("int").alias(parts))
-    parts = stored(counted(postings, GROUP_MEMBERS, "parts").join(counted(reads, GROUP_QUERIES, "query_parts"), "list"), name)
+    parts = stored(counted(postings, most_members, "parts").join(counted(reads, most_queries, "query_parts"), "list"), name)
     one = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     return (postings.join(parts, "list").select("list", one("parts").alias("part"), each("query_parts").alias("query_part"), "id", "v"),
             reads.join(parts, "list").select("list", each("parts").alias("part"), one("query_parts").alias("query_part"), *[c for c in reads.columns if c != "list"]))
 
 
+def _taken(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Some rows of a batch, repeated as `rows` tells, beside new columns; in small batches, however many rows there are."""
+    for i in range(0, len(rows), _ROWS):
+        taken = batch.take(pa.array(rows[i:i + _ROWS]))
+        yield pa.record_batch({name: pa.array(column[i:i + _ROWS]) for name, column in columns.items()} | {name: taken.column(name) for name in batch.schema.names})
+
+
+def _best_members(k: int, slack: float):
+    """A function that finds for each of a group's queries its `k` best members, among those that reach its bar.
+
+    Products of matrices single out who can be among them.  Their rounding depends on
+    the place in the matrix and stays below `slack`, so scores are summed up again in
+    one order for every pair: equal vectors have equal scores.
+    """
+    def best(queries: pa.Table, members: pa.Table) -> pa.Table:
+        found = {"query_id": [], "id": [], "score": []}
+        if queries.num_rows and members.num_rows:
+            members = members.sort_by("id").combine_chunks()
+            ids, v = members.column("id").to_numpy(), _matrix(members.column("v").combine_chunks())
+            q, asking, bars = _matrix(queries.column("v").combine_chunks()), queries.column("id").to_pylist(), queries.column("bar").to_pylist()
+            for i in range(0, len(q), 128):
+                for query, vector, bar, near in zip(asking[i:i + 128], q[i:i + 128], bars[i:i + 128], q[i:i + 128] @ v.T):
+                    above = np.flatnonzero(near >= bar - slack)
+                    if len(above) > k + 1:
+                        above = above[near[above] >= np.partition(near[above], -k - 1)[-k - 1] - 2 * slack]
+                    scores = np.cumsum(v[above] * vector, axis=1)[:, -1]
+                    top = np.argsort(-scores, kind="stable")[:k + 1]
+                    top = top[ids[above[top]] != query][:k]
+                    found["query_id"] += [query] * len(top)
+                    found["id"] += ids[above[top]].tolist()
+                    found["score"] += scores[top].tolist()
+        return pa.table(found, pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
+    return best
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """For each query its `k` nearest of all vectors found: `query_id`, `rank`, `key` and `score`.
+    """For each query its `k` nearest of all vectors: `query_id`, `rank`, `key` and `score`.
 
     `score` is the exact inner product in double precision; ties go to the smaller
     key.  The vector with the query's own key is left out.  Null, zero, infinite and
     incomplete vectors take no part, so such queries have no rows.  All vectors
     need the same number of components; of rows that share a key, one counts.
     """
-    clean = lambda df: df.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v")).where(F.col("id").isNotNull() & usable(F.col("v")))
-    rows, asked = clean(vectors), clean(queries)
+    def clean(df: DataFrame) -> DataFrame:
+        rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")).where(F.col("id").isNotNull() & usable(F.col("v")))
+        return rows.withColumn("nth", F.row_number().over(Window.partitionBy("id").orderBy("v"))).where("nth = 1").drop("nth")
+
+    # Of equal vectors, only the k + 1 smallest keys can be among anyone's nearest.
+    copies = Window.partitionBy("v").orderBy("id")
+    rows = stored(clean(vectors).withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1).drop("nth"), "vectors")
+    asked = stored(clean(queries), "queries")
     square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
     n, longest = rows.agg(F.count("*"), F.max(square)).first()
-    result = f"query_id long, rank int, `{key}` long, score double"
     if not n:
-        return vectors.sparkSession.createDataFrame([], result)
+        return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, `{key}` long, score double")
 
     # A bounded sample, the same in every run, whatever the number of vectors.
-    sample = _matrix(pa.array(r[0] for r in rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").collect()))
+    sample = _matrix(rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toArrow().column("v").combine_chunks())
+    length = lambda v: np.sqrt((v ** 2).sum(axis=1))
 
     def lifted(v: np.ndarray, query: bool = False) -> np.ndarray:
         rest = np.zeros(len(v)) if query else np.sqrt(np.maximum(longest - (v ** 2).sum(axis=1), 0))
         return np.column_stack([v, rest])
 
     graph = CentroidGraph(balanced_centroids(lifted(sample), min(-(-n // LIST_SIZE), MAX_LISTS)))
-    most_read = max(MIN_READ, math.ceil(READ_SHARE * len(graph.centroids)))
-
-    def in_lists(ratio: float, most: int, query: bool) -> object:
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i in range(0, batch.num_rows, _ROWS):
-                    part = batch.slice(i, _ROWS)
-                    lists, distances = (graph.nearest_of_all if query else graph.nearest)(lifted(_matrix(part.column("v")), query), most)
-                    if query:
-                        # All vectors have one length, so a query is compared by how much it exceeds the least distance there can be.
-                        q = np.sqrt((_matrix(part.column("v")) ** 2).sum(axis=1))[:, None]
-                        distances = np.sqrt(np.maximum(distances ** 2 - (q - np.sqrt(longest)) ** 2, 0))
-                    row, column = np.nonzero(distances <= ratio * distances[:, :1] + 1e-9)
-                    yield pa.record_batch({"list": pa.array(lists[row, column], pa.int32()), "place": pa.array(column, pa.int32()),
-                                           "id": part.column("id").take(pa.array(row)), "v": part.column("v").take(pa.array(row))})
-        return assign
-
-    kind = "list int, place int, id long, v array<double>"
-    postings = stored(rows.mapInArrow(in_lists(JOIN_RATIO, MAX_COPIES, False), kind), "posting-lists")
-    reads = stored(asked.mapInArrow(in_lists(READ_RATIO, most_read, True), kind), "list-reads")
-
-    def best(queries: pa.Table, members: pa.Table) -> pa.Table:
-        found = {"query_id": [], "id": [], "score": []}
-        if queries.num_rows and members.num_rows:
-            members = members.sort_by("id").combine_chunks()
-            ids, v = members.column("id").to_numpy(), _matrix(members.column("v").combine_chunks())
-            q, asking, bars = _matrix(queries.column("v").combine_chunks()), queries.column("id").to_pylist(), queries.column("bar").to_pylist()
-            for i in range(0, len(q), 128):
-                some = q[i:i + 128]
-                scores = np.zeros((len(some), len(v)))
-                for d in range(v.shape[1]):  # in one order for every pair, so that equal vectors have equal scores
-                    scores += some[:, d, None] * v[None, :, d]
-                for query, bar, own in zip(asking[i:i + 128], bars[i:i + 128], scores):
-                    above = np.flatnonzero(own >= bar)
-                    top = above[np.argsort(-own[above], kind="stable")[:k + 1]]
-                    top = top[ids[top] != query][:k]
-                    found["query_id"] += [query] * len(top)
-                    found["id"] += ids[top].tolist()
-                    found["score"] += own[top].tolist()
-        return pa.table(found, pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
-
+    centres = graph.centroids[:, :-1].astype(np.float64)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(i, _ROWS)
+                v = _matrix(part.column("v"))
+                lists = graph.nearest(lifted(v), 4)[0][:, 0]
+                yield from _taken(part, np.arange(len(v)), list=lists.astype(np.int32), away=length(v - centres[lists]))
+
+    def first_reads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(i, _ROWS)
+                lists = graph.nearest(lifted(_matrix(part.column("v")), True), FIRST_LISTS)[0]
+                yield from _taken(part, np.repeat(np.arange(len(lists)), lists.shape[1]), list=lists.ravel().astype(np.int32))
+
+    postings = stored(rows.mapInArrow(listed, "list int, away double, id long, v array<double>"), "posting-lists")
+    radii = np.full(len(centres), -np.inf)
+    for found, away in postings.groupBy("list").agg(F.max("away")).collect():
+        radii[found] = away
+
+    # Rounding errors of a product are far smaller than this.
+    slack = 1e-11 * np.sqrt(longest * (asked.agg(F.max(square)).first()[0] or 0))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
 
-    def best_of(some: DataFrame, name: str) -> DataFrame:
-        """The best members that the queries find in some of their lists."""
-        members, queries = in_groups(postings, some, f"{name}-parts")
+    def best_of(members: DataFrame, queries: DataFrame) -> DataFrame:
         on = ["list", "part", "query_part"]
-        found = queries.groupBy(*on).cogroup(members.groupBy(*on)).applyInArrow(best, "query_id long, id long, score double")
-        return found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-    first = stored(best_of(reads.where(F.col("place") < FIRST_LISTS).withColumn("bar", F.lit(float("-inf"))), "near-lists"), "first-finds")
-    bars = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
-    others = reads.where(F.col("place") >= FIRST_LISTS).join(bars, "id", "left").fillna(float("-inf"), "bar")
-    found = first.drop("rank").unionByName(best_of(others, "far-lists").drop("rank"))
-    return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(key), "score"))
+        found = queries.groupBy(*on).cogroup(members.groupBy(*on)).applyInArrow(_best_members(k, slack), "query_id long, id long, score double")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    near = asked.mapInArrow(first_reads, "list int, id long, v array<double>").withColumn("bar", F.lit(float("-inf")))
+    bars = best_of(*in_groups(postings, stored(near, "first-reads"), "near-parts")).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+    barred = stored(asked.join(bars, "id", "left").fillna(float("-inf"), "bar"), "bars")
+
+    # Lists that came from one half of the vectors have neighbouring numbers.
+    lists_in_block = max(1, BLOCK_MEMBERS * len(centres) // n)
+    starts = np.arange(0, len(centres), lists_in_block)
+
+    def block_reads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, _ROWS // 4):
+                part = batch.slice(i, _ROWS // 4)
+                q = _matrix(part.column("v"))
+                reach = np.maximum.reduceat(q @ centres.T + length(q)[:, None] * radii, starts, axis=1)
+                row, block = np.nonzero(reach >= part.column("bar").to_numpy()[:, None] - 2 * slack)
+                yield from _taken(part, row, list=block.astype(np.int32))
+
+    blocks = postings.select(F.floor(F.col("list") / lists_in_block).cast("int").alias("list"), "id", "v")
+    reads = stored(barred.mapInArrow(block_reads, "list int, id long, v array<double>, bar double"), "block-reads")
+    return best_of(*in_groups(blocks, reads, "block-parts", BLOCK_MEMBERS, BLOCK_QUERIES)).select("query_id", "rank", F.col("id").alias(key), "score")

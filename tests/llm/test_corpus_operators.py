@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -199,6 +200,14 @@ def test_nearest_vectors_are_found_among_many_lists(spark, monkeypatch):
     assert len(true & {(r.query_id, r.vec_id) for r in rows}) / len(true) >= 0.9
 
 
+def test_repeated_rows_are_handed_on_in_small_batches():
+    batch = pa.record_batch({"id": [1, 2], "v": [[1.0], [2.0]]})
+    rows = np.repeat([0, 1], 5000)
+    parts = list(nearest_vectors._taken(batch, rows, list=np.arange(10_000)))
+    assert max(p.num_rows for p in parts) <= 1024
+    assert [i for p in parts for i in p.column("id").to_pylist()] == [1] * 5000 + [2] * 5000
+
+
 def test_crowded_lists_are_split_by_members_and_queries(spark):
     rows = lambda n, least: spark.range(n).selectExpr("if(id % 10 = 0, 1, 0) AS list", f"id + {least} AS id", "array(1D) AS v")
     members, reads = nearest_vectors.in_groups(rows(3000, 0), rows(12_000, 5000), "test-parts")
