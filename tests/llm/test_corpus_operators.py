@@ -200,6 +200,18 @@ def test_nearest_vectors_are_found_among_many_lists(spark, monkeypatch):
     assert len(true & {(r.query_id, r.vec_id) for r in rows}) / len(true) >= 0.9
 
 
+def test_no_nearest_vector_is_missed_without_clusters(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "LIST_SIZE", 4)
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(3000, 48)) * rng.lognormal(sigma=0.4, size=(3000, 1))
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    rows = nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=20).collect()
+    scores = v @ v[::50].T
+    scores[np.arange(0, 3000, 50), np.arange(60)] = -np.inf
+    assert {(r.query_id, r["rank"], r.vec_id) for r in rows} == {
+        (50 * q, rank, int(i)) for q in range(60) for rank, i in enumerate(np.argsort(-scores[:, q])[:20], 1)}
+
+
 def test_repeated_rows_are_handed_on_in_small_batches():
     batch = pa.record_batch({"id": [1, 2], "v": [[1.0], [2.0]]})
     rows = np.repeat([0, 1], 5000)
