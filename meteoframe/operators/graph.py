@@ -11,7 +11,8 @@ lost executor costs one round, not the whole job.
 
 A star's centre may hold most edges of the graph.  Such hubs are few, whatever
 the graph's size, so their minima are broadcast to wherever the edges lie, and
-only the edges of other nodes are shuffled by node.
+only the edges of other nodes are shuffled by node.  The other minima grow with the
+graph and are never broadcast.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def with_smallest(ends: DataFrame, n_edges: int) -> DataFrame:
     smallest = ends.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
     is_hub = F.col("n") > 2 * n_edges * HUB_SHARE
     hubs = F.broadcast(smallest.where(is_hub).select("u", "m"))
-    others = ends.join(hubs.select("u"), "u", "left_anti").join(smallest.where(~is_hub).select("u", "m"), "u")
+    others = ends.join(hubs.select("u"), "u", "left_anti").join(smallest.where(~is_hub).select("u", "m").hint("merge"), "u")
     return ends.join(hubs, "u").unionByName(others)
 
 

@@ -85,6 +85,9 @@ def linked_cells(points: DataFrame, radius_km: float, days_apart: int | None = N
     at the same position are compared once.  With `days_apart`, `points` also has
     an integer `day`, the cells are those of `cell_node`, and the points of a pair
     are at most that many days apart.
+
+    All sides of the joins grow with the points, so none is broadcast: the driver
+    would have to hold it, and a table that is small when shuffled may be large there.
     """
     node = cell_node(F.col("cell"), None if days_apart is None else F.col("day"))
     points = points.withColumn("day", F.lit(0)) if days_apart is None else points
@@ -113,7 +116,7 @@ def linked_cells(points: DataFrame, radius_km: float, days_apart: int | None = N
                               F.col("fz").alias("bz"))
     gaps = [F.abs(F.col(f"b{c}") - F.col(f"a{c}")) for c in ("x", "y", "z")]
     fine_pairs = (
-        probes.join(targets, "b")
+        probes.join(targets.hint("merge"), "b")
         .withColumn("far_sq", _box_distance_sq(fine, [g + 1 for g in gaps]))
         .withColumn("near_sq", _box_distance_sq(fine, [F.greatest(F.lit(0), g - 1) for g in gaps]))
         .where(F.col("near_sq") <= F.lit(reach_sq))
@@ -121,7 +124,7 @@ def linked_cells(points: DataFrame, radius_km: float, days_apart: int | None = N
     certain = fine_pairs.where(F.col("far_sq") <= F.lit(sure_sq)).select("a", "b").distinct()
     undecided = (
         fine_pairs.where(F.col("far_sq") > F.lit(sure_sq))
-        .join(certain, ["a", "b"], "left_anti")
+        .join(certain.hint("merge"), ["a", "b"], "left_anti")
         .select("a", "ax", "ay", "az", "b", "bx", "by", "bz")
     )
     left = places.select(F.col("cell").alias("a"), F.col("fx").alias("ax"), F.col("fy").alias("ay"),
@@ -130,7 +133,7 @@ def linked_cells(points: DataFrame, radius_km: float, days_apart: int | None = N
                           F.col("fz").alias("bz"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
     near = haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")) <= F.lit(float(radius_km))
     checked = (
-        undecided.join(left, ["a", "ax", "ay", "az"]).join(right, ["b", "bx", "by", "bz"])
+        undecided.join(left.hint("merge"), ["a", "ax", "ay", "az"]).join(right.hint("merge"), ["b", "bx", "by", "bz"])
         .where(near).select("a", "b")
     )
     return certain.unionByName(checked).distinct()

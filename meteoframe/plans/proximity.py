@@ -26,12 +26,12 @@ def proximity_groups(directory: DataFrame, radius_km: float = 25.0) -> DataFrame
     )
     components = connected_components(linked_cells(points, radius_km))
     labelled = (
-        points.join(components.withColumnRenamed("node", "cell"), "cell", "left")
+        points.join(components.withColumnRenamed("node", "cell").hint("merge"), "cell", "left")
         .withColumn("component", F.coalesce(F.col("component"), F.col("cell")))
     )
     groups = labelled.groupBy("component").agg(
         F.min("station_id").alias("group_id"), F.count("*").alias("group_size"))
-    return labelled.join(groups, "component").select("station_id", "group_id", "group_size")
+    return labelled.join(groups.hint("merge"), "component").select("station_id", "group_id", "group_size")
 
 
 def station_proximity_groups(spark: SparkSession, tables_dir: str, radius_km: float = 25.0) -> DataFrame:
