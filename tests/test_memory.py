@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from meteoframe.operators.readings import latest_readings
 from meteoframe.operators.spatial import linked_cells, with_cells
+from meteoframe.plans import inputs
 
 
 def plan(df: DataFrame) -> str:
@@ -20,3 +22,7 @@ def test_linked_cells_broadcast_nothing(spark):
     points = spark.createDataFrame([("A", 1.0, 1.0), ("B", 1.0, 1.1)], "station_id string, lat double, lon double")
     links = linked_cells(with_cells(points, 25.0), 25.0)
     assert "Broadcast" not in plan(links) and links.count() == 1
+
+
+def test_latest_readings_are_shuffled_before_they_are_sorted(spark, small_dir):
+    assert not sorts_before_shuffling(latest_readings(inputs.observations(spark, small_dir)))
