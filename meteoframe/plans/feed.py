@@ -134,13 +134,16 @@ def merge_ranked(*ranked: DataFrame) -> DataFrame:
     Merging is a maximum over ranks, so it is associative and idempotent:
     merging deliveries one batch at a time, in any grouping, or merging one
     twice, gives the same rows as merging the whole feed at once.
+
+    Readings are shuffled before they are sorted by key, so that the memory of a
+    task doesn't depend on how much of the table it reads.
     """
     both = ranked[0]
     for more in ranked[1:]:
         both = both.unionByName(more)
     payload = [c for c in READING_COLUMNS if c not in ("station_id", "obs_date", "element")]
     return (
-        both.groupBy("station_id", "obs_date", "element")
+        both.repartition("station_id", "obs_date", "element").groupBy("station_id", "obs_date", "element")
         .agg(F.max_by(F.struct(*payload, "origin", "rank"), "rank").alias("w"))
         .select("station_id", "obs_date", "element", *[f"w.{c}" for c in payload], "w.origin", "w.rank")
     )

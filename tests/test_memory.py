@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from meteoframe.operators.readings import latest_readings
 from meteoframe.operators.spatial import linked_cells, with_cells
 from meteoframe.plans import inputs
+from meteoframe.plans.feed import merge_ranked, ranked_base
 
 
 def plan(df: DataFrame) -> str:
@@ -26,3 +27,7 @@ def test_linked_cells_broadcast_nothing(spark):
 
 def test_latest_readings_are_shuffled_before_they_are_sorted(spark, small_dir):
     assert not sorts_before_shuffling(latest_readings(inputs.observations(spark, small_dir)))
+
+
+def test_merged_readings_are_shuffled_before_they_are_sorted(spark, small_dir):
+    assert not sorts_before_shuffling(merge_ranked(ranked_base(inputs.observations(spark, small_dir))))
