@@ -47,6 +47,21 @@ def highest_per_group(df: DataFrame, by: Sequence[str], columns: Iterable[str],
     return df.groupBy(*by).agg(best.alias("w")).select(*by, *[F.col(f"w.{c}").alias(c) for c in columns])
 
 
+def on_record_days(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
+    """The readings that equal their group's largest value, on the first day that it was reached.
+
+    For a few groups with many readings each.  The days are found by hash aggregates
+    and broadcast, so that `highest_per_group` has only a few rows left to sort.
+    """
+    days = df.groupBy(*by, "obs_date").agg(F.max(value).alias("_value"))
+    first = F.min(F.struct((-F.col("_value").cast("long")).alias("neg_value"), F.col("obs_date"))).alias("_first")
+    records = days.groupBy(*by).agg(first).select(*[F.col(c).alias(f"_{c}") for c in by], "_first")
+    same = (-F.col(value).cast("long")).eqNullSafe(F.col("_first.neg_value")) & F.col("obs_date").eqNullSafe(F.col("_first.obs_date"))
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return df.join(F.broadcast(records), same, "left_semi")
+
+
 def largest_increase(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The largest strictly positive change, earliest from_date on a tie.
 

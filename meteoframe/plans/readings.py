@@ -22,7 +22,7 @@ from meteoframe.operators.joins import (
     align_to_calendar as aligned_values, observations_in_country as readings_in_country,
     observations_with_station as readings_with_station, pair_elements as paired_values, station_ids_frame,
 )
-from meteoframe.operators.ranking import highest_per_group, largest_increase
+from meteoframe.operators.ranking import highest_per_group, largest_increase, on_record_days
 from meteoframe.operators.readings import (
     DateLike, latest_readings as last_delivered, select_elements, select_period, select_readings as selected,
 )
@@ -217,7 +217,7 @@ def highest_reading_by_element(spark: SparkSession, tables_dir: str, start: Date
                                end: DateLike = None) -> DataFrame:
     """For every element, the highest reading with its date, station and flags."""
     obs = selected(inputs.observations(spark, tables_dir), None, None, start, end)
-    return highest_per_group(obs, ["element"], OBSERVATION_COLUMNS)
+    return highest_per_group(on_record_days(obs, ["element"]), ["element"], OBSERVATION_COLUMNS)
 
 
 HIGHEST_READING_BY_ELEMENT_SQL = """

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from meteoframe.operators.ranking import highest_per_group, on_record_days
 from meteoframe.operators.readings import latest_readings
 from meteoframe.operators.spatial import linked_cells, with_cells
 from meteoframe.plans import inputs
 from meteoframe.plans.feed import merge_ranked, ranked_base
+from meteoframe.schemas import OBSERVATION_COLUMNS
 
 
 def plan(df: DataFrame) -> str:
@@ -31,3 +33,11 @@ def test_latest_readings_are_shuffled_before_they_are_sorted(spark, small_dir):
 
 def test_merged_readings_are_shuffled_before_they_are_sorted(spark, small_dir):
     assert not sorts_before_shuffling(merge_ranked(ranked_base(inputs.observations(spark, small_dir))))
+
+
+def test_few_readings_are_left_to_rank_by_element(spark, small_dir):
+    obs = inputs.observations(spark, small_dir)
+    left = on_record_days(obs, ["element"])
+    assert left.count() < obs.count() / 10
+    highest = lambda df: sorted(highest_per_group(df, ["element"], OBSERVATION_COLUMNS).collect(), key=lambda r: r.element)
+    assert highest(left) == highest(obs)
