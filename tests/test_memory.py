@@ -9,6 +9,7 @@ from meteoframe.operators.readings import latest_readings
 from meteoframe.operators.spatial import linked_cells, with_cells
 from meteoframe.plans import inputs
 from meteoframe.plans.feed import merge_ranked, ranked_base
+from meteoframe.plans.quality import with_reasons
 from meteoframe.schemas import OBSERVATION_COLUMNS
 
 
@@ -35,6 +36,10 @@ def test_merged_readings_are_shuffled_before_they_are_sorted(spark, small_dir):
     assert not sorts_before_shuffling(merge_ranked(ranked_base(inputs.observations(spark, small_dir))))
 
 
+def test_checked_readings_are_shuffled_before_they_are_sorted(spark, small_dir):
+    assert not sorts_before_shuffling(with_reasons(latest_readings(inputs.observations(spark, small_dir))))
+
+
 def test_few_readings_are_left_to_rank_by_element(spark, small_dir):
     obs = inputs.observations(spark, small_dir)
     left = on_record_days(obs, ["element"])
