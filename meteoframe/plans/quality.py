@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.operators.readings import latest_readings
+from meteoframe.operators.readings import latest_readings, spread
 from meteoframe.plans import inputs
 from meteoframe.schemas import OBSERVATION_COLUMNS, PRCP, TMAX, TMIN
 from meteoframe.session import scratch_path
@@ -19,7 +19,7 @@ RAINFALL_RANGE = (0, 18250)
 SPIKE = 250
 
 
-def with_reasons(current: DataFrame) -> DataFrame:
+def with_reasons(current: DataFrame, n_readings: int = 0) -> DataFrame:
     """Current readings (one per station, day and element) with `reasons`, all checks they fail.
 
     - flagged: the reading carries a quality flag;
@@ -28,12 +28,14 @@ def with_reasons(current: DataFrame) -> DataFrame:
     - spike: a TMAX or TMIN far above, or far below, those of the day before and the
       day after.  Without both there is no spike.
 
-    Neighbours count even if they fail a check themselves.
+    Neighbours count even if they fail a check themselves.  `n_readings` says about how
+    many readings there are, so that enough tasks share them.
     """
     value, element = F.col("value").cast("long"), F.col("element")
     is_temperature = element.isin(TMAX, TMIN)
 
     # Windows by station and element, or by station and day, are bounded by the calendar.
+    # Both lie within a station, so one shuffle serves them.
     series = Window.partitionBy("station_id", "element").orderBy("obs_date")
     day = Window.partitionBy("station_id", "obs_date")
     from_before = F.when(F.lag("obs_date").over(series) == F.date_sub("obs_date", 1), value - F.lag("value").over(series))
@@ -48,19 +50,19 @@ def with_reasons(current: DataFrame) -> DataFrame:
     }
     reasons = F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for reason, failed in checks.items()]))
     return (
-        current.withColumns({"_from_before": from_before, "_from_after": from_after})
+        spread(current, n_readings, "station_id").withColumns({"_from_before": from_before, "_from_after": from_after})
         .withColumns({"_high": high, "_low": low})
         .withColumn("reasons", reasons).drop("_from_before", "_from_after", "_high", "_low")
     )
 
 
-def write_checked_readings(current: DataFrame, quarantine_path: str, clean_path: str) -> None:
+def write_checked_readings(current: DataFrame, quarantine_path: str, clean_path: str, n_readings: int = 0) -> None:
     """Check current readings and write them as two tables: every reading lies in exactly one of them.
 
     The quarantine table has a row per reading and reason.  Both tables follow from
     the readings alone, so another run, into new folders, gives the same rows.
     """
-    checked = with_reasons(current).persist()
+    checked = with_reasons(current, n_readings).persist()
     quarantined = checked.where(F.size("reasons") > 0).withColumn("reason", F.explode("reasons"))
     quarantined.select(*QUARANTINE_COLUMNS).write.parquet(quarantine_path)
     checked.where(F.size("reasons") == 0).select(*OBSERVATION_COLUMNS).write.parquet(clean_path)
@@ -73,7 +75,8 @@ def quality_control_readings(spark: SparkSession, tables_dir: str, output_dir: s
     They go to `output_dir`, by default a new folder beside the checkpoints.
     """
     output = output_dir or scratch_path(spark, "quality-control")
-    write_checked_readings(latest_readings(inputs.observations(spark, tables_dir)), f"{output}/quarantine", f"{output}/clean")
+    obs = inputs.observations(spark, tables_dir)
+    write_checked_readings(latest_readings(obs), f"{output}/quarantine", f"{output}/clean", obs.count())
     return spark.read.parquet(f"{output}/quarantine")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from meteoframe.operators import readings
 from meteoframe.operators.ranking import highest_per_group, on_record_days
 from meteoframe.operators.readings import latest_readings
 from meteoframe.operators.spatial import linked_cells, with_cells
@@ -46,3 +47,12 @@ def test_few_readings_are_left_to_rank_by_element(spark, small_dir):
     assert left.count() < obs.count() / 10
     highest = lambda df: sorted(highest_per_group(df, ["element"], OBSERVATION_COLUMNS).collect(), key=lambda r: r.element)
     assert highest(left) == highest(obs)
+
+
+def test_large_tables_are_spread_over_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(readings, "TASK_READINGS", 500)
+    obs = inputs.observations(spark, small_dir)
+    least = obs.count() // 500
+    current = latest_readings(obs)
+    assert current.rdd.getNumPartitions() >= least
+    assert with_reasons(current, obs.count()).rdd.getNumPartitions() >= least
