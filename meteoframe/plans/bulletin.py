@@ -6,11 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.operators.joins import lookup_table
+from meteoframe.operators.readings import spread
 from meteoframe.plans import feed, inputs
 from meteoframe.schemas import PRCP, TMAX
 from meteoframe.session import scratch_path
 from meteoframe.sources.station_list import STATIONS_SQL_CTES
 
+#: More than all days that a date can name.
+_DAYS = 1 << 23
+
+
+def station_months(readings: DataFrame) -> DataFrame:
+    """Per station, month and TMAX or PRCP: the largest `value`, its first `obs_date`, the `total` and number `n` of values.
+
+    All of a station's readings go to one task, so each task groups a bounded share.
+    """
+    used = readings.where(F.col("element").isin(TMAX, PRCP)).select(
+        F.substring("station_id", 1, 2).alias("country_code"), F.trunc("obs_date", "month").alias("month"), "station_id", "obs_date", "element", "value")
+    # One hash aggregate by station, and only its few rows are ranked.  The largest number made
+    # of a value and the days left until a far date belongs to the first day of the largest value.
+    value = F.col("value").cast("long") * _DAYS
+    months = spread(used, readings.count(), "station_id").groupBy("country_code", "month", "station_id", "element").agg(
+        F.max("value").alias("value"), F.max(value + F.lit(_DAYS // 2) - F.unix_date("obs_date")).alias("first"),
+        F.sum("value").alias("total"), F.count("*").alias("n"))
+    return months.withColumn("obs_date", F.date_from_unix_date((value + F.lit(_DAYS // 2) - F.col("first")).cast("int")))
+
 
 def monthly_bulletin(readings: DataFrame, directory: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country and month: stations, mean high, and the hottest and wettest reading with its place.
@@ -21,17 +41,11 @@ def monthly_bulletin(readings: DataFrame, directory: DataFrame, countries: DataF
     element without readings are null.
     """
     names = countries.groupBy("country_code").agg(F.min("country_name").alias("country_name"))
-    used = readings.where(F.col("element").isin(TMAX, PRCP)).select(
-        F.substring("station_id", 1, 2).alias("country_code"), F.trunc("obs_date", "month").alias("month"), "station_id", "obs_date", "element", "value")
-    # Stations are few beside readings: one hash aggregate by station, and only its rows are ranked.
-    by_station = used.groupBy("country_code", "month", "station_id", "element").agg(
-        F.max("value").alias("value"), F.sum("value").alias("total"), F.count("*").alias("n"))
-    days = used.join(by_station.select("month", "station_id", "element", "value"), ["month", "station_id", "element", "value"], "left_semi").groupBy(
-        "month", "station_id", "element").agg(F.min("obs_date").alias("obs_date"))
+    by_station = station_months(readings)
     ranked = F.struct((-F.col("value").cast("long")).alias("neg_value"), F.col("obs_date"), F.col("station_id"))
     extreme = lambda element: F.min(F.when(F.col("element") == element, ranked))
     of_highs = lambda column: F.sum(F.when(F.col("element") == TMAX, F.col(column)))
-    months = by_station.join(days, ["month", "station_id", "element"]).groupBy("country_code", "month").agg(
+    months = by_station.groupBy("country_code", "month").agg(
         F.count_distinct("station_id").alias("n_stations"), (of_highs("total") / of_highs("n") / 10).alias("mean_high_c"),
         extreme(TMAX).alias("hottest"), extreme(PRCP).alias("wettest"))
     months = lookup_table(months.join(names, "country_code"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoframe.operators.readings import spread
 from meteoframe.plans import inputs
 from meteoframe.schemas import READING_COLUMNS
 from meteoframe.session import scratch_path
@@ -128,7 +129,7 @@ def ranked_feed(feed: DataFrame) -> DataFrame:
     return feed.select(*READING_COLUMNS, rank.alias("rank"), F.lit("feed").alias("origin"))
 
 
-def merge_ranked(*ranked: DataFrame) -> DataFrame:
+def merge_ranked(*ranked: DataFrame, n_readings: int = 0) -> DataFrame:
     """The highest-ranked reading per (station_id, obs_date, element), rank kept.
 
     Merging is a maximum over ranks, so it is associative and idempotent:
@@ -136,20 +137,21 @@ def merge_ranked(*ranked: DataFrame) -> DataFrame:
     twice, gives the same rows as merging the whole feed at once.
 
     Readings are shuffled before they are sorted by key, so that the memory of a
-    task doesn't depend on how much of the table it reads.
+    task doesn't depend on how much of the table it reads.  `n_readings` says about
+    how many there are, so that enough tasks share them.
     """
     both = ranked[0]
     for more in ranked[1:]:
         both = both.unionByName(more)
     payload = [c for c in READING_COLUMNS if c not in ("station_id", "obs_date", "element")]
     return (
-        both.repartition("station_id", "obs_date", "element").groupBy("station_id", "obs_date", "element")
+        spread(both, n_readings, "station_id", "obs_date", "element").groupBy("station_id", "obs_date", "element")
         .agg(F.max_by(F.struct(*payload, "origin", "rank"), "rank").alias("w"))
         .select("station_id", "obs_date", "element", *[f"w.{c}" for c in payload], "w.origin", "w.rank")
     )
 
 
-def merge_feed(base: DataFrame, feed: DataFrame) -> DataFrame:
+def merge_feed(base: DataFrame, feed: DataFrame, n_readings: int = 0) -> DataFrame:
     """One row per (station_id, obs_date, element) present in either input: the winner.
 
     Any feed row beats every base row; among feed rows the latest received_at
@@ -157,7 +159,7 @@ def merge_feed(base: DataFrame, feed: DataFrame) -> DataFrame:
     rows the highest seq wins.  A base without `seq` (such as an earlier merge
     result) is accepted, so merging again with the same feed changes nothing.
     """
-    return merge_ranked(ranked_base(base), ranked_feed(feed)).select(*MERGED_COLUMNS)
+    return merge_ranked(ranked_base(base), ranked_feed(feed), n_readings=n_readings).select(*MERGED_COLUMNS)
 
 
 def upsert_observation_feed(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -167,7 +169,8 @@ def upsert_observation_feed(spark: SparkSession, tables_dir: str, path: str | No
     folder beside the checkpoints.  Nothing is replaced: readers change over to
     the new table once it is complete.
     """
-    merged = merge_feed(inputs.observations(spark, tables_dir), inputs.feed(spark, tables_dir))
+    obs = inputs.observations(spark, tables_dir)
+    merged = merge_feed(obs, inputs.feed(spark, tables_dir), obs.count() + inputs.obs_lines(spark, tables_dir).count())
     return write_table(merged, path or scratch_path(spark, "observations"))
 
 

@@ -9,6 +9,7 @@ from meteoframe.operators.ranking import highest_per_group, on_record_days
 from meteoframe.operators.readings import latest_readings
 from meteoframe.operators.spatial import linked_cells, with_cells
 from meteoframe.plans import inputs
+from meteoframe.plans.bulletin import station_months
 from meteoframe.plans.feed import merge_ranked, ranked_base
 from meteoframe.plans.quality import with_reasons
 from meteoframe.schemas import OBSERVATION_COLUMNS
@@ -56,3 +57,13 @@ def test_large_tables_are_spread_over_more_tasks(spark, small_dir, monkeypatch):
     current = latest_readings(obs)
     assert current.rdd.getNumPartitions() >= least
     assert with_reasons(current, obs.count()).rdd.getNumPartitions() >= least
+    assert merge_ranked(ranked_base(obs), n_readings=obs.count()).rdd.getNumPartitions() >= least
+    assert station_months(current).rdd.getNumPartitions() >= least
+
+
+def test_first_day_of_the_largest_value_is_found(spark):
+    rows = [("A", "2017-01-09", -5), ("A", "2017-01-03", -5), ("A", "2017-01-01", -6), ("B", "0001-01-02", 2**31 - 1), ("C", "9999-12-31", -2**31)]
+    current = spark.createDataFrame(rows, "station_id string, obs_date string, value int").selectExpr(
+        "station_id", "date(obs_date) AS obs_date", "'TMAX' AS element", "value")
+    found = {r.station_id: (r.day, r.value) for r in station_months(current).selectExpr("*", "string(obs_date) AS day").collect()}
+    assert found == {"A": ("2017-01-03", -5), "B": ("0001-01-02", 2**31 - 1), "C": ("9999-12-31", -2**31)}
