@@ -12,6 +12,7 @@ from meteoframe.plans import inputs
 from meteoframe.plans.bulletin import station_months
 from meteoframe.plans.feed import merge_ranked, ranked_base
 from meteoframe.plans.quality import with_reasons
+from meteoframe.plans.similar import correlations
 from meteoframe.schemas import OBSERVATION_COLUMNS
 
 
@@ -67,3 +68,12 @@ def test_first_day_of_the_largest_value_is_found(spark):
         "station_id", "date(obs_date) AS obs_date", "'TMAX' AS element", "value")
     found = {r.station_id: (r.day, r.value) for r in station_months(current).selectExpr("*", "string(obs_date) AS day").collect()}
     assert found == {"A": ("2017-01-03", -5), "B": ("0001-01-02", 2**31 - 1), "C": ("9999-12-31", -2**31)}
+
+
+def test_months_of_many_pairs_are_spread_over_more_tasks(spark):
+    changes = spark.range(200).selectExpr("string(id % 20) AS station_id", "date_add(date'2017-01-01', int(id div 20) * 31) AS month",
+                                          "array(id * id % 7, id % 5) AS changes")
+    pairs = spark.createDataFrame([("1", "2"), ("3", "4")], "a string, b string")
+    usual, many = correlations(pairs, changes), correlations(pairs, changes, 5_000_000)
+    assert "REPARTITION_BY_NUM" in plan(many) and "REPARTITION_BY_NUM" not in plan(usual)
+    assert sorted(many.select("a", "b", "n_days").collect()) == sorted(usual.select("a", "b", "n_days").collect())
