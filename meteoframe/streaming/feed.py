@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meteoframe.operators.readings import latest_readings
 from meteoframe.plans.feed import MERGED_COLUMNS, merge_ranked, ranked_base, ranked_feed
 from meteoframe.schemas import OBS_LINES_SCHEMA
 from meteoframe.sources.observation_lines import (
@@ -166,8 +167,11 @@ def daily_element_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 # -- Merge deliveries into the observations table ----------------------------
 
 def initialize_observation_table(observations: DataFrame, table_path: str) -> None:
-    """Write the starting observations table: one ranked row per key."""
-    merge_ranked(ranked_base(observations)).write.mode("overwrite").parquet(batch_path(table_path, -1))
+    """Write the starting observations table: one ranked row per key.
+
+    Ranks are added after the shuffle, which so moves no more than the readings.
+    """
+    ranked_base(latest_readings(observations)).write.mode("overwrite").parquet(batch_path(table_path, -1))
 
 
 def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True,
@@ -187,12 +191,16 @@ def start_latest_readings(lines: DataFrame, table_path: str, checkpoint_path: st
         merged = merge_ranked(ranked_feed(feed.where(F.col("reason").isNull())))
         merged.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
         if (batch_id + 1) % compact_every == 0:
-            compact(spark, table_path, merged.schema, batch_id, merge_ranked)
+            compact(spark, table_path, merged.schema, batch_id, _merged)
 
     return start_batches(lines, merge_batch, checkpoint_path, "append", available_now, "latest_readings")
 
 
+def _merged(stored: DataFrame) -> DataFrame:
+    return merge_ranked(stored, n_readings=stored.count())
+
+
 def current_observations(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged observations table: one reading per key and where it came from."""
     schema = spark.read.parquet(table_path).drop("batch_id").schema
-    return merge_ranked(read_batches(spark, table_path, schema)).select(*MERGED_COLUMNS)
+    return _merged(read_batches(spark, table_path, schema)).select(*MERGED_COLUMNS)
