@@ -31,6 +31,8 @@ _PIECES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 0x20 if b == 9 else b fo
 SLICE_BYTES = 8 << 20
 #: A row of a relation ends with the first gap behind so many phrases.
 ROW_PHRASES = 1_024
+#: Rows of a relation that a task joins at a time: about a million phrases.
+JOINED_ROWS = 1_024
 #: The id of the empty text between two spaces.
 _NO_WORD = -1
 #: Words whose ids a task remembers.
@@ -114,8 +116,10 @@ def _joined(relation: DataFrame, result: Callable, schema: str) -> DataFrame:
     """Rows that `result` makes of the occurrences in order, and of those at the next positions."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids").flatten().to_numpy()
-            yield result(ids[:-1], ids[1:])
+            # No phrase goes beyond a row, so a batch can be cut between any two.
+            for i in range(0, batch.num_rows, JOINED_ROWS):
+                ids = batch.column("ids").slice(i, JOINED_ROWS).flatten().to_numpy()
+                yield result(ids[:-1], ids[1:])
     return relation.mapInArrow(join, schema)
 
 
