@@ -32,11 +32,3 @@ def with_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBa
     """The batch with columns added, or replaced where the name exists."""
     columns = dict(zip(batch.schema.names, batch.columns)) | new
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers of all ranges [start, start + length), one range after another."""
-    ends = np.cumsum(lengths)
-    if not len(ends) or not ends[-1]:
-        return np.zeros(0, dtype=np.int64)
-    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])

@@ -13,8 +13,12 @@ from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from meteoframe.llm.arrow import ranges
+#: Tokens are written as characters from here on, in the order of their ids.  No
+#: surrogates follow, so every id up to a million has a character.
+FIRST_TOKEN = 0xE000
 
 #: White space around a space: there the tokenizer looks at the whole run.
 _SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
@@ -24,62 +28,48 @@ _FIRST = "\udcff"
 
 
 class WordIds:
-    """Encodes texts, remembering at most `max_words` words between calls.
+    """Encodes texts, remembering words between calls.
 
-    `encode` turns a list of text pieces into one list of ids for each.  When
-    the memory is full it drops the words that came up once only, or all if those
-    are few, which costs time but changes no result.
+    `encode` turns a list of text pieces into the tokens of each, written as
+    characters.  When more than `max_words` words have come up, they are set aside,
+    and those that don't come up again are forgotten the next time.  That costs time
+    but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], max_words: int = 150_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[str]], max_words: int = 400_000) -> None:
         self.encode, self.max_words = encode, max_words
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, dtype=np.int32)
-        self.starts, self.lengths, self.uses = (np.zeros(0, dtype=np.int64) for _ in range(3))
-
-    def _forget(self) -> None:
-        kept = np.flatnonzero(self.uses > 1)
-        if 2 * len(kept) > self.max_words:
-            kept = kept[:0]
-        words = list(self.known)
-        self.known = {words[i]: n for n, i in enumerate(kept.tolist())}
-        self.ids = self.ids[ranges(self.starts[kept], self.lengths[kept])]
-        self.lengths = self.lengths[kept]
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.uses = np.zeros(len(kept), dtype=np.int64)
+        self.known: dict[str, str] = {}
+        self.aside: dict[str, str] = {}
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one text after another, and the number of ids of each text."""
         if len(self.known) > self.max_words:
-            self._forget()
-        words = [_words(t) for t in texts]
-        self._learn(list({w for w in chain.from_iterable(words) if w not in self.known}))
-        counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=int(counts.sum()))
-        self.uses += np.bincount(at, minlength=len(self.uses))
-        lengths = self.lengths[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        bounds = np.concatenate([[0], np.cumsum(counts)])
-        return self.ids[ranges(self.starts[at], lengths)], np.diff(ends[bounds])
+            self.known, self.aside = {}, self.known
+        # The words after the first, as Arrow tells them apart without a Python object for each.
+        starts, rests = zip(*map(_cut, texts)) if texts else ((), ())
+        words = pc.split_pattern(pa.array(rests, pa.string()), " ")
+        found = words.flatten().dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        self._learn({*distinct, *chain.from_iterable(starts)}.difference(self.known))
+        tokens = pa.array([self.known[w] for w in distinct], pa.string()).take(found.indices)
+        lengths = words.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), "").to_pylist()
+        tokens = ["".join([*map(self.known.__getitem__, ws), rest]) for ws, rest in zip(starts, joined)]
+        ids = np.frombuffer("".join(tokens).encode("utf-32-le"), dtype="<i4") - np.int32(FIRST_TOKEN)
+        return ids, np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
 
-    def _learn(self, new: list[str]) -> None:
-        if not new:
-            return
-        found = self.encode([w[1:] if w.startswith(_FIRST) else " " + w for w in new])
-        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(lengths.sum()))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.known.update(zip(new, range(len(self.lengths), len(self.lengths) + len(new))))
-        self.ids = np.concatenate([self.ids, flat])
-        self.starts = np.concatenate([self.starts, starts])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.uses = np.concatenate([self.uses, np.zeros_like(lengths)])
+    def _learn(self, words: set[str]) -> None:
+        self.known.update((w, self.aside[w]) for w in words if w in self.aside)
+        new = [w for w in words if w not in self.aside]
+        if new:
+            self.known.update(zip(new, self.encode([w[1:] if w.startswith(_FIRST) else " " + w for w in new])))
 
 
-def _words(text: str) -> list[str]:
+def _cut(text: str) -> tuple[list[str], str | None]:
+    """The first words of a text, and the rest if each of its spaces starts a word."""
     if _SPACE_RUN.search(text):
         first, *rest = _WORD_START.split(text)
-        return [_FIRST + first, *(w[1:] for w in rest)]
-    words = text.split(" ")
-    words[0] = _FIRST + words[0]
-    return words
+        return [_FIRST + first, *(w[1:] for w in rest)], None
+    first, space, rest = text.partition(" ")
+    return [_FIRST + first], rest if space else None

@@ -82,6 +82,27 @@ def test_forgetting_words_changes_no_result(texts, ranks):
         assert small([t or ""])[0].tolist() == reference.encode_ordinary(t or "")
 
 
+def test_encoding_of_words_with_many_merges(ranks):
+    rng = random.Random(3)
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 60))) for letters in ("ab", "the", "ing ", "=-", "é世a", "AaBb'sS ") for _ in range(300)]
+    ids, lengths = byte_pairs.vocabulary(ranks).word_ids(words)
+    expected = reference_encoding(ranks).encode_ordinary_batch(words)
+    assert lengths.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
+
+
+def test_words_of_the_last_texts_are_not_encoded_again(ranks):
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words)
+        return byte_pairs.vocabulary(ranks).encode(words)
+
+    memory = byte_pairs.WordIds(encode, max_words=10)
+    for i in range(40):
+        memory(["start " + " ".join(f"word{n}" for n in range(4 * i, 4 * i + 8))])
+    assert len(encoded) == len(set(encoded))
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     seen, expected = set(), {}
     for i, t in texts:
